@@ -116,3 +116,43 @@ def index_documents(spark: SparkSession, root: str, warehouse: str | None = None
     actions = R.sync_actions(keyed, index).checkpoint(eager=True)
     rewrite_table(rebuilt_index(keyed, index, actions), warehouse, INDEX_TABLE)
     return source
+
+
+# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+
+WHITESPACE_RUN_SQL = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]+"
+
+CLEAN_PARAGRAPHS_SQL = (
+    "WITH latest AS (SELECT doc_id, body FROM (SELECT doc_id, body, ROW_NUMBER() OVER "
+    "(PARTITION BY doc_id ORDER BY version DESC) AS rn FROM doc_texts) WHERE rn = 1), "
+    "parts AS (SELECT doc_id, unnest(string_split(body, chr(10))) AS raw, "
+    "generate_subscripts(string_split(body, chr(10)), 1) AS pos FROM latest), "
+    f"stripped AS (SELECT doc_id, pos, regexp_replace(raw, '^{WHITESPACE_RUN_SQL}|{WHITESPACE_RUN_SQL}$', '', 'g') "
+    "AS text FROM parts) "
+    "SELECT doc_id, CAST(ROW_NUMBER() OVER (PARTITION BY doc_id ORDER BY pos) AS INTEGER) AS para_no, text "
+    "FROM stripped WHERE text <> ''")
+
+CHUNK_PARAGRAPHS_SQL = (
+    f"WITH p AS ({CLEAN_PARAGRAPHS_SQL}) "
+    "SELECT doc_id, CAST((para_no - 1) // 5 + 1 AS BIGINT) AS id, "
+    "string_agg(text, chr(10) || chr(10) ORDER BY para_no) AS text FROM p GROUP BY 1, 2")
+
+CATEGORY_SQL = (
+    "CASE WHEN contains(lower(text), 'error') OR contains(lower(text), 'fail') "
+    "OR contains(lower(text), 'exception') THEN 'Troubleshooting' "
+    "WHEN contains(lower(text), 'schema') OR contains(lower(text), 'table') "
+    "OR contains(lower(text), 'column') THEN 'Tables' "
+    "WHEN contains(lower(text), 'pipeline') OR contains(lower(text), 'layer') OR contains(lower(text), 'bronze') "
+    "OR contains(lower(text), 'silver') OR contains(lower(text), 'gold') THEN 'Pipeline' ELSE 'General' END")
+
+CATEGORIZE_CHUNKS_SQL = f"SELECT id, {CATEGORY_SQL} AS category FROM chunk_vectors"
+
+CHUNK_DISTRIBUTION_SQL = (f"SELECT {CATEGORY_SQL} AS category, COUNT(*) AS chunks "
+                          f"FROM ({CHUNK_PARAGRAPHS_SQL}) GROUP BY 1")
+
+PREVIEW_CHUNKS_SQL = (f"WITH c AS ({CHUNK_PARAGRAPHS_SQL}) SELECT doc_id, id, text, "
+                      "(SELECT COUNT(*) FROM c) AS total_chunks FROM c ORDER BY doc_id, id LIMIT 3")
+
+SEARCH_DOCS_KEYWORD_SQL = (
+    "SELECT id, category, text FROM chunk_vectors WHERE text LIKE '%schema%' OR category LIKE '%schema%' "
+    "OR text LIKE '%NULL%' OR category LIKE '%NULL%' ORDER BY id LIMIT 5")

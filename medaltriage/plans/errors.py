@@ -168,3 +168,75 @@ def quarantine_error_log(spark: SparkSession, root: str, warehouse: str | None =
     overwrite_table(checked.filter(F.size("failed_rules") > 0), warehouse, "error_log_quarantine")
     overwrite_table(checked.filter(F.size("failed_rules") == 0).select(*ERROR_COLUMNS), warehouse, LOG_TABLE)
     return scan_table(spark, warehouse, "error_log_quarantine")
+
+
+# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+
+NEWEST_FIRST_SQL = ("timestamp DESC, error_id ASC NULLS FIRST, pipeline_name ASC NULLS FIRST, "
+                    "layer ASC NULLS FIRST, error_type ASC NULLS FIRST, error_message ASC NULLS FIRST, "
+                    "solution ASC NULLS FIRST, status ASC NULLS FIRST")
+SEARCH_COLUMNS_SQL = "error_id, timestamp, layer, error_type, error_message, solution, status"
+KEYWORD_MATCH_SQL = ("(error_message LIKE '%null%' OR error_type LIKE '%null%' "
+                     "OR error_message LIKE '%customer_id%' OR error_type LIKE '%customer_id%')")
+
+SEARCH_ERRORS_SQL = (f"SELECT {SEARCH_COLUMNS_SQL} FROM error_log WHERE {KEYWORD_MATCH_SQL} "
+                     f"ORDER BY {NEWEST_FIRST_SQL} LIMIT 10")
+
+SEARCH_ERRORS_IN_LAYER_SQL = (f"SELECT {SEARCH_COLUMNS_SQL} FROM error_log WHERE {KEYWORD_MATCH_SQL} "
+                              f"AND layer = 'silver' ORDER BY {NEWEST_FIRST_SQL} LIMIT 10")
+
+ERRORS_ON_DATE_SQL = (f"SELECT {SEARCH_COLUMNS_SQL} FROM error_log WHERE timestamp >= TIMESTAMP '2026-06-15' "
+                      "AND timestamp < TIMESTAMP '2026-06-16' ORDER BY timestamp DESC")
+
+ERRORS_SINCE_SQL = "SELECT * FROM error_log WHERE timestamp >= TIMESTAMP '2026-12-01' ORDER BY timestamp DESC"
+
+ERROR_HISTORY_SQL = "SELECT * FROM error_log ORDER BY timestamp DESC"
+
+RECENT_ERRORS_SQL = f"SELECT * FROM error_log ORDER BY {NEWEST_FIRST_SQL} LIMIT 10"
+
+RECENT_VIOLATIONS_SQL = (f"SELECT * FROM error_log WHERE starts_with(error_type, 'EXPECTATION_VIOLATION_') "
+                         f"ORDER BY {NEWEST_FIRST_SQL} LIMIT 10")
+
+COMMON_ERRORS_SQL = (
+    "SELECT error_type, layer, COUNT(*) AS occurrence_count, MAX(timestamp) AS last_occurred, "
+    "MAX(error_message) AS example_message, MAX(solution) AS solution FROM error_log "
+    "GROUP BY error_type, layer "
+    "ORDER BY occurrence_count DESC, error_type ASC NULLS FIRST, layer ASC NULLS FIRST LIMIT 10")
+
+ERROR_COUNTS_SQL = "SELECT status, layer, COUNT(*) AS count FROM error_log GROUP BY status, layer"
+
+ERROR_STATS_SQL = (
+    "SELECT COUNT(*) AS total_errors, COUNT(*) FILTER (WHERE status = 'open') AS open_errors, "
+    "COUNT(*) FILTER (WHERE layer = 'bronze') AS bronze_errors, "
+    "COUNT(*) FILTER (WHERE layer = 'silver') AS silver_errors, "
+    "COUNT(*) FILTER (WHERE layer = 'gold') AS gold_errors FROM error_log")
+
+ERROR_RESOLUTION_SUMMARY_SQL = (
+    "SELECT COUNT(*) AS total_errors, COUNT(*) FILTER (WHERE status = 'open') AS open_errors, "
+    "COUNT(*) - COUNT(*) FILTER (WHERE status = 'open') AS resolved_errors FROM error_log")
+
+ERRORS_BY_LAYER_SQL = ("SELECT layer, COUNT(*) AS count FROM error_log GROUP BY layer "
+                       "ORDER BY count DESC, layer ASC NULLS FIRST")
+
+DAILY_ERROR_TREND_SQL = (
+    "SELECT CAST(timestamp AS DATE) AS day, layer, COUNT(*) AS errors, "
+    "COUNT(*) FILTER (WHERE status = 'open') AS open_errors FROM error_log GROUP BY 1, 2")
+
+LOG_MONITOR_SQL = (
+    "SELECT layer, error_type, status, COUNT(*) AS errors, MAX(timestamp) AS last_seen FROM error_log "
+    "WHERE timestamp >= TIMESTAMP '2026-12-30' AND timestamp < TIMESTAMP '2026-12-31' "
+    "GROUP BY layer, error_type, status")
+
+APPLY_ERROR_UPDATES_SQL = (
+    "WITH u AS (SELECT DISTINCT update_id, error_id, new_status, updated_at FROM error_updates), "
+    "w AS (SELECT error_id, new_status FROM (SELECT *, ROW_NUMBER() OVER "
+    "(PARTITION BY error_id ORDER BY updated_at DESC, update_id DESC) AS rn FROM u) WHERE rn = 1) "
+    "SELECT l.error_id, l.timestamp, l.pipeline_name, l.layer, l.error_type, l.error_message, l.solution, "
+    "COALESCE(w.new_status, l.status) AS status FROM error_log l LEFT JOIN w ON l.error_id = w.error_id")
+
+RESOLVE_ERRORS_SQL = (
+    "SELECT error_id, timestamp, pipeline_name, layer, error_type, error_message, solution, "
+    "CASE WHEN error_id IN (SELECT error_id FROM error_updates WHERE new_status = 'resolved') "
+    "THEN 'resolved' ELSE status END AS status FROM error_log")
+
+DEDUPE_ERROR_LOG_SQL = "SELECT DISTINCT * FROM error_log"

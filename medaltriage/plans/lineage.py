@@ -15,3 +15,24 @@ def lineage_table(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
     return L.lineage_closure(source_table(spark, root, "catalog_edges"))
+
+
+# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+
+LINEAGE_TABLE_SQL = (
+    "WITH e AS (SELECT DISTINCT source, target FROM catalog_edges), "
+    "up AS (SELECT target AS table_name, list_sort(list(source)) AS upstream FROM e GROUP BY target), "
+    "down AS (SELECT source AS table_name, list_sort(list(target)) AS downstream FROM e GROUP BY source) "
+    "SELECT t.table_name, t.layer, t.purpose, COALESCE(up.upstream, []) AS upstream, "
+    "COALESCE(down.downstream, []) AS downstream FROM catalog_tables t "
+    "LEFT JOIN up ON t.table_name = up.table_name LEFT JOIN down ON t.table_name = down.table_name")
+
+LINEAGE_CLOSURE_SQL = (
+    "WITH RECURSIVE e AS (SELECT DISTINCT source, target FROM catalog_edges), "
+    "n AS (SELECT COUNT(*) AS nodes FROM (SELECT source FROM e UNION SELECT target FROM e)), "
+    "walk(table_name, related, hops) AS (SELECT source, target, 1 FROM e UNION "
+    "SELECT w.table_name, e.target, w.hops + 1 FROM walk w JOIN e ON w.related = e.source "
+    "WHERE w.hops < (SELECT nodes FROM n)), "
+    "down AS (SELECT table_name, related, MIN(hops) AS hops FROM walk GROUP BY 1, 2) "
+    "SELECT table_name, 'downstream' AS direction, related, CAST(hops AS INTEGER) AS hops FROM down "
+    "UNION ALL SELECT related, 'upstream', table_name, CAST(hops AS INTEGER) FROM down")

@@ -227,3 +227,90 @@ def violations_to_errors(spark: SparkSession, root: str, warehouse: str | None =
                   .withColumn("solution", F.lit("Under investigation")), warehouse)
     return rows.select("error_id", "timestamp", "pipeline_name", "layer", "error_type",
                        "violating_rows", "example_order_id", "status")
+
+
+# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+# Money is summed in whole cents, as the jobs do, so totals are exact.
+
+BRONZE_SQL = "SELECT order_id, customer_id, order_date, amount, status FROM raw_orders"
+
+SILVER_DROP_SQL = (BRONZE_SQL + " WHERE status <> 'cancelled' AND amount > 0 AND customer_id IS NOT NULL")
+
+STRICT_DATE_SQL = ("regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                   "AND TRY_CAST(order_date AS DATE) IS NOT NULL")
+
+CENTS_TOTAL_SQL = "CAST(SUM(CAST(ROUND(amount * 100) AS BIGINT)) AS DOUBLE) / 100"
+
+EXCLUDE_CANCELLED_SQL = BRONZE_SQL + " WHERE status <> 'cancelled'"
+
+PARSE_DATES_SQL = (f"SELECT order_id, customer_id, TRY_CAST(order_date AS DATE) AS order_date, amount, status "
+                   f"FROM raw_orders WHERE {STRICT_DATE_SQL}")
+
+DROP_NULLS_SQL = BRONZE_SQL + " WHERE customer_id IS NOT NULL AND amount IS NOT NULL"
+
+FILL_DEFAULT_SQL = ("SELECT order_id, COALESCE(customer_id, -1) AS customer_id, order_date, amount, status "
+                    "FROM raw_orders")
+
+POSITIVE_AMOUNTS_SQL = BRONZE_SQL + " WHERE amount > 0"
+
+ABSOLUTE_AMOUNTS_SQL = "SELECT order_id, customer_id, order_date, abs(amount) AS amount, status FROM raw_orders"
+
+FLAG_REFUNDS_SQL = ("SELECT order_id, customer_id, order_date, amount, status, "
+                    "COALESCE(amount < 0, FALSE) AS is_refund FROM raw_orders")
+
+SPLIT_REFUNDS_SQL = (BRONZE_SQL.replace("status FROM", "status, 'orders' AS target FROM") + " WHERE amount > 0 "
+                     "UNION ALL " + BRONZE_SQL.replace("status FROM", "status, 'refunds' AS target FROM")
+                     + " WHERE amount < 0")
+
+CUSTOMER_REVENUE_SQL = (f"SELECT customer_id, COALESCE({CENTS_TOTAL_SQL}, 0.0) AS total_revenue "
+                        f"FROM raw_orders GROUP BY customer_id")
+
+EXPECT_VALUES_SQL = ("SELECT status, COUNT(*) AS rows FROM raw_orders "
+                     "WHERE status IS NULL OR status NOT IN ('completed', 'pending', 'refunded') GROUP BY status")
+
+UPSERT_BRONZE_ORDERS_SQL = (
+    "SELECT order_id, customer_id, order_date, amount, status, ingested_at FROM ("
+    " SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY ingested_at DESC,"
+    " customer_id DESC NULLS LAST, order_date DESC NULLS LAST, amount DESC NULLS LAST,"
+    " status DESC NULLS LAST) AS rn"
+    " FROM raw_orders WHERE order_id IS NOT NULL) WHERE rn = 1")
+
+DAILY_REVENUE_SQL = (
+    f"SELECT order_date, COUNT(order_id) AS total_orders, {CENTS_TOTAL_SQL} AS total_revenue, "
+    f"{CENTS_TOTAL_SQL} / COUNT(amount) AS avg_order_value FROM ({SILVER_DROP_SQL}) GROUP BY order_date")
+
+VALID_DAILY_REVENUE_SQL = (
+    f"SELECT TRY_CAST(order_date AS DATE) AS order_date, COUNT(order_id) AS total_orders, "
+    f"{CENTS_TOTAL_SQL} AS total_revenue, {CENTS_TOTAL_SQL} / COUNT(amount) AS avg_order_value "
+    f"FROM ({SILVER_DROP_SQL}) WHERE {STRICT_DATE_SQL} GROUP BY 1")
+
+LATE_ORDER_RESTATEMENT_SQL = (
+    "WITH s AS (SELECT TRY_CAST(order_date AS DATE) AS d, amount, ingested_at FROM raw_orders "
+    f" WHERE status <> 'cancelled' AND amount > 0 AND customer_id IS NOT NULL AND {STRICT_DATE_SQL}), "
+    "l AS (SELECT d, amount, ingested_at > CAST(d AS TIMESTAMP) + INTERVAL 24 HOUR AS late FROM s) "
+    "SELECT d AS order_date, COUNT(*) FILTER (WHERE late) AS late_rows, "
+    "COALESCE(CAST(SUM(CAST(ROUND(amount * 100) AS BIGINT)) FILTER (WHERE NOT late) AS DOUBLE) / 100, 0.0) "
+    "AS on_time_revenue, "
+    f"COALESCE({CENTS_TOTAL_SQL}, 0.0) AS restated_revenue "
+    "FROM l GROUP BY d HAVING COUNT(*) FILTER (WHERE late) > 0")
+
+# The enabled order rules of the shipped rules table, written in DuckDB's dialect.
+ORDER_RULES_SQL = (
+    "SELECT * FROM (VALUES "
+    "('valid_amount', 'fail'), ('valid_customer', 'fail'), ('valid_date', 'drop'), "
+    "('valid_status', 'warn'), ('has_order_id', 'drop'), ('sane_amount', 'warn')) AS r(rule_name, action)")
+
+EXPECT_OR_DROP_SQL = BRONZE_SQL + f" WHERE {STRICT_DATE_SQL} AND order_id IS NOT NULL"
+
+EXPECT_REPORT_SQL = (
+    "WITH c AS (SELECT COUNT(*) AS total, "
+    "COUNT(*) FILTER (WHERE NOT COALESCE(amount > 0, FALSE)) AS valid_amount, "
+    "COUNT(*) FILTER (WHERE customer_id IS NULL) AS valid_customer, "
+    f"COUNT(*) FILTER (WHERE NOT COALESCE({STRICT_DATE_SQL}, FALSE)) AS valid_date, "
+    "COUNT(*) FILTER (WHERE NOT COALESCE(status IN ('completed', 'pending', 'refunded'), FALSE)) AS valid_status, "
+    "COUNT(*) FILTER (WHERE order_id IS NULL) AS has_order_id, "
+    "COUNT(*) FILTER (WHERE NOT COALESCE(abs(amount) < 1000000, FALSE)) AS sane_amount FROM raw_orders), "
+    "f AS (UNPIVOT c ON valid_amount, valid_customer, valid_date, valid_status, has_order_id, sane_amount "
+    "INTO NAME rule_name VALUE failed) "
+    f"SELECT f.rule_name, r.action, f.total - f.failed AS passed, f.failed FROM f JOIN ({ORDER_RULES_SQL}) r "
+    "USING (rule_name)")

@@ -96,3 +96,29 @@ def table_health(spark: SparkSession, root: str, warehouse: str | None = None,
     logged = E.log_errors(table_health_rows(spark, warehouse, names), now or utc_now()).checkpoint(eager=True)
     append_errors(spark, logged, warehouse)
     return logged
+
+
+# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+
+BAND_SQL = ("CASE WHEN data_quality_score >= 95 THEN 'healthy' WHEN data_quality_score >= 85 THEN 'warning' "
+            "WHEN data_quality_score IS NOT NULL THEN 'critical' END")
+
+QUALITY_BANDS_SQL = f"SELECT *, {BAND_SQL} AS band FROM quality_snapshots"
+
+QUALITY_SUMMARY_SQL = ("SELECT layer, bronze_count, silver_count, filtered_count, filter_rate_pct, "
+                       "data_quality_score, metric_timestamp FROM quality_snapshots ORDER BY layer")
+
+LATEST_QUALITY_SNAPSHOT_SQL = (
+    "SELECT layer, metric_timestamp, bronze_count, silver_count, data_quality_score, "
+    f"{BAND_SQL} AS band, snapshots FROM (SELECT *, COUNT(*) OVER (PARTITION BY layer) AS snapshots, "
+    "ROW_NUMBER() OVER (PARTITION BY layer ORDER BY metric_timestamp DESC, bronze_count DESC, "
+    "silver_count DESC NULLS LAST, data_quality_score DESC NULLS LAST) AS rn "
+    "FROM quality_snapshots WHERE metric_timestamp IS NOT NULL) WHERE rn = 1")
+
+QUARANTINE_BAD_SNAPSHOTS_SQL = (
+    "SELECT * FROM (SELECT *, list_sort(list_filter(["
+    "CASE WHEN silver_count IS NULL THEN 'silver_missing' END, "
+    "CASE WHEN silver_count > bronze_count THEN 'silver_above_bronze' END, "
+    "CASE WHEN filtered_count <> bronze_count - silver_count THEN 'filtered_mismatch' END, "
+    "CASE WHEN metric_timestamp IS NULL THEN 'no_timestamp' END], lambda x: x IS NOT NULL)) AS reasons "
+    "FROM quality_snapshots) WHERE len(reasons) > 0")

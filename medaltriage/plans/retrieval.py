@@ -51,3 +51,15 @@ def doc_hits(questions: DataFrame, index: DataFrame, k_vector: int = 10, k_keywo
 
 def search_docs(spark: SparkSession, root: str) -> DataFrame:
     return doc_hits(chat_questions(spark, root), chunk_vectors(spark, root))
+
+
+# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+
+SIMILARITY_SEARCH_SQL = (
+    "WITH p AS (SELECT question_id, CAST(question_vec AS DOUBLE[]) AS v FROM chat_questions "
+    "WHERE question_vec IS NOT NULL AND len(question_vec) = 1024 AND list_bool_or(list_transform(question_vec, lambda x: x <> 0))), "
+    "e AS (SELECT id, category, text, CAST(embedding AS DOUBLE[]) AS v FROM chunk_vectors "
+    "WHERE embedding IS NOT NULL AND len(embedding) = 1024 AND list_bool_or(list_transform(embedding, lambda x: x <> 0))), "
+    "s AS (SELECT p.question_id, e.id, e.category, e.text, list_cosine_similarity(p.v, e.v) AS score FROM p, e), "
+    "r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY question_id ORDER BY score DESC, id ASC) AS rank FROM s) "
+    "SELECT question_id, CAST(rank AS INTEGER) AS rank, id, category, text, score FROM r WHERE rank <= 10")
