@@ -17,6 +17,7 @@ from medaltriage.operators import expectations as X
 from medaltriage.operators import orders as O
 from medaltriage.schemas import BRONZE_COLUMNS
 from medaltriage.session import run_folder, utc_now
+from medaltriage.sources.csv import read_csv
 from medaltriage.sources.tables import (overwrite_table, rewrite_table, scan_table, source_table,
                                         table_exists)
 
@@ -94,6 +95,13 @@ def ingest_orders(spark: SparkSession, root: str, warehouse: str | None = None)
     return scan_table(spark, warehouse, "bronze_orders")
 
 
+def ingest_orders_csv(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Read a folder of headered CSV order files with the declared bronze schema and
+    write the bronze table; returns it."""
+    overwrite_table(read_csv(spark, folder), warehouse, "bronze_orders")
+    return scan_table(spark, warehouse, "bronze_orders")
+
+
 def split_refunds(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write positive orders and refunds as two tables; return both, tagged by table."""
     warehouse = warehouse or run_folder(spark, "split_refunds")
