@@ -34,7 +34,8 @@ def kept_paragraphs(body: Column) -> Column:
 
 def chunk_texts(paragraphs: Column, size: int = CHUNK_SIZE) -> Column:
     """Consecutive groups of ``size`` paragraphs, the last possibly shorter, each joined
-    by two line feeds."""
+    by two line feeds.  ``paragraphs`` should be a column reference: the lambda reads
+    it once per chunk, so an expression there would be recomputed for every chunk."""
     count = F.size(paragraphs)
     starts = F.sequence(F.lit(0), F.ceil(count / F.lit(size)).cast("int") - 1)
     chunks = F.transform(starts, lambda i: F.array_join(F.slice(paragraphs, i * size + 1, size),
@@ -54,8 +55,8 @@ def chunk_paragraphs(docs: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     """(doc_id, id, text) chunks of five cleaned paragraphs of the latest versions, ids
     from 1 within each document; chunks never span documents."""
     return (latest_versions(docs)
-            .select("doc_id", F.posexplode(chunk_texts(kept_paragraphs(F.col("body")), size))
-                    .alias("pos", "text"))
+            .select("doc_id", kept_paragraphs(F.col("body")).alias("_p"))
+            .select("doc_id", F.posexplode(chunk_texts(F.col("_p"), size)).alias("pos", "text"))
             .select("doc_id", (F.col("pos") + 1).cast("long").alias("id"), "text"))
 
 
@@ -66,7 +67,8 @@ def chunk_paragraph_rows(paragraphs: DataFrame, key: str = "path", size: int = C
     ordered = (paragraphs.groupBy(key)
                .agg(F.array_sort(F.collect_list(F.struct("para_no", "text"))).alias("_p")))
     texts = F.filter(F.transform(F.col("_p"), lambda p: strip_unicode(p["text"])), lambda t: t != "")
-    return (ordered.select(key, F.posexplode(chunk_texts(texts, size)).alias("pos", "text"))
+    return (ordered.select(key, texts.alias("_t"))
+            .select(key, F.posexplode(chunk_texts(F.col("_t"), size)).alias("pos", "text"))
             .select(key, (F.col("pos") + 1).cast("long").alias("id"), "text"))
 
 
