@@ -65,6 +65,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out_no.append(number)
                 out_text.append(text)
                 out_error.append(None)
+        if not out_path:
+            continue
         yield pd.DataFrame({"path": out_path, "para_no": pd.array(out_no, dtype="Int32"),
                             "text": out_text, "error": out_error})
 
