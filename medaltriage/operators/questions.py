@@ -18,14 +18,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medaltriage.functions.blocks import cogroup_blocks, top_k_per
+from medaltriage.functions.blocks import top_k_per
 from medaltriage.functions.rules import (CORRECTION_VOCABULARY, DEFAULT_INTENT, INTENT_RULES,
                                          MAX_KEYWORDS, MIN_KEYWORD_LENGTH, ROUTES, SPECIFIC_ERROR_ALL_OF,
                                          STOP_WORDS)
 from medaltriage.functions.text import first_matching_rule, keywords, squeeze_unicode
 
-KEYWORD_BLOCK_ROWS = 500
-ROW_BLOCK_ROWS = 20_000
+# Distinct keywords broadcast together in one pass over a table (a checked bound; more
+# keywords make more passes).
+KEYWORDS_PER_PASS = 200_000
 
 
 def intent(question: Column, rules=INTENT_RULES, default: str = DEFAULT_INTENT) -> Column:
@@ -121,79 +122,108 @@ def like_regex(keyword: str) -> re.Pattern:
     return re.compile("".join(parts), re.DOTALL)
 
 
-def _keyword_top_rows(match_columns: list[str], sort_columns: list[str], ascending: list[bool],
-                      k: int, carry: list[str]):
-    """A block function: for each keyword of the block, its first ``k`` rows by the sort
-    order among rows where any match column LIKE-contains it (a NULL keyword matches
-    every row).
+def _keyword_top_rows(keywords: list, match_columns: list[str], sort_columns: list[str],
+                      ascending: list[bool], k: int, carry: list[str]):
+    """A ``mapInPandas`` function: for each keyword, its first ``k`` rows of each batch by
+    the sort order among rows where any match column LIKE-contains it (a ``None``
+    keyword matches every row).
 
     Plain keywords are found with one Aho-Corasick automaton, so each row's text is
-    scanned once for all of them, and the scan stops as soon as every keyword has its
-    ``k`` rows.  Keywords holding LIKE wildcards use a regular expression each."""
-    def run(kws: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({c: [] for c in ["kw", *carry]})
-        if kws.empty or rows.empty:
-            return empty
-        rows = rows.sort_values(sort_columns, ascending=ascending, na_position="first",
-                                kind="mergesort").reset_index(drop=True)
-        words = [kw for kw in kws["kw"].drop_duplicates()]
-        picks: dict = {}
-        if any(kw is None for kw in words):
-            picks[None] = list(range(min(k, len(rows))))
-        literal = [kw for kw in words if kw is not None and "_" not in kw and "%" not in kw]
-        patterned = [kw for kw in words if kw is not None and ("_" in kw or "%" in kw)]
+    scanned once for all of them, and the scan of a batch stops as soon as every keyword
+    has its ``k`` rows.  Keywords holding LIKE wildcards use a regular expression each."""
+    literal = [kw for kw in keywords if kw is not None and "_" not in kw and "%" not in kw]
+    patterned = [kw for kw in keywords if kw is not None and ("_" in kw or "%" in kw)]
+    match_all = any(kw is None for kw in keywords)
+
+    def run(batches):
+        automaton = None
         if literal:
             automaton = ahocorasick.Automaton()
             for kw in literal:
                 automaton.add_word(kw, kw)
             automaton.make_automaton()
-            columns = [rows[c].to_numpy() for c in match_columns]
-            open_words = set(literal)
-            for kw in literal:
-                picks[kw] = []
-            for i in range(len(rows)):
-                found = set()
-                for values in columns:
-                    text = values[i]
-                    if isinstance(text, str):
-                        for _, kw in automaton.iter(text):
-                            if kw in open_words:
-                                found.add(kw)
-                for kw in found:
-                    picks[kw].append(i)
-                    if len(picks[kw]) >= k:
-                        open_words.discard(kw)
-                if not open_words:
-                    break
-        for kw in patterned:
-            pattern = like_regex(kw)
-            mask = np.zeros(len(rows), dtype=bool)
-            for c in match_columns:
-                mask |= rows[c].str.contains(pattern, na=False).to_numpy(dtype=bool)
-            picks[kw] = list(np.flatnonzero(mask)[:k])
-        pieces = []
-        for kw, idx in picks.items():
-            if idx:
-                piece = rows.loc[idx, carry].copy()
-                piece.insert(0, "kw", kw)
-                pieces.append(piece)
-        return pd.concat(pieces, ignore_index=True) if pieces else empty
+        patterns = [(kw, like_regex(kw)) for kw in patterned]
+        for rows in batches:
+            if rows.empty:
+                continue
+            rows = rows.sort_values(sort_columns, ascending=ascending, na_position="first",
+                                    kind="mergesort").reset_index(drop=True)
+            picks: dict = {}
+            if match_all:
+                picks[None] = list(range(min(k, len(rows))))
+            if automaton is not None:
+                columns = [rows[c].to_numpy() for c in match_columns]
+                open_words = set(literal)
+                for i in range(len(rows)):
+                    found = set()
+                    for values in columns:
+                        text = values[i]
+                        if isinstance(text, str):
+                            for _, kw in automaton.iter(text):
+                                if kw in open_words:
+                                    found.add(kw)
+                    for kw in found:
+                        taken = picks.setdefault(kw, [])
+                        taken.append(i)
+                        if len(taken) >= k:
+                            open_words.discard(kw)
+                    if not open_words:
+                        break
+            for kw, pattern in patterns:
+                mask = np.zeros(len(rows), dtype=bool)
+                for c in match_columns:
+                    mask |= rows[c].str.contains(pattern, na=False).to_numpy(dtype=bool)
+                hits = list(np.flatnonzero(mask)[:k])
+                if hits:
+                    picks[kw] = hits
+            pieces = []
+            for kw, idx in picks.items():
+                if idx:
+                    piece = rows.loc[idx, carry].copy()
+                    piece.insert(0, "kw", kw)
+                    pieces.append(piece)
+            if pieces:
+                yield pd.concat(pieces, ignore_index=True)
     return run
 
 
 def keyword_top_rows(kws: DataFrame, rows: DataFrame, match_columns: list[str], order: list[tuple[str, bool]],
-                     k: int, carry: list[str], schema: str) -> DataFrame:
+                     k: int, carry: list[str], schema: str,
+                     group_size: int = KEYWORDS_PER_PASS) -> DataFrame:
     """(kw, carry...) for each distinct keyword in ``kws.kw``: its first ``k`` rows of
     ``rows`` by ``order`` among those LIKE-matching the keyword on any match column.
-    ``rows`` must carry a unique ``row_id`` as its last order column."""
+
+    The distinct keywords are broadcast in groups of at most ``group_size`` (a checked
+    bound); each group makes one pass over ``rows`` where they lie, with no shuffle of
+    ``rows``, and keeps only per-batch top-k candidates, which a window merges per
+    keyword.  ``rows`` must carry a unique ``row_id`` as its last order column."""
+    spark = rows.sparkSession
+    distinct = kws.select("kw").distinct()
+    total = distinct.count()
+    groups = max(1, -(-total // group_size))
     sort_columns = [c for c, _ in order]
     ascending = [a for _, a in order]
-    per_block = cogroup_blocks(kws.select("kw").distinct().withColumn("_kw_key", F.coalesce("kw", F.lit("\u0000"))),
-                               rows, "_kw_key", "row_id",
-                               _keyword_top_rows(match_columns, sort_columns, ascending, k, carry),
-                               f"kw string, {schema}", None, KEYWORD_BLOCK_ROWS, ROW_BLOCK_ROWS)
+    needed = list(dict.fromkeys(carry + sort_columns + match_columns))
+    source = rows.select(*needed)
+    passes = []
+    for g in range(groups):
+        chosen = distinct if groups == 1 else distinct.filter(
+            F.pmod(F.xxhash64(F.coalesce("kw", F.lit(""))), F.lit(groups)) == g)
+        words = [r.kw for r in chosen.collect()]
+        shared = spark.sparkContext.broadcast(words)
+        passes.append(source.mapInPandas(
+            _broadcast_runner(shared, match_columns, sort_columns, ascending, k, carry), f"kw string, {schema}"))
+    per_batch = passes[0]
+    for extra in passes[1:]:
+        per_batch = per_batch.unionByName(extra)
     spark_order = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
-    return top_k_per(per_block, ["kw"], spark_order, k, "_r").drop("_r")
+    return top_k_per(per_batch, ["kw"], spark_order, k, "_r").drop("_r")
+
+
+def _broadcast_runner(shared, match_columns, sort_columns, ascending, k, carry):
+    def run(batches):
+        yield from _keyword_top_rows(shared.value, match_columns, sort_columns, ascending, k, carry)(batches)
+    return run
 
 
 def question_keyword_rows(questions_with_keywords: DataFrame) -> DataFrame:

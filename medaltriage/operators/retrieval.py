@@ -117,11 +117,17 @@ def _nearest_cells(centers: np.ndarray, count: int):
 
 def approx_similarity_search(questions: DataFrame, index: DataFrame, k: int = 10,
                              cells: int | None = None, probe_cells: int | None = None,
-                             dim: int = EMBEDDING_DIM, seed: int = 7) -> DataFrame:
+                             dim: int = EMBEDDING_DIM, seed: int = 7, probe_fraction: float = 0.35,
+                             min_candidates_per_k: int = 100) -> DataFrame:
     """Approximate nearest ``k`` entries per embedded question with an inverted-file
     index: k-means (cosine) cells are trained on the index, each entry lives in its
     nearest cell, and each question is compared exactly with the entries of its
-    ``probe_cells`` nearest cells.  Returned scores are exact cosines."""
+    ``probe_cells`` nearest cells.  Returned scores are exact cosines.
+
+    By default about ``sqrt(n)`` cells are trained and a question visits
+    ``probe_fraction`` of them, but always enough cells to meet about
+    ``min_candidates_per_k * k`` entries; when that means every cell, the search is
+    simply exact and no cells are trained."""
     spark = index.sparkSession
     entries = index_entries(index, dim)
     probes = question_probes(questions, dim)
@@ -129,7 +135,12 @@ def approx_similarity_search(questions: DataFrame, index: DataFrame, k: int = 10
     if n == 0:
         return spark.createDataFrame([], "question_id long, rank int, id long, score double")
     cells = cells or max(1, int(round(math.sqrt(n))))
-    probe_cells = probe_cells or max(1, int(math.ceil(cells * 0.35)))
+    if probe_cells is None:
+        by_fraction = math.ceil(cells * probe_fraction)
+        by_candidates = math.ceil(min_candidates_per_k * k * cells / n)
+        probe_cells = max(1, by_fraction, by_candidates)
+    if probe_cells >= cells:
+        return nearest_ids(probes, entries, k)
     features = entries.select(array_to_vector("vec").alias("features"))
     model = KMeans(k=cells, distanceMeasure="cosine", seed=seed, maxIter=20).fit(features)
     centers = np.array(model.clusterCenters(), dtype=np.float64)

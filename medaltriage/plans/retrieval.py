@@ -42,7 +42,13 @@ def doc_hits(questions: DataFrame, index: DataFrame, k_vector: int = 10, k_keywo
               .select("question_id", "rank", "id", F.lit("vector").alias("source"), "score"))
     if question_keywords is None:
         question_keywords = N.extract_keywords(questions)
-    without = question_keywords.join(vector.select("question_id").distinct(), "question_id", "left_anti")
+    # A question has vector hits exactly when its vector is usable and the index holds
+    # any usable entry, so the fallback set is known without running the search twice.
+    if R.index_entries(index).isEmpty():
+        without = question_keywords
+    else:
+        embedded = R.question_probes(questions).select("question_id")
+        without = question_keywords.join(embedded, "question_id", "left_anti")
     keyword = (N.keyword_doc_hits(without, index, k_keyword)
                .select("question_id", "rank", "id", F.lit("keyword").alias("source"),
                        F.lit(None).cast("double").alias("score")))

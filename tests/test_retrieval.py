@@ -98,3 +98,15 @@ def test_lineage_closure_follows_cycles_and_long_paths(spark):
     rows = {(r.table_name, r.direction, r.related): r.hops for r in L.lineage_closure(edges).collect()}
     assert rows[("t0", "downstream", "t12")] == 12 and rows[("t12", "upstream", "t0")] == 12
     assert rows[("a", "downstream", "a")] == 2 and rows[("s", "upstream", "s")] == 1
+
+
+def test_inverted_file_path_keeps_recall_on_clustered_vectors(spark):
+    index, questions, entries, probes = vectors(spark, n_entries=1500, n_probes=30, seed=5)
+    expected, scores = brute_force(entries, probes, 10)
+    hits = R.approx_similarity_search(questions, index, 10, probe_fraction=0.35, min_candidates_per_k=1).collect()
+    found = {}
+    for r in hits:
+        found.setdefault(r.question_id, set()).add(r.id)
+        assert r.score == pytest.approx(scores[r.question_id - 1000, r.id], abs=1e-6)
+    recall = np.mean([len(found.get(q, set()) & set(ids)) / 10 for q, ids in expected.items()])
+    assert recall >= 0.9
