@@ -82,9 +82,11 @@ def expect_or_drop(df: DataFrame, rules: list[Rule],
     if observation is not None:
         df = df.observe(observation, F.count(F.lit(1)).alias("_input_rows"),
                         *[F.count_if(r.violated()).alias(r.name) for r in rules])
-    keep = F.lit(True)
-    for r in rules:
-        keep = keep & r.passes()
+    # A filter drops rows whose condition is NULL, so the plain conjunction keeps exactly
+    # the rows passing every rule, and Catalyst can push its parts into the scan.
+    keep = F.expr(rules[0].predicate)
+    for r in rules[1:]:
+        keep = keep & F.expr(r.predicate)
     return df.filter(keep)
 
 

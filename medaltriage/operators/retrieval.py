@@ -26,6 +26,9 @@ EMBEDDING_DIM = 1024
 PROBE_BLOCK_ROWS = 1_000
 ENTRY_BLOCK_ROWS = 10_000
 HITS_SCHEMA = "question_id long, id long, score double"
+# Most k-means cells an inverted-file index trains; bounds the broadcast centroid matrix
+# at MAX_CELLS x dim doubles (32 MiB for 1,024 dimensions).
+MAX_CELLS = 4_096
 # Candidates within this margin of a block's k-th float32 score are re-scored in float64.
 RESCORE_MARGIN = 1e-4
 
@@ -98,8 +101,9 @@ def similarity_search(questions: DataFrame, index: DataFrame, k: int = 10,
             .select("question_id", "rank", "id", "category", "text", "score"))
 
 
-def _nearest_cells(centers: np.ndarray, count: int):
+def _nearest_cells(shared_centers, count: int):
     def assign(batches):
+        centers = shared_centers.value
         for batch in batches:
             if batch.empty:
                 continue
@@ -134,7 +138,7 @@ def approx_similarity_search(questions: DataFrame, index: DataFrame, k: int = 10
     n = entries.count()
     if n == 0:
         return spark.createDataFrame([], "question_id long, rank int, id long, score double")
-    cells = cells or max(1, int(round(math.sqrt(n))))
+    cells = min(MAX_CELLS, cells or max(1, int(round(math.sqrt(n)))))
     if probe_cells is None:
         by_fraction = math.ceil(cells * probe_fraction)
         by_candidates = math.ceil(min_candidates_per_k * k * cells / n)
@@ -145,12 +149,13 @@ def approx_similarity_search(questions: DataFrame, index: DataFrame, k: int = 10
     model = KMeans(k=cells, distanceMeasure="cosine", seed=seed, maxIter=20).fit(features)
     centers = np.array(model.clusterCenters(), dtype=np.float64)
     centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
+    shared = spark.sparkContext.broadcast(centers)
     cell_schema = "key long, cell int, vec array<float>"
     entry_cells = (entries.select(F.col("id").alias("key"), "vec")
-                   .mapInPandas(_nearest_cells(centers, 1), cell_schema)
+                   .mapInPandas(_nearest_cells(shared, 1), cell_schema)
                    .select(F.col("key").alias("id"), "cell", "vec"))
     probe_rows = (probes.select(F.col("question_id").alias("key"), "vec")
-                  .mapInPandas(_nearest_cells(centers, probe_cells), cell_schema)
+                  .mapInPandas(_nearest_cells(shared, probe_cells), cell_schema)
                   .select(F.col("key").alias("question_id"), "cell", "vec"))
     return nearest_ids(probe_rows, entry_cells, k, partition="cell")
 

@@ -38,9 +38,10 @@ def silver_candidates(bronze_rows: DataFrame) -> DataFrame:
 
 
 def silver_keep_condition(rules=SHIPPED_RULES):
+    """True for rows drop-mode silver keeps; NULL (not a keep) when a value is missing."""
     keep = (F.col("status") != "cancelled")
     for r in rules:
-        keep = keep & r.passes()
+        keep = keep & F.expr(r.predicate)
     return keep
 
 
@@ -143,17 +144,24 @@ def dropped_per_rule(metrics: dict, rules=SHIPPED_RULES) -> list[tuple[str, int,
             for i, r in enumerate(rules)]
 
 
+def write_drop_report(spark: SparkSession, dropped: list[tuple[str, int, int | None]], warehouse: str,
+                      name: str) -> None:
+    """Write (rule_name, dropped, example_order_id) rows, one per rule, as a small table."""
+    rows = [(rule, count, example) for rule, count, example in dropped]
+    overwrite_table(spark.createDataFrame(rows, "rule_name string, dropped bigint, example_order_id bigint"),
+                    warehouse, name)
+
+
 def silver_orders_drop(spark: SparkSession, root: str, warehouse: str | None = None,
                        now: dt.datetime | None = None) -> DataFrame:
-    """Write drop-mode silver and return it; rows dropped per rule are observed while
-    writing and kept on the returned frame's ``dropped_per_rule`` attribute."""
+    """Write drop-mode silver and return it.  Rows dropped per rule are observed while
+    silver is written and saved as the ``silver_drop_report`` table."""
     warehouse = warehouse or run_folder(spark, "silver_orders_drop")
     observation = Observation("silver_drop")
     overwrite_table(build_silver_drop(bronze(spark, root), now or utc_now(), observation=observation),
                     warehouse, "silver_orders")
-    result = scan_table(spark, warehouse, "silver_orders")
-    result.dropped_per_rule = dropped_per_rule(observation.get)
-    return result
+    write_drop_report(spark, dropped_per_rule(observation.get), warehouse, "silver_drop_report")
+    return scan_table(spark, warehouse, "silver_orders")
 
 
 def daily_revenue(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
@@ -169,7 +177,7 @@ def valid_daily_revenue(spark: SparkSession, root: str, now: dt.datetime | None
 def late_order_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Order dates whose valid revenue changes once late deliveries count."""
     raw = raw_orders(spark, root)
-    silver = raw.filter(F.coalesce(silver_keep_condition(), F.lit(False)))
+    silver = raw.filter(silver_keep_condition())
     return O.late_order_restatement(silver.select(*BRONZE_COLUMNS, "ingested_at"))
 
 
@@ -207,13 +215,17 @@ def expect_or_fail(spark: SparkSession, root: str) -> DataFrame:
     return X.expect_or_fail(bronze(spark, root), order_rules(spark, root, ("fail",)))
 
 
-def expect_or_drop(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze rows breaking no declared drop rule; rows dropped per rule are observed."""
+def expect_or_drop(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write the bronze rows breaking no declared drop rule and return them.  Rows
+    dropped per rule are observed while writing and saved as ``drop_report``."""
+    warehouse = warehouse or run_folder(spark, "expect_or_drop")
     rules = order_rules(spark, root, ("drop",))
     observation = Observation("expect_or_drop")
-    kept = X.expect_or_drop(bronze(spark, root), rules, observation)
-    kept.drop_observation = observation
-    return kept
+    overwrite_table(X.expect_or_drop(bronze(spark, root), rules, observation), warehouse, "bronze_orders_kept")
+    metrics = observation.get if rules else {}
+    write_drop_report(spark, [(r.name, int(metrics.get(r.name, 0) or 0), None) for r in rules], warehouse,
+                      "drop_report")
+    return scan_table(spark, warehouse, "bronze_orders_kept")
 
 
 def expect_report(spark: SparkSession, root: str) -> DataFrame:
