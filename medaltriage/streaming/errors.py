@@ -14,26 +14,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medaltriage.operators import errors as E
 from medaltriage.schemas import ERROR_LOG, ERROR_UPDATES
-from medaltriage.streaming.sinks import latest_values, write_changes
+from medaltriage.streaming.sinks import latest_values, start_with_state_partitions, write_changes
 
 
-def _run(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _run(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str,
+         state_partitions: int | None) -> StreamingQuery:
     writer = (df.writeStream.outputMode("update")
               .foreachBatch(lambda batch, epoch: write_changes(batch, epoch, path))
               .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(df.sparkSession, writer, state_partitions)
 
 
 def start_error_alerts(spark: SparkSession, log_folder: str, alerts: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int = 1, available_now: bool = True,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Hourly error counts per layer (and how many are open) from appended log files."""
     log = spark.readStream.schema(ERROR_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(log_folder)
     hourly = (log.groupBy(F.window("timestamp", "1 hour").alias("w"), "layer")
               .agg(F.count(F.lit(1)).alias("errors"),
                    F.count_if(F.col("status") == "open").alias("open_errors"))
               .select(F.col("w.start").alias("window_start"), "layer", "errors", "open_errors"))
-    return _run(hourly, alerts, checkpoint, available_now, "error_alerts")
+    return _run(hourly, alerts, checkpoint, available_now, "error_alerts", state_partitions)
 
 
 def read_error_alerts(spark: SparkSession, alerts: str) -> DataFrame:
@@ -41,12 +43,13 @@ def read_error_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 
 
 def start_error_updates(spark: SparkSession, updates_folder: str, winners: str, checkpoint: str,
-                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int = 1, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep each error's winning update (latest ``updated_at``, then ``update_id``) as
     updates stream in; repeated update rows count once."""
     updates = (spark.readStream.schema(ERROR_UPDATES).option("maxFilesPerTrigger", files_per_batch)
                .parquet(updates_folder))
-    return _run(E.latest_updates(updates), winners, checkpoint, available_now, "error_updates")
+    return _run(E.latest_updates(updates), winners, checkpoint, available_now, "error_updates", state_partitions)
 
 
 def apply_streamed_updates(spark: SparkSession, log: DataFrame, winners: str) -> DataFrame:
