@@ -1,10 +1,10 @@
 """Pairing two tables block by block, for searches that must compare every pair.
 
-Exact nearest-neighbour and substring searches compare each probe with each entry.
+Exact nearest-neighbour search compares each probe with each entry.
 Rather than emitting those pairs as rows, both sides are cut into blocks of bounded
 size; block (i, j) meets probes of block i and entries of block j in one
-``cogroup(...).applyInPandas`` call, which scores the pairs with vectorized NumPy or
-pandas code and emits only each probe's top candidates.  Probes are copied once per
+``cogroup(...).applyInPandas`` call, which scores the pairs with vectorized NumPy code
+and emits only each probe's top candidates.  Probes are copied once per
 entry block and entries once per probe block, so every group stays bounded however
 large the tables or their partitions (clusters, keys) become.
 """

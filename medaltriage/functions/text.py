@@ -53,21 +53,11 @@ def first_matching_rule(text: Column, rules: list[tuple[str, list[str]]],
     return result
 
 
-def like_any(columns: list[Column], keywords: Column) -> Column:
-    """Any keyword of the array ``keywords`` is a ``LIKE '%kw%'`` hit on any column.
+def like_any_literal(columns: list[Column], keywords: list[str]) -> Column:
+    """Any of ``keywords`` is a ``LIKE '%kw%'`` hit on any column, as plain LIKE predicates.
 
     Case-sensitive; ``_`` in a keyword matches one character and ``%`` any run.  NULL
-    fields never match, and an empty keyword array matches every row.
-    """
-    def hit(kw):
-        pattern = F.concat(F.lit("%"), kw, F.lit("%"))
-        return reduce(lambda a, b: a | b,
-                      [F.coalesce(c.like(pattern), F.lit(False)) for c in columns])
-    return (F.size(keywords) == 0) | F.exists(keywords, hit)
-
-
-def like_any_literal(columns: list[Column], keywords: list[str]) -> Column:
-    """:func:`like_any` for a fixed keyword list, as plain LIKE predicates."""
+    fields never match, and an empty keyword list matches every row."""
     if not keywords:
         return F.lit(True)
     hits = [F.coalesce(c.like(f"%{kw}%"), F.lit(False)) for kw in keywords for c in columns]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medaltriage.functions.ids import content_hash, ntz_literal, time_stamp_text, with_copy_ordinal
 from medaltriage.functions.rules import DEFAULT_SOLUTION, EXPECTATION_VIOLATION_PREFIX, MEDALLION_LAYERS
-from medaltriage.functions.text import like_any, like_any_literal
+from medaltriage.functions.text import like_any_literal
 from medaltriage.schemas import ERROR_COLUMNS
 
 SEARCH_COLUMNS = ["error_id", "timestamp", "layer", "error_type", "error_message", "solution",
@@ -127,6 +127,17 @@ def errors_by_layer(log: DataFrame) -> DataFrame:
             .orderBy(F.col("count").desc(), F.col("layer").asc_nulls_first()))
 
 
+def errors_by_pipeline(log: DataFrame) -> DataFrame:
+    """Per pipeline (NULL a value): errors, open errors, distinct layers, first and last
+    error time; largest first."""
+    return (log.groupBy("pipeline_name")
+            .agg(F.count(F.lit(1)).alias("errors"),
+                 F.count_if(F.col("status") == "open").alias("open_errors"),
+                 F.count_distinct("layer").alias("layers"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+            .orderBy(F.col("errors").desc(), F.col("pipeline_name").asc_nulls_first()))
+
+
 def daily_error_trend(log: DataFrame) -> DataFrame:
     """Per (day, layer): errors and how many are still exactly 'open'."""
     return (log.groupBy(F.to_date("timestamp").alias("day"), "layer")
@@ -184,8 +195,3 @@ def rekey_error_log(log: DataFrame) -> DataFrame:
         *log.columns,
         F.concat(F.col("error_id"), F.lit("_"), content_hash(log.columns, 12), F.lit("-"),
                  F.col("copy_no").cast("string")).alias("new_error_id"))
-
-
-def match_keywords_per_row(log: DataFrame, keywords: Column) -> Column:
-    """Condition used by per-question searches: any keyword LIKE-matches message or type."""
-    return like_any([F.col("error_message"), F.col("error_type")], keywords)

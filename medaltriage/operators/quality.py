@@ -91,3 +91,21 @@ def snapshot_reasons(metrics: DataFrame) -> DataFrame:
 def quarantine_bad_snapshots(metrics: DataFrame) -> DataFrame:
     """Snapshots whose counts or percentages are inconsistent, with the reasons."""
     return snapshot_reasons(metrics).filter(F.size("reasons") > 0)
+
+
+def quality_trend(metrics: DataFrame) -> DataFrame:
+    """Per dataset and day: the day's latest score, the previous recorded day's score and
+    the change, with the band, so a falling score shows before it crosses a band.
+
+    One partially aggregated ``groupBy`` picks each day's latest snapshot; the window
+    that finds the previous day then holds one row per day of one dataset."""
+    from pyspark.sql import Window
+    days = (metrics.filter(F.col("metric_timestamp").isNotNull())
+            .groupBy("layer", F.to_date("metric_timestamp").alias("day"))
+            .agg(F.max(F.struct("metric_timestamp", "bronze_count", "silver_count",
+                                "data_quality_score")).alias("_w"))
+            .select("layer", "day", F.col("_w.data_quality_score").alias("data_quality_score")))
+    previous = F.lag("data_quality_score").over(Window.partitionBy("layer").orderBy("day"))
+    return (days.withColumn("previous_score", previous)
+            .withColumn("change", F.col("data_quality_score") - F.col("previous_score"))
+            .withColumn("band", band(F.col("data_quality_score"))))

@@ -101,6 +101,10 @@ def errors_by_layer(spark: SparkSession, root: str) -> DataFrame:
     return E.errors_by_layer(error_log(spark, root))
 
 
+def errors_by_pipeline(spark: SparkSession, root: str) -> DataFrame:
+    return E.errors_by_pipeline(error_log(spark, root))
+
+
 def daily_error_trend(spark: SparkSession, root: str) -> DataFrame:
     return E.daily_error_trend(error_log(spark, root))
 
@@ -240,3 +244,8 @@ RESOLVE_ERRORS_SQL = (
     "THEN 'resolved' ELSE status END AS status FROM error_log")
 
 DEDUPE_ERROR_LOG_SQL = "SELECT DISTINCT * FROM error_log"
+
+ERRORS_BY_PIPELINE_SQL = (
+    "SELECT pipeline_name, COUNT(*) AS errors, COUNT(*) FILTER (WHERE status = 'open') AS open_errors, "
+    "COUNT(DISTINCT layer) AS layers, MIN(timestamp) AS first_seen, MAX(timestamp) AS last_seen FROM error_log "
+    "GROUP BY pipeline_name ORDER BY errors DESC, pipeline_name ASC NULLS FIRST")

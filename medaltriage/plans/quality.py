@@ -52,6 +52,10 @@ def latest_quality_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return Q.latest_quality_snapshot(snapshots(spark, root))
 
 
+def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    return Q.quality_trend(snapshots(spark, root))
+
+
 def quarantine_bad_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write inconsistent snapshots to ``data_quality_quarantine`` and keep the good
     ones in the metrics table; returns the quarantined rows."""
@@ -122,3 +126,12 @@ QUARANTINE_BAD_SNAPSHOTS_SQL = (
     "CASE WHEN filtered_count <> bronze_count - silver_count THEN 'filtered_mismatch' END, "
     "CASE WHEN metric_timestamp IS NULL THEN 'no_timestamp' END], lambda x: x IS NOT NULL)) AS reasons "
     "FROM quality_snapshots) WHERE len(reasons) > 0")
+
+QUALITY_TREND_SQL = (
+    "WITH d AS (SELECT layer, day, data_quality_score FROM (SELECT layer, CAST(metric_timestamp AS DATE) AS day, "
+    "data_quality_score, ROW_NUMBER() OVER (PARTITION BY layer, CAST(metric_timestamp AS DATE) ORDER BY "
+    "metric_timestamp DESC, bronze_count DESC, silver_count DESC NULLS LAST, data_quality_score DESC NULLS LAST) "
+    "AS rn FROM quality_snapshots WHERE metric_timestamp IS NOT NULL) WHERE rn = 1) "
+    "SELECT layer, day, data_quality_score, LAG(data_quality_score) OVER (PARTITION BY layer ORDER BY day) "
+    "AS previous_score, data_quality_score - LAG(data_quality_score) OVER (PARTITION BY layer ORDER BY day) "
+    f"AS change, {BAND_SQL} AS band FROM d")

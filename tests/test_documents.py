@@ -80,3 +80,12 @@ def test_docx_round_trip_and_unreadable_files(spark):
     chunks = D.categorize_chunks(D.chunk_paragraph_rows(docx.docx_paragraphs(parsed))).collect()
     assert [(c.path, c.id, c.text, c.category) for c in chunks] == [
         ("/u/good.docx", 1, "Silver table\n\nsecond paragraph", "Tables")]
+
+
+def test_reading_uploads_from_a_folder(spark, tmp_path):
+    (tmp_path / "team").mkdir()
+    (tmp_path / "team" / "notes.docx").write_bytes(make_docx([["gold layer"]]))
+    (tmp_path / "readme.txt").write_text("not a document")
+    files = docx.read_docx_folder(spark, str(tmp_path))
+    rows = docx.docx_paragraphs(docx.parse_docx(files)).collect()
+    assert [(r.path.endswith("team/notes.docx"), r.text) for r in rows] == [(True, "gold layer")]

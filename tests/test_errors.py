@@ -99,3 +99,10 @@ def test_reports_render_counts_and_fixed_empty_text(spark):
     assert [r.report for r in empty] == [P.NO_ERRORS_TEXT]
     common = P.common_errors_report(E.common_errors(log(spark))).first()
     assert common.groups == 5 and common.report.index("#1: DataQualityFailure") > 0
+
+
+def test_sql_over_named_frames_binds_parameters(spark):
+    from medaltriage.sources.tables import run_sql
+    out = run_sql(spark, "SELECT error_id FROM log_view WHERE layer = :layer ORDER BY error_id",
+                  args={"layer": "silver"}, views={"log_view": log(spark)})
+    assert [r.error_id for r in out.collect()] == ["ERR_1", "ERR_3", "ERR_4"]
