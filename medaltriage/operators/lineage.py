@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+
 def lineage_table(tables: DataFrame, edges: DataFrame) -> DataFrame:
     """Per registered table: layer, purpose, and sorted distinct direct upstream and
     downstream names (empty arrays when none; a self-loop puts a table in both)."""
@@ -27,8 +28,8 @@ def reachable(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
     Semi-naive breadth-first search: each round joins only the newly reached pairs with
     the edges and keeps the pairs not reached before.  Each round's results are
-    checkpointed, so the plan does not grow with the path length, and the loop ends
-    when a round reaches nothing new.
+    checkpointed in the shared checkpoint folder, so the plan does not grow with the
+    path length, and the loop ends when a round reaches nothing new.
     """
     step = edges.select("source", "target").distinct().checkpoint(eager=True)
     frontier = step.select(F.col("source").alias("table_name"), F.col("target").alias("related"),

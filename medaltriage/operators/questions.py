@@ -199,8 +199,8 @@ def keyword_top_rows(kws: DataFrame, rows: DataFrame, match_columns: list[str],
     keyword.  ``rows`` must carry a unique ``row_id`` as its last order column."""
     spark = rows.sparkSession
     distinct = kws.select("kw").distinct()
-    total = distinct.count()
-    groups = max(1, -(-total // group_size))
+    first = [r.kw for r in distinct.limit(group_size + 1).collect()]
+    groups = 1 if len(first) <= group_size else max(1, -(-distinct.count() // group_size))
     sort_columns = [c for c, _ in order]
     ascending = [a for _, a in order]
     needed = list(dict.fromkeys(carry + sort_columns + match_columns))
@@ -209,7 +209,7 @@ def keyword_top_rows(kws: DataFrame, rows: DataFrame, match_columns: list[str],
     for g in range(groups):
         chosen = distinct if groups == 1 else distinct.filter(
             F.pmod(F.xxhash64(F.coalesce("kw", F.lit(""))), F.lit(groups)) == g)
-        words = [r.kw for r in chosen.collect()]
+        words = first if groups == 1 else [r.kw for r in chosen.collect()]
         shared = spark.sparkContext.broadcast(words)
         passes.append(source.mapInPandas(
             _broadcast_runner(shared, match_columns, sort_columns, ascending, k, carry), f"kw string, {schema}"))

@@ -51,8 +51,8 @@ def errors_with_retry(questions: DataFrame, keywords: DataFrame, log: DataFrame,
     nearest chunks (``retry_k`` results), when those are non-empty and differ.
 
     ``hits`` may pass precomputed nearest chunks (question_id, rank, category, text).
-    Each stage is checkpointed, so later stages read its result instead of
-    recomputing the searches behind it."""
+    Each stage is checkpointed, so later stages read its result
+    instead of recomputing the searches behind it."""
     first = N.match_errors(keywords, log, k).withColumn("attempt", F.lit("keywords")).checkpoint(eager=True)
     missed = (keywords.filter(F.size("keywords") > 0)
               .join(first.select("question_id").distinct(), "question_id", "left_anti"))
