@@ -110,3 +110,20 @@ def test_inverted_file_path_keeps_recall_on_clustered_vectors(spark):
         assert r.score == pytest.approx(scores[r.question_id - 1000, r.id], abs=1e-6)
     recall = np.mean([len(found.get(q, set()) & set(ids)) / 10 for q, ids in expected.items()])
     assert recall >= 0.9
+
+
+def test_synced_index_equals_a_full_rebuild(spark):
+    from medaltriage.plans.documents import rebuilt_index
+    source = spark.createDataFrame([(1, 1, "same"), (1, 2, "new text"), (2, 1, "added")],
+                                   "doc_id long, id long, text string")
+    index = spark.createDataFrame([(10, 1, 1, "General", "same", [0.5] * 1024, T),
+                                   (11, 1, 2, "General", "old text", [0.5] * 1024, T),
+                                   (12, 3, 1, "General", "gone", [0.5] * 1024, T)], CHUNK_VECTORS)
+    synced = rebuilt_index(source, index, R.sync_actions(source, index))
+    empty = spark.createDataFrame([], CHUNK_VECTORS)
+    full = rebuilt_index(source, empty, R.sync_actions(source, empty))
+    keys = lambda df: sorted((r.doc_id, r.chunk_no, r.text) for r in df.collect())
+    assert keys(synced) == keys(full) == [(1, 1, "same"), (1, 2, "new text"), (2, 1, "added")]
+    again = rebuilt_index(source, synced, R.sync_actions(source, synced))
+    assert keys(again) == keys(full)
+    assert {r.action for r in R.sync_actions(source, synced).collect()} == {"unchanged"}
