@@ -241,34 +241,60 @@ ERROR_ORDER = [("timestamp", False), ("error_id", True), ("layer", True), ("erro
                ("error_message", True), ("solution", True), ("status", True), ("row_id", True)]
 
 
-def match_errors(question_keywords: DataFrame, log: DataFrame, k: int = 3) -> DataFrame:
-    """(question_id, rank, seven error columns): each question's ``k`` newest log rows
-    matching any of its keywords (LIKE on message or type; no keywords match every row).
-    Repeated log rows each take a place."""
-    rows = log.select(F.monotonically_increasing_id().alias("row_id"), "error_id", "timestamp", "layer",
+def error_rows(log: DataFrame) -> DataFrame:
+    """The searchable columns of the log with a row id, so repeated rows stay distinct."""
+    return log.select(F.monotonically_increasing_id().alias("row_id"), "error_id", "timestamp", "layer",
                       "error_type", "error_message", "solution", "status")
-    pairs = question_keyword_rows(question_keywords)
-    carry = [c for c in rows.columns]
-    per_kw = keyword_top_rows(pairs, rows, ["error_message", "error_type"], ERROR_ORDER, k, carry,
-                              ERROR_MATCH_SCHEMA)
-    candidates = pairs.join(per_kw, pairs["kw"].eqNullSafe(per_kw["kw"])).drop("kw").dropDuplicates(
-        ["question_id", "row_id"])
+
+
+def errors_per_keyword(keywords: DataFrame, log_rows: DataFrame, k: int) -> DataFrame:
+    """(kw, row...) : each distinct keyword's ``k`` newest log rows (see
+    :func:`keyword_top_rows`); a NULL keyword stands for "no keywords"."""
+    return keyword_top_rows(keywords, log_rows, ["error_message", "error_type"], ERROR_ORDER, k,
+                            log_rows.columns, ERROR_MATCH_SCHEMA)
+
+
+def merge_matches(pairs: DataFrame, per_keyword: DataFrame, k: int) -> DataFrame:
+    """Each question's ``k`` newest rows among its keywords' lists; a row found by two
+    keywords counts once."""
+    candidates = (pairs.join(per_keyword, pairs["kw"].eqNullSafe(per_keyword["kw"])).drop("kw")
+                  .dropDuplicates(["question_id", "row_id"]))
     spark_order = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in ERROR_ORDER]
     ranked = top_k_per(candidates, ["question_id"], spark_order, k)
     return ranked.select("question_id", F.col("rank").cast("int"), "error_id", "timestamp", "layer",
                          "error_type", "error_message", "solution", "status")
 
 
+def match_errors(question_keywords: DataFrame, log: DataFrame, k: int = 3,
+                 per_keyword: DataFrame | None = None) -> DataFrame:
+    """(question_id, rank, seven error columns): each question's ``k`` newest log rows
+    matching any of its keywords (LIKE on message or type; no keywords match every row).
+    Repeated log rows each take a place.  ``per_keyword`` may pass lists computed once
+    for a larger keyword set with at least ``k`` rows per keyword."""
+    pairs = question_keyword_rows(question_keywords)
+    if per_keyword is None:
+        per_keyword = errors_per_keyword(pairs, error_rows(log), k)
+    return merge_matches(pairs, per_keyword, k)
+
+
 CHUNK_MATCH_SCHEMA = "row_id long, id long, category string, text string"
 
 
-def keyword_doc_hits(question_keywords: DataFrame, chunks: DataFrame, k: int = 5) -> DataFrame:
-    """(question_id, rank, id): per question the ``k`` smallest chunk ids whose text or
-    category LIKE-contains any keyword (no keywords match every chunk)."""
+def chunks_per_keyword(keywords: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
+    """(kw, row_id, id, category, text): each distinct keyword's ``k`` smallest chunk ids
+    whose text or category LIKE-contains it."""
     rows = chunks.select(F.col("id").alias("row_id"), "id", "category", "text")
+    return keyword_top_rows(keywords, rows, ["text", "category"], [("id", True), ("row_id", True)], k,
+                            ["row_id", "id", "category", "text"], CHUNK_MATCH_SCHEMA)
+
+
+def keyword_doc_hits(question_keywords: DataFrame, chunks: DataFrame, k: int = 5,
+                     per_keyword: DataFrame | None = None) -> DataFrame:
+    """(question_id, rank, id): per question the ``k`` smallest chunk ids whose text or
+    category LIKE-contains any keyword (no keywords match every chunk).  ``per_keyword``
+    may pass lists computed once with at least ``k`` chunks per keyword."""
     pairs = question_keyword_rows(question_keywords)
-    per_kw = keyword_top_rows(pairs, rows, ["text", "category"], [("id", True), ("row_id", True)], k,
-                              ["row_id", "id", "category", "text"], CHUNK_MATCH_SCHEMA)
+    per_kw = per_keyword if per_keyword is not None else chunks_per_keyword(pairs, chunks, k)
     candidates = (pairs.join(per_kw.select("kw", "id"), pairs["kw"].eqNullSafe(per_kw["kw"]))
                   .select("question_id", "id").distinct())
     return top_k_per(candidates, ["question_id"], [F.col("id").asc()], k).select(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medaltriage.functions.rules import GENERAL_FALLBACK_QUERY
+from medaltriage.functions.rules import CORRECTION_VOCABULARY, GENERAL_FALLBACK_QUERY
 from medaltriage.operators import errors as E
 from medaltriage.operators import questions as N
 from medaltriage.operators import quality as Q
@@ -45,15 +45,18 @@ def match_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def errors_with_retry(questions: DataFrame, keywords: DataFrame, log: DataFrame, index: DataFrame,
-                      k: int = 5, retry_k: int = 10, hits: DataFrame | None = None) -> DataFrame:
+                      k: int = 5, retry_k: int = 10, hits: DataFrame | None = None,
+                      per_keyword: DataFrame | None = None) -> DataFrame:
     """(question_id, attempt, rank, error columns): error matches with ``k``; a question
     whose keywords find nothing is retried once with keywords corrected from its ten
     nearest chunks (``retry_k`` results), when those are non-empty and differ.
 
-    ``hits`` may pass precomputed nearest chunks (question_id, rank, category, text).
-    Each stage is checkpointed, so later stages read its result
+    ``hits`` may pass precomputed nearest chunks (question_id, rank, category, text) and
+    ``per_keyword`` the log rows per keyword (at least ``retry_k`` each, covering the
+    question keywords and every correction term).  Each stage is checkpointed, so later stages read its result
     instead of recomputing the searches behind it."""
-    first = N.match_errors(keywords, log, k).withColumn("attempt", F.lit("keywords")).checkpoint(eager=True)
+    first = (N.match_errors(keywords, log, k, per_keyword).withColumn("attempt", F.lit("keywords"))
+             .checkpoint(eager=True))
     missed = (keywords.filter(F.size("keywords") > 0)
               .join(first.select("question_id").distinct(), "question_id", "left_anti"))
     probes = questions.join(missed.select("question_id"), "question_id", "left_semi")
@@ -66,7 +69,7 @@ def errors_with_retry(questions: DataFrame, keywords: DataFrame, log: DataFrame,
                  .filter((F.col("keywords") != "") & (F.col("keywords") != F.col("_original")))
                  .select("question_id", F.split(F.col("keywords"), " ").alias("keywords"))
                  .checkpoint(eager=True))
-    retry = N.match_errors(corrected, log, retry_k).withColumn("attempt", F.lit("corrected"))
+    retry = N.match_errors(corrected, log, retry_k, per_keyword).withColumn("attempt", F.lit("corrected"))
     return first.unionByName(retry)
 
 
@@ -87,14 +90,14 @@ def _routed(questions: DataFrame) -> DataFrame:
         questions.select("question_id", "question", keywords.alias("keywords")), "question_id")
 
 
-def _docs(routed: DataFrame, vector_hits: DataFrame, index: DataFrame) -> DataFrame:
+def _docs(routed: DataFrame, vector_hits: DataFrame, index: DataFrame, per_keyword: DataFrame) -> DataFrame:
     """Ranked chunk ids per question: vector hits when the question has an embedding,
     else keyword hits for the route's document query, ``k`` per route."""
     vector = (vector_hits.join(routed.select("question_id", "k"), "question_id")
               .filter(F.col("rank") <= F.col("k")).select("question_id", "rank", "id"))
     rest = routed.join(vector.select("question_id").distinct(), "question_id", "left_anti")
     words = F.filter(F.split(F.col("doc_query"), " "), lambda w: w != "")
-    keyword = (N.keyword_doc_hits(rest.select("question_id", words.alias("keywords")), index, 15)
+    keyword = (N.keyword_doc_hits(rest.select("question_id", words.alias("keywords")), index, 15, per_keyword)
                .join(rest.select("question_id", "k"), "question_id").filter(F.col("rank") <= F.col("k"))
                .select("question_id", "rank", "id"))
     return vector.unionByName(keyword)
@@ -114,10 +117,23 @@ def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: Da
     for the retry's ten), and every stage is checkpointed, so no search is repeated."""
     routed = _routed(questions).checkpoint(eager=True)
     vector_hits = R.similarity_search(questions, index, 15).checkpoint(eager=True)
-    docs = _docs(routed, vector_hits, index).checkpoint(eager=True)
+    fallback_words = F.array(*[F.lit(w) for w in GENERAL_FALLBACK_QUERY.split()])
+    # One pass over the index serves every route's document query, the fallback query and
+    # queries without words (the NULL keyword, which matches every chunk).
+    spark = routed.sparkSession
+    doc_words = (routed.select(F.explode(F.split("doc_query", " ")).alias("kw")).filter(F.col("kw") != "")
+                 .unionByName(spark.createDataFrame([(w,) for w in GENERAL_FALLBACK_QUERY.split()] + [(None,)],
+                                                    "kw string")))
+    chunk_lists = N.chunks_per_keyword(doc_words, index, 15).checkpoint(eager=True)
+    docs = _docs(routed, vector_hits, index, chunk_lists).checkpoint(eager=True)
     needs_errors = routed.filter(F.col("evidence") == "matched_errors")
+    # One pass over the log serves the question keywords and every possible correction term.
+    terms = (N.question_keyword_rows(needs_errors.select("question_id", "keywords")).select("kw")
+             .unionByName(index.select(F.explode(N.correction_terms(F.col("category"), F.lit(""))).alias("kw")))
+             .unionByName(spark.createDataFrame([(w,) for w in CORRECTION_VOCABULARY], "kw string")))
+    error_lists = N.errors_per_keyword(terms, N.error_rows(log), 10).checkpoint(eager=True)
     errors = errors_with_retry(questions, needs_errors.select("question_id", "keywords"), log, index,
-                               hits=vector_hits)
+                               hits=vector_hits, per_keyword=error_lists)
     errors = (errors.join(routed.select("question_id", "intent"), "question_id")
               .filter((F.col("intent") == "specific_error") | (F.col("rank") <= 3)))
     chosen = (errors.groupBy("question_id")
@@ -125,11 +141,11 @@ def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: Da
     errors = (errors.join(chosen, "question_id")
               .filter((F.col("_c") == 0) | (F.col("attempt") == "corrected")).drop("_c", "intent")
               .checkpoint(eager=True))
-    fallback_words = F.array(*[F.lit(w) for w in GENERAL_FALLBACK_QUERY.split()])
     no_hits = (routed.filter(F.col("intent") == "general")
                .join(docs.select("question_id").distinct(), "question_id", "left_anti")
                .join(errors.select("question_id").distinct(), "question_id", "left_anti"))
-    fallback = (N.keyword_doc_hits(no_hits.select("question_id", fallback_words.alias("keywords")), index, 10)
+    fallback = (N.keyword_doc_hits(no_hits.select("question_id", fallback_words.alias("keywords")), index, 10,
+                                   chunk_lists)
                 .select("question_id", "rank", "id"))
     doc_rows = docs.unionByName(fallback).join(index.select("id", "category", "text"), "id")
     evidence = _evidence(log, snapshots).checkpoint(eager=True)

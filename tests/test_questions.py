@@ -83,7 +83,7 @@ def unit(i, dim=1024):
 def test_triage_reaches_prompts_and_no_result_outcomes(spark):
     t = dt.datetime(2026, 1, 1)
     texts = ["Explain the pipeline architecture", "What are the most common errors?", "Show the filter rate",
-             "Find errors with NULL customer_id", "zzzqqq broken", "How to zzzqqq", "zzzqqq"]
+             "Find errors with NULL customer_id", "zzzqqq broken", "How to zzzqqq", "zzzqqq", "   "]
     q = questions(spark, texts)
     log = spark.createDataFrame([("E1", t, "p", "silver", "EXPECTATION_VIOLATION_valid_customer",
                                   "NULL customer_id", "Drop the row", "open")], ERROR_LOG)
@@ -99,3 +99,5 @@ def test_triage_reaches_prompts_and_no_result_outcomes(spark):
     assert out[4].outcome == "no_result" and "keywords" in out[4].text
     assert out[5].outcome == "no_result"
     assert out[6].outcome == "prompt" and out[6].doc_ids == [1]
+    # No keywords at all: every chunk and every error qualifies.
+    assert out[7].outcome == "prompt" and out[7].doc_ids == [1, 2] and out[7].error_ids == ["E1"]
