@@ -118,7 +118,7 @@ def index_documents(spark: SparkSession, root: str, warehouse: str | None = None
     return source
 
 
-# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 WHITESPACE_RUN_SQL = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]+"
 

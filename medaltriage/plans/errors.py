@@ -174,7 +174,7 @@ def quarantine_error_log(spark: SparkSession, root: str, warehouse: str | None =
     return scan_table(spark, warehouse, "error_log_quarantine")
 
 
-# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 NEWEST_FIRST_SQL = ("timestamp DESC, error_id ASC NULLS FIRST, pipeline_name ASC NULLS FIRST, "
                     "layer ASC NULLS FIRST, error_type ASC NULLS FIRST, error_message ASC NULLS FIRST, "

@@ -17,7 +17,7 @@ def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
     return L.lineage_closure(source_table(spark, root, "catalog_edges"))
 
 
-# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 LINEAGE_TABLE_SQL = (
     "WITH e AS (SELECT DISTINCT source, target FROM catalog_edges), "

@@ -249,7 +249,7 @@ def violations_to_errors(spark: SparkSession, root: str, warehouse: str | None =
                        "violating_rows", "example_order_id", "status")
 
 
-# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 # Money is summed in whole cents, as the jobs do, so totals are exact.
 
 BRONZE_SQL = "SELECT order_id, customer_id, order_date, amount, status FROM raw_orders"

@@ -102,7 +102,7 @@ def table_health(spark: SparkSession, root: str, warehouse: str | None = None,
     return logged
 
 
-# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 BAND_SQL = ("CASE WHEN data_quality_score >= 95 THEN 'healthy' WHEN data_quality_score >= 85 THEN 'warning' "
             "WHEN data_quality_score IS NOT NULL THEN 'critical' END")

@@ -192,7 +192,7 @@ def common_errors_report(spark: SparkSession, root: str) -> DataFrame:
     return P.common_errors_report(E.common_errors(error_log(spark, root), 10))
 
 
-# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 # Lower case as Spark and Python do it: capital dotted I becomes i plus a combining dot.
 LOWER_QUESTION_SQL = "lower(replace(question, chr(304), 'i' || chr(775)))"

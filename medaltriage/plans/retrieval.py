@@ -59,7 +59,7 @@ def search_docs(spark: SparkSession, root: str) -> DataFrame:
     return doc_hits(chat_questions(spark, root), chunk_vectors(spark, root))
 
 
-# --- reference SQL (DuckDB, input tables as views) ---------------------------------------
+# --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 SIMILARITY_SEARCH_SQL = (
     "WITH p AS (SELECT question_id, CAST(question_vec AS DOUBLE[]) AS v FROM chat_questions "
