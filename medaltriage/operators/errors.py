@@ -174,6 +174,28 @@ def apply_error_updates(log: DataFrame, updates: DataFrame) -> DataFrame:
             .select(*log.columns))
 
 
+def error_resolution_time(log: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per error type: how many error ids were logged, how many got a resolving update
+    ('resolved' exactly) at or after their first logging, and the mean, median and
+    longest hours until the first such update.  An id's type is that of its earliest
+    log row.  Both sides are reduced to one row per id before they are joined."""
+    first = (log.groupBy("error_id")
+             .agg(F.min(F.struct("timestamp", "error_type")).alias("_f"))
+             .select("error_id", F.col("_f.timestamp").alias("logged_at"), F.col("_f.error_type").alias("error_type")))
+    resolving = (updates.filter(F.col("new_status") == "resolved")
+                 .select("error_id", "updated_at"))
+    resolved = (first.join(resolving, "error_id")
+                .filter(F.col("updated_at") >= F.col("logged_at"))
+                .groupBy("error_id").agg(F.min("updated_at").alias("resolved_at")))
+    hours = F.timestamp_diff("MICROSECOND", F.col("logged_at"), F.col("resolved_at")) / F.lit(3.6e9)
+    return (first.join(resolved, "error_id", "left")
+            .withColumn("hours", hours)
+            .groupBy("error_type")
+            .agg(F.count(F.lit(1)).alias("errors"), F.count("resolved_at").alias("resolved_errors"),
+                 F.avg("hours").alias("mean_hours"), F.median("hours").alias("median_hours"),
+                 F.max("hours").alias("max_hours")))
+
+
 def resolve_errors(log: DataFrame, error_ids: DataFrame) -> DataFrame:
     """Every log row, with status 'resolved' where its ``error_id`` is listed."""
     listed = error_ids.select("error_id").distinct().withColumn("_listed", F.lit(True))

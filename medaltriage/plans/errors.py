@@ -101,6 +101,10 @@ def errors_by_layer(spark: SparkSession, root: str) -> DataFrame:
     return E.errors_by_layer(error_log(spark, root))
 
 
+def error_resolution_time(spark: SparkSession, root: str) -> DataFrame:
+    return E.error_resolution_time(error_log(spark, root), source_table(spark, root, "error_updates"))
+
+
 def errors_by_pipeline(spark: SparkSession, root: str) -> DataFrame:
     return E.errors_by_pipeline(error_log(spark, root))
 
@@ -249,3 +253,14 @@ ERRORS_BY_PIPELINE_SQL = (
     "SELECT pipeline_name, COUNT(*) AS errors, COUNT(*) FILTER (WHERE status = 'open') AS open_errors, "
     "COUNT(DISTINCT layer) AS layers, MIN(timestamp) AS first_seen, MAX(timestamp) AS last_seen FROM error_log "
     "GROUP BY pipeline_name ORDER BY errors DESC, pipeline_name ASC NULLS FIRST")
+
+ERROR_RESOLUTION_TIME_SQL = (
+    "WITH f AS (SELECT error_id, logged_at, error_type FROM (SELECT error_id, timestamp AS logged_at, error_type, "
+    "ROW_NUMBER() OVER (PARTITION BY error_id ORDER BY timestamp, error_type NULLS FIRST) AS rn FROM error_log) "
+    "WHERE rn = 1), "
+    "r AS (SELECT f.error_id, MIN(u.updated_at) AS resolved_at FROM f JOIN error_updates u ON f.error_id = u.error_id "
+    "WHERE u.new_status = 'resolved' AND u.updated_at >= f.logged_at GROUP BY f.error_id), "
+    "h AS (SELECT f.error_type, r.resolved_at, (epoch_us(r.resolved_at) - epoch_us(f.logged_at)) / 3.6e9 AS hours "
+    "FROM f LEFT JOIN r ON f.error_id = r.error_id) "
+    "SELECT error_type, COUNT(*) AS errors, COUNT(resolved_at) AS resolved_errors, AVG(hours) AS mean_hours, "
+    "MEDIAN(hours) AS median_hours, MAX(hours) AS max_hours FROM h GROUP BY error_type")
