@@ -29,6 +29,10 @@ HITS_SCHEMA = "question_id long, id long, score double"
 # Most k-means cells an inverted-file index trains; bounds the broadcast centroid matrix
 # at MAX_CELLS x dim doubles (32 MiB for 1,024 dimensions).
 MAX_CELLS = 4_096
+# k-means rounds for inverted-file cells, and the cost of one training distance relative
+# to one pair scored in a block matrix product (row-at-a-time versus BLAS).
+TRAINING_ROUNDS = 10
+TRAINING_COST_FACTOR = 4
 # Candidates within this margin of a block's k-th float32 score are re-scored in float64.
 RESCORE_MARGIN = 1e-4
 
@@ -102,6 +106,8 @@ def similarity_search(questions: DataFrame, index: DataFrame, k: int = 10,
 
 
 def _nearest_cells(shared_centers, count: int):
+    """A ``mapInPandas`` function: (key, cell) for each row's ``count`` nearest cells.
+    Only ids leave Python; vectors are joined back on the JVM side."""
     def assign(batches):
         centers = shared_centers.value
         for batch in batches:
@@ -111,27 +117,30 @@ def _nearest_cells(shared_centers, count: int):
             vecs /= np.linalg.norm(vecs, axis=1, keepdims=True)
             scores = vecs @ centers.T
             take = min(count, centers.shape[0])
-            best = np.argsort(-scores, axis=1)[:, :take]
+            best = np.argpartition(-scores, take - 1, axis=1)[:, :take] if take < centers.shape[0] \
+                else np.tile(np.arange(centers.shape[0]), (len(batch), 1))
             repeat = np.repeat(np.arange(len(batch)), take)
             yield pd.DataFrame({"key": batch["key"].to_numpy()[repeat],
-                                "cell": best.reshape(-1).astype(np.int32),
-                                "vec": batch["vec"].to_numpy()[repeat]})
+                                "cell": best.reshape(-1).astype(np.int32)})
     return assign
 
 
 def approx_similarity_search(questions: DataFrame, index: DataFrame, k: int = 10,
                              cells: int | None = None, probe_cells: int | None = None,
-                             dim: int = EMBEDDING_DIM, seed: int = 7, probe_fraction: float = 0.35,
-                             min_candidates_per_k: int = 100) -> DataFrame:
+                             dim: int = EMBEDDING_DIM, seed: int = 7, probe_fraction: float = 0.1,
+                             min_candidates_per_k: int = 200, prefer_exact_when_cheaper: bool = True) -> DataFrame:
     """Approximate nearest ``k`` entries per embedded question with an inverted-file
     index: k-means (cosine) cells are trained on the index, each entry lives in its
     nearest cell, and each question is compared exactly with the entries of its
     ``probe_cells`` nearest cells.  Returned scores are exact cosines.
 
-    By default about ``sqrt(n)`` cells are trained and a question visits
-    ``probe_fraction`` of them, but always enough cells to meet about
+    By default about ``sqrt(n)`` cells are trained (at most ``MAX_CELLS``) and a
+    question visits ``probe_fraction`` of them, but always enough cells to meet about
     ``min_candidates_per_k * k`` entries; when that means every cell, the search is
-    simply exact and no cells are trained."""
+    simply exact and no cells are trained.  It is also exact when scoring every pair
+    costs less than training the cells plus scoring the visited ones (training's
+    distance evaluations are weighted ``TRAINING_COST_FACTOR`` times a block-scored
+    pair)."""
     spark = index.sparkSession
     entries = index_entries(index, dim)
     probes = question_probes(questions, dim)
@@ -145,19 +154,26 @@ def approx_similarity_search(questions: DataFrame, index: DataFrame, k: int = 10
         probe_cells = max(1, by_fraction, by_candidates)
     if probe_cells >= cells:
         return nearest_ids(probes, entries, k)
+    if prefer_exact_when_cheaper:
+        questions_n = probes.count()
+        exact_pairs = questions_n * n
+        cell_pairs = TRAINING_COST_FACTOR * n * cells * TRAINING_ROUNDS + questions_n * n * probe_cells / cells
+        if exact_pairs <= cell_pairs:
+            return nearest_ids(probes, entries, k)
     features = entries.select(array_to_vector("vec").alias("features"))
-    model = KMeans(k=cells, distanceMeasure="cosine", seed=seed, maxIter=20).fit(features)
+    model = KMeans(k=cells, distanceMeasure="cosine", seed=seed, maxIter=TRAINING_ROUNDS,
+                   initMode="random").fit(features)
     centers = np.array(model.clusterCenters(), dtype=np.float64)
     centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
     shared = spark.sparkContext.broadcast(centers)
-    cell_schema = "key long, cell int, vec array<float>"
+    cell_schema = "key long, cell int"
     entry_cells = (entries.select(F.col("id").alias("key"), "vec")
-                   .mapInPandas(_nearest_cells(shared, 1), cell_schema)
-                   .select(F.col("key").alias("id"), "cell", "vec"))
-    probe_rows = (probes.select(F.col("question_id").alias("key"), "vec")
-                  .mapInPandas(_nearest_cells(shared, probe_cells), cell_schema)
-                  .select(F.col("key").alias("question_id"), "cell", "vec"))
-    return nearest_ids(probe_rows, entry_cells, k, partition="cell")
+                   .mapInPandas(_nearest_cells(shared, 1), cell_schema).checkpoint(eager=True))
+    probe_cells_of = (probes.select(F.col("question_id").alias("key"), "vec")
+                      .mapInPandas(_nearest_cells(shared, probe_cells), cell_schema).checkpoint(eager=True))
+    entry_rows = entry_cells.select(F.col("key").alias("id"), "cell").join(entries, "id")
+    probe_rows = probe_cells_of.select(F.col("key").alias("question_id"), "cell").join(probes, "question_id")
+    return nearest_ids(probe_rows, entry_rows, k, partition="cell")
 
 
 def embed_texts(df: DataFrame, text: str = "text", output: str = "embedding",

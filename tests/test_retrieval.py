@@ -103,7 +103,8 @@ def test_lineage_closure_follows_cycles_and_long_paths(spark):
 def test_inverted_file_path_keeps_recall_on_clustered_vectors(spark):
     index, questions, entries, probes = vectors(spark, n_entries=1500, n_probes=30, seed=5)
     expected, scores = brute_force(entries, probes, 10)
-    hits = R.approx_similarity_search(questions, index, 10, probe_fraction=0.35, min_candidates_per_k=1).collect()
+    hits = R.approx_similarity_search(questions, index, 10, probe_fraction=0.35, min_candidates_per_k=1,
+                                      prefer_exact_when_cheaper=False).collect()
     found = {}
     for r in hits:
         found.setdefault(r.question_id, set()).add(r.id)
