@@ -66,8 +66,8 @@ def cosine_top_k(k: int, probe_key: str = "question_id", entry_key: str = "id"):
         if probes.empty or entries.empty:
             return pd.DataFrame({"question_id": [], "id": [], "score": []})
         p32, e32 = _stack(probes["vec"]), _stack(entries["vec"])
-        p64, e64 = p32.astype(np.float64), e32.astype(np.float64)
-        p_norm, e_norm = np.linalg.norm(p64, axis=1), np.linalg.norm(e64, axis=1)
+        p_norm = np.sqrt(np.einsum("ij,ij->i", p32, p32, dtype=np.float64))
+        e_norm = np.sqrt(np.einsum("ij,ij->i", e32, e32, dtype=np.float64))
         approx = (p32 @ e32.T) / np.outer(p_norm, e_norm).astype(np.float32)
         ids = entries[entry_key].to_numpy(dtype=np.int64)
         qids = probes[probe_key].to_numpy(dtype=np.int64)
@@ -76,7 +76,7 @@ def cosine_top_k(k: int, probe_key: str = "question_id", entry_key: str = "id"):
         out_q, out_id, out_s = [], [], []
         for i in range(len(qids)):
             cand = np.flatnonzero(approx[i] >= kth[i] - RESCORE_MARGIN)
-            exact = (e64[cand] @ p64[i]) / (e_norm[cand] * p_norm[i])
+            exact = (e32[cand].astype(np.float64) @ p32[i].astype(np.float64)) / (e_norm[cand] * p_norm[i])
             order = np.lexsort((ids[cand], -exact))[:kk]
             out_q.append(np.full(len(order), qids[i], dtype=np.int64))
             out_id.append(ids[cand][order])
