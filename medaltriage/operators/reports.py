@@ -43,7 +43,7 @@ def _ordered_join(entries: DataFrame, group: list[str], rank: str, text: str, na
 def error_report(errors: DataFrame, by: str = "layer", per_group: int = 10) -> DataFrame:
     """(group, errors, report): per group the error count, then its ``per_group``
     newest errors numbered as Markdown.  An empty input gives one row with the
-    fixed no-errors text."""
+    fixed no-errors text (a scalar-subquery count decides, so nothing runs early)."""
     counts = errors.groupBy(by).agg(F.count(F.lit(1)).alias("errors"))
     top = top_k_per(errors, [by], newest_first(errors.columns), per_group, "_n")
     entries = top.select(by, "_n", error_entry(F.col("_n")).alias("_t"))
@@ -51,18 +51,17 @@ def error_report(errors: DataFrame, by: str = "layer", per_group: int = 10) -> D
     header = F.format_string("**Found %d error(s) for %s %s:**\n\n", F.col("errors"), F.lit(by),
                              F.coalesce(F.col(by).cast("string"), F.lit("NULL")))
     report = counts.join(body, counts[by].eqNullSafe(body[by]), "left").drop(body[by])
-    report = report.select(by, "errors", F.concat(header, F.coalesce("_body", F.lit(""))).alias("report"))
-    if errors.isEmpty():
-        return errors.sparkSession.createDataFrame(
-            [(None, 0, NO_ERRORS_TEXT)], f"{by} string, errors bigint, report string")
-    return report
+    report = report.select(F.col(by).cast("string").alias(by), "errors",
+                           F.concat(header, F.coalesce("_body", F.lit(""))).alias("report"))
+    total = errors.select(F.count(F.lit(1))).scalar()
+    empty = (errors.sparkSession.createDataFrame([(None, 0, NO_ERRORS_TEXT)], f"{by} string, errors bigint, report string")
+             .filter(total == 0))
+    return report.unionByName(empty)
 
 
 def common_errors_report(common: DataFrame) -> DataFrame:
     """One row: the common-error groups ranked by occurrences as Markdown.  The input
     is already a top-k table (a few rows), so it is gathered into one row."""
-    if common.isEmpty():
-        return common.sparkSession.createDataFrame([(0, NO_PATTERNS_TEXT)], "groups bigint, report string")
     item = F.struct((-F.col("occurrence_count")).alias("o"), F.col("error_type").alias("y"),
                     F.col("layer").alias("l"), F.col("occurrence_count").alias("c"),
                     _text("last_occurred").alias("t"), _text("example_message").alias("m"),
@@ -72,10 +71,11 @@ def common_errors_report(common: DataFrame) -> DataFrame:
         "### #%d: %s\n\n**Occurrences:** %d times\n\n**Layer:** %s\n\n**Last occurred:** %s\n\n"
         "**Example:**\n```\n%s\n```\n\n**Solution:**\n```\n%s\n```\n\n---\n\n",
         i + 1, F.coalesce(e["y"], F.lit(NA)), e["c"], F.coalesce(e["l"], F.lit(NA)), e["t"], e["m"], e["s"]))
+    groups = F.size("_e").cast("long")
     return gathered.select(
-        F.size("_e").cast("long").alias("groups"),
-        F.concat(F.format_string("**Top %d most common errors:**\n\n", F.size("_e")),
-                 F.array_join(entries, "")).alias("report"))
+        groups.alias("groups"),
+        F.when(groups > 0, F.concat(F.format_string("**Top %d most common errors:**\n\n", F.size("_e")),
+                                    F.array_join(entries, ""))).otherwise(F.lit(NO_PATTERNS_TEXT)).alias("report"))
 
 
 # --- prompts ---------------------------------------------------------------------------

@@ -97,6 +97,8 @@ def test_reports_render_counts_and_fixed_empty_text(spark):
     assert "Found 3 error(s)" in report["silver"].report
     empty = P.error_report(spark.createDataFrame([], ERROR_LOG)).collect()
     assert [r.report for r in empty] == [P.NO_ERRORS_TEXT]
+    no_groups = P.common_errors_report(E.common_errors(spark.createDataFrame([], ERROR_LOG))).collect()
+    assert [(r.groups, r.report) for r in no_groups] == [(0, P.NO_PATTERNS_TEXT)]
     common = P.common_errors_report(E.common_errors(log(spark))).first()
     assert common.groups == 5 and common.report.index("#1: DataQualityFailure") > 0
 
