@@ -53,8 +53,8 @@ def errors_with_retry(questions: DataFrame, keywords: DataFrame, log: DataFrame,
 
     ``hits`` may pass precomputed nearest chunks (question_id, rank, category, text) and
     ``per_keyword`` the log rows per keyword (at least ``retry_k`` each, covering the
-    question keywords and every correction term).  Each stage is checkpointed, so later stages read its result
-    instead of recomputing the searches behind it."""
+    question keywords and every correction term).  Each stage is checkpointed, so later
+    stages read its result instead of recomputing the searches behind it."""
     first = (N.match_errors(keywords, log, k, per_keyword).withColumn("attempt", F.lit("keywords"))
              .checkpoint(eager=True))
     missed = (keywords.filter(F.size("keywords") > 0)
@@ -132,14 +132,11 @@ def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: Da
              .unionByName(index.select(F.explode(N.correction_terms(F.col("category"), F.lit(""))).alias("kw")))
              .unionByName(spark.createDataFrame([(w,) for w in CORRECTION_VOCABULARY], "kw string")))
     error_lists = N.errors_per_keyword(terms, N.error_rows(log), 10).checkpoint(eager=True)
-    errors = errors_with_retry(questions, needs_errors.select("question_id", "keywords"), log, index,
-                               hits=vector_hits, per_keyword=error_lists)
-    errors = (errors.join(routed.select("question_id", "intent"), "question_id")
-              .filter((F.col("intent") == "specific_error") | (F.col("rank") <= 3)))
-    chosen = (errors.groupBy("question_id")
-              .agg(F.max(F.when(F.col("attempt") == "corrected", 1).otherwise(0)).alias("_c")))
-    errors = (errors.join(chosen, "question_id")
-              .filter((F.col("_c") == 0) | (F.col("attempt") == "corrected")).drop("_c", "intent")
+    # Specific errors: five matches, or a corrected retry with ten; general: three matches.
+    specific = needs_errors.filter(F.col("intent") == "specific_error").select("question_id", "keywords")
+    general = needs_errors.filter(F.col("intent") == "general").select("question_id", "keywords")
+    tried = errors_with_retry(questions, specific, log, index, hits=vector_hits, per_keyword=error_lists)
+    errors = (tried.unionByName(N.match_errors(general, log, 3, error_lists).withColumn("attempt", F.lit("keywords")))
               .checkpoint(eager=True))
     no_hits = (routed.filter(F.col("intent") == "general")
                .join(docs.select("question_id").distinct(), "question_id", "left_anti")
@@ -150,10 +147,10 @@ def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: Da
     doc_rows = docs.unionByName(fallback).join(index.select("id", "category", "text"), "id")
     evidence = _evidence(log, snapshots).checkpoint(eager=True)
     prompts = P.build_prompts(routed, doc_rows, errors, evidence)
-    kinds = evidence.groupBy().agg(
-        F.max(F.col("kind") == "quality_metrics").alias("_m"), F.max(F.col("kind") == "common_errors").alias("_p"))
+    has_metrics = evidence.select(F.count_if(F.col("kind") == "quality_metrics") > 0).scalar()
+    has_patterns = evidence.select(F.count_if(F.col("kind") == "common_errors") > 0).scalar()
     out = (routed.select("question_id", "question", "intent", "keywords").join(prompts, "question_id")
-           .join(F.broadcast(kinds), how="left"))
+           .withColumn("_m", has_metrics).withColumn("_p", has_patterns))
     low = F.lower(F.coalesce(F.col("question"), F.lit("")))
     no_errors = F.size("error_ids") == 0
     stop = (F.when((F.col("intent") == "data_quality") & ~F.coalesce(F.col("_m"), F.lit(False)),
