@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medaltriage.operators import errors as E
 from medaltriage.schemas import ERROR_LOG, ERROR_UPDATES
-from medaltriage.streaming.sinks import latest_values, start_with_state_partitions, write_changes
+from medaltriage.streaming.sinks import batch_limit, latest_values, start_with_state_partitions, write_changes
 
 
 def _run(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: str,
@@ -27,10 +27,10 @@ def _run(df: DataFrame, path: str, checkpoint: str, available_now: bool, name: s
 
 
 def start_error_alerts(spark: SparkSession, log_folder: str, alerts: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True,
+                       files_per_batch: int | None = None, available_now: bool = True,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Hourly error counts per layer (and how many are open) from appended log files."""
-    log = spark.readStream.schema(ERROR_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(log_folder)
+    log = spark.readStream.schema(ERROR_LOG).options(**batch_limit(files_per_batch)).parquet(log_folder)
     hourly = (log.groupBy(F.window("timestamp", "1 hour").alias("w"), "layer")
               .agg(F.count(F.lit(1)).alias("errors"),
                    F.count_if(F.col("status") == "open").alias("open_errors"))
@@ -43,11 +43,11 @@ def read_error_alerts(spark: SparkSession, alerts: str) -> DataFrame:
 
 
 def start_error_updates(spark: SparkSession, updates_folder: str, winners: str, checkpoint: str,
-                        files_per_batch: int = 1, available_now: bool = True,
+                        files_per_batch: int | None = None, available_now: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Keep each error's winning update (latest ``updated_at``, then ``update_id``) as
     updates stream in; repeated update rows count once."""
-    updates = (spark.readStream.schema(ERROR_UPDATES).option("maxFilesPerTrigger", files_per_batch)
+    updates = (spark.readStream.schema(ERROR_UPDATES).options(**batch_limit(files_per_batch))
                .parquet(updates_folder))
     return _run(E.latest_updates(updates), winners, checkpoint, available_now, "error_updates", state_partitions)
 

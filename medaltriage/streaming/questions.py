@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medaltriage.operators import questions as N
 from medaltriage.schemas import CHAT_QUESTIONS
+from medaltriage.streaming.sinks import batch_limit
 
 
 def question_intents(questions: DataFrame) -> DataFrame:
@@ -16,9 +17,9 @@ def question_intents(questions: DataFrame) -> DataFrame:
 
 
 def start_question_intents(spark: SparkSession, questions_folder: str, out: str, checkpoint: str,
-                           files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """A stateless stream: each new question file is classified once (file sink)."""
-    stream = (spark.readStream.schema(CHAT_QUESTIONS).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(CHAT_QUESTIONS).options(**batch_limit(files_per_batch))
               .parquet(questions_folder))
     writer = (question_intents(stream).writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).queryName("question_intents"))
