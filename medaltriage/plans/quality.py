@@ -96,7 +96,9 @@ def table_health(spark: SparkSession, root: str, warehouse: str | None = None,
     from medaltriage.plans.errors import append_errors
     warehouse = warehouse or run_folder(spark, "table_health")
     names = [r.table_name for r in source_table(spark, root, "catalog_tables")
-             .select("table_name").distinct().orderBy("table_name").limit(MAX_REGISTERED_TABLES).collect()]
+             .select("table_name").distinct().orderBy("table_name").limit(MAX_REGISTERED_TABLES + 1).collect()]
+    if len(names) > MAX_REGISTERED_TABLES:
+        raise ValueError(f"more than {MAX_REGISTERED_TABLES} registered tables; check them in parts")
     logged = E.log_errors(table_health_rows(spark, warehouse, names), now or utc_now()).checkpoint(eager=True)
     append_errors(spark, logged, warehouse)
     return logged
