@@ -67,3 +67,21 @@ def test_quality_metrics_is_null_on_empty_bronze(spark):
     bands = [r.band for r in Q.quality_bands(spark.createDataFrame(
         [(95.0,), (94.99,), (85.0,), (84.99,), (None,)], "data_quality_score double")).collect()]
     assert bands == ["healthy", "warning", "warning", "critical", None]
+
+
+def test_monitor_appends_open_findings_to_the_log(spark, tmp_path):
+    now = dt.datetime(2026, 12, 31)
+    rows = [("E1", now - dt.timedelta(hours=2), "p", "silver", "Timeout", "slow", None, "open"),
+            ("E2", now - dt.timedelta(hours=3), "p", "silver", "Timeout", "slow", None, "open"),
+            ("E3", now - dt.timedelta(hours=5), "p", "gold", "EmptyTable", "empty", None, "resolved"),
+            ("E4", now - dt.timedelta(hours=30), "p", "gold", "Timeout", "old", None, "open"),
+            ("E5", now, "p", "gold", "Timeout", "at the boundary", None, "open")]
+    root = tmp_path / "in"
+    spark.createDataFrame(rows, ERROR_LOG).write.parquet(str(root / "error_log.parquet"))
+    warehouse = str(tmp_path / "wh")
+    summary = {(r.layer, r.error_type, r.status): r.errors
+               for r in PE.log_monitor(spark, str(root), warehouse, now=now).collect()}
+    assert summary == {("silver", "Timeout", "open"): 2, ("gold", "EmptyTable", "resolved"): 1}
+    findings = spark.read.parquet(f"{warehouse}/error_log").collect()
+    assert [(r.error_type, r.layer, r.status) for r in findings] == [("MonitorAlert", "silver", "open")]
+    assert findings[0].error_message.startswith("2 open Timeout errors")
