@@ -35,9 +35,11 @@ def stamp_processed(orders: DataFrame, now: dt.datetime | None = None,
 
 def strict_date(text: Column) -> Column:
     """``text`` as a DATE when it is exactly ``yyyy-MM-dd`` naming a real calendar day,
-    else NULL.  Padding, time suffixes, other layouts and impossible dates give NULL."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, "yyyy-MM-dd"))
+    else NULL.  Padding, time suffixes, other layouts and impossible dates give NULL.
+
+    The pattern fixes the layout; a ``try_cast`` then checks the calendar with Spark's
+    own date parser, which is cheaper than a formatter-based ``try_to_date``."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
 
 
 def parse_dates(orders: DataFrame, column: str = "order_date") -> DataFrame:
