@@ -73,6 +73,8 @@ def test_kept_plus_dropped_is_input(sample):
     kept = X.expect_or_drop(sample, rules).count()
     report = {r.rule_name: r.failed for r in X.expect_report(sample, rules).collect()}
     assert kept == 3 and report == {"valid_amount": 1, "valid_customer": 1}
+    assert {r.rule_name: r.dropped for r in X.drop_report(sample, rules).collect()} == report
+    assert kept + sample.filter("NOT (amount > 0 AND customer_id IS NOT NULL) OR amount IS NULL").count() == 5
 
 
 def test_refresh_failure_logs_violations_and_leaves_silver_untouched(spark, tmp_path):
