@@ -22,28 +22,30 @@ def lineage_table(tables: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("downstream", empty).alias("downstream")))
 
 
-def reachable(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable(edges: DataFrame, max_rounds: int = 10_000, compact_every: int = 8) -> DataFrame:
     """(table_name, related, hops) for every node reachable from ``table_name`` along
     ``source -> target`` edges, with the fewest hops.
 
     Semi-naive breadth-first search: each round joins only the newly reached pairs with
-    the edges and keeps the pairs not reached before.  Each round's results are
-    checkpointed in the shared checkpoint folder, so the plan does not grow with the
-    path length, and the loop ends when a round reaches nothing new.
+    the edges and keeps the pairs not reached before.  Each round's new pairs are
+    checkpointed in the shared checkpoint folder, and the set reached so far (a union of
+    those checkpoints) is itself checkpointed every ``compact_every`` rounds, so the plan
+    stays small however long the paths; the loop ends when a round reaches nothing new.
     """
     step = edges.select("source", "target").distinct().checkpoint(eager=True)
     frontier = step.select(F.col("source").alias("table_name"), F.col("target").alias("related"),
-                           F.lit(1).alias("hops"))
-    reached = frontier.checkpoint(eager=True)
-    frontier = reached
-    for _ in range(max_rounds):
+                           F.lit(1).alias("hops")).checkpoint(eager=True)
+    reached = frontier
+    for round_no in range(1, max_rounds + 1):
         extended = (frontier.join(step, frontier["related"] == step["source"])
                     .select("table_name", F.col("target").alias("related"), (F.col("hops") + 1).alias("hops"))
                     .dropDuplicates(["table_name", "related"]))
         new = extended.join(reached, ["table_name", "related"], "left_anti").checkpoint(eager=True)
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint(eager=True)
+        reached = reached.unionByName(new)
+        if round_no % compact_every == 0:
+            reached = reached.checkpoint(eager=True)
         frontier = new
     return reached
 
