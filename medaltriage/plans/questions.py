@@ -53,8 +53,8 @@ def errors_with_retry(questions: DataFrame, keywords: DataFrame, log: DataFrame,
 
     ``hits`` may pass precomputed nearest chunks (question_id, rank, category, text) and
     ``per_keyword`` the log rows per keyword (at least ``retry_k`` each, covering the
-    question keywords and every correction term).  Each stage is checkpointed, so later
-    stages read its result instead of recomputing the searches behind it."""
+    question keywords and every correction term).  The first matches are checkpointed,
+    so the retry reads them instead of recomputing the search behind them."""
     first = (N.match_errors(keywords, log, k, per_keyword).withColumn("attempt", F.lit("keywords"))
              .checkpoint(eager=True))
     missed = (keywords.filter(F.size("keywords") > 0)
@@ -67,8 +67,7 @@ def errors_with_retry(questions: DataFrame, keywords: DataFrame, log: DataFrame,
     corrected = (N.corrected_keywords(probes.filter(F.col("question_vec").isNotNull()), hits)
                  .join(original, "question_id")
                  .filter((F.col("keywords") != "") & (F.col("keywords") != F.col("_original")))
-                 .select("question_id", F.split(F.col("keywords"), " ").alias("keywords"))
-                 .checkpoint(eager=True))
+                 .select("question_id", F.split(F.col("keywords"), " ").alias("keywords")))
     retry = N.match_errors(corrected, log, retry_k, per_keyword).withColumn("attempt", F.lit("corrected"))
     return first.unionByName(retry)
 
@@ -114,7 +113,8 @@ def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: Da
     errors searches the documentation for a fixed fallback query instead.
 
     The nearest chunks are searched once (15 per question, enough for every route and
-    for the retry's ten), and every stage is checkpointed, so no search is repeated."""
+    for the retry's ten), the index and the log are each scanned once for all keywords,
+    and every search result is checkpointed, so no search is repeated."""
     routed = _routed(questions).checkpoint(eager=True)
     vector_hits = R.similarity_search(questions, index, 15).checkpoint(eager=True)
     fallback_words = F.array(*[F.lit(w) for w in GENERAL_FALLBACK_QUERY.split()])
@@ -125,7 +125,7 @@ def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: Da
                  .unionByName(spark.createDataFrame([(w,) for w in GENERAL_FALLBACK_QUERY.split()] + [(None,)],
                                                     "kw string")))
     chunk_lists = N.chunks_per_keyword(doc_words, index, 15).checkpoint(eager=True)
-    docs = _docs(routed, vector_hits, index, chunk_lists).checkpoint(eager=True)
+    docs = _docs(routed, vector_hits, index, chunk_lists)
     needs_errors = routed.filter(F.col("evidence") == "matched_errors")
     # One pass over the log serves the question keywords and every possible correction term.
     terms = (N.question_keyword_rows(needs_errors.select("question_id", "keywords")).select("kw")
