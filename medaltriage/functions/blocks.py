@@ -30,22 +30,31 @@ def cogroup_blocks(probes: DataFrame, entries: DataFrame, probe_key: str, entry_
 
     With ``partition`` (a column on both sides, such as a cluster id), only blocks of the
     same partition meet, and each partition is blocked by its own row counts.  The
-    per-partition block counts form one small row per partition, which is broadcast.
+    per-partition block counts form one small row per partition, which is broadcast;
+    without a partition they are two scalar subqueries.
     """
-    part: Column = F.col(partition) if partition else F.lit(0)
-    left = probes.withColumn("_part", part)
-    right = entries.withColumn("_part", part)
-    sizes = (left.groupBy("_part").agg(F.count(F.lit(1)).alias("_np"))
-             .join(right.groupBy("_part").agg(F.count(F.lit(1)).alias("_ne")), "_part")
-             .select("_part",
-                     F.greatest(F.lit(1), F.ceil(F.col("_np") / probe_block_rows)).cast("int").alias("_pb"),
-                     F.greatest(F.lit(1), F.ceil(F.col("_ne") / entry_block_rows)).cast("int").alias("_eb")))
-    left = (left.join(F.broadcast(sizes), "_part")
-            .withColumn("_lb", F.pmod(F.xxhash64(F.col(probe_key)), F.col("_pb")).cast("int"))
+    def blocks(count: Column, rows: int) -> Column:
+        return F.greatest(F.lit(1), F.ceil(count / rows)).cast("int")
+
+    if partition is None:
+        # One partition: the block counts are two scalar subqueries.
+        probe_blocks = blocks(probes.select(F.count(F.lit(1))).scalar(), probe_block_rows)
+        entry_blocks = blocks(entries.select(F.count(F.lit(1))).scalar(), entry_block_rows)
+        left = probes.withColumns({"_part": F.lit(0), "_pb": probe_blocks, "_eb": entry_blocks})
+        right = entries.withColumns({"_part": F.lit(0), "_pb": probe_blocks, "_eb": entry_blocks})
+    else:
+        left = probes.withColumn("_part", F.col(partition))
+        right = entries.withColumn("_part", F.col(partition))
+        sizes = (left.groupBy("_part").agg(F.count(F.lit(1)).alias("_np"))
+                 .join(right.groupBy("_part").agg(F.count(F.lit(1)).alias("_ne")), "_part")
+                 .select("_part", blocks(F.col("_np"), probe_block_rows).alias("_pb"),
+                         blocks(F.col("_ne"), entry_block_rows).alias("_eb")))
+        left = left.join(F.broadcast(sizes), "_part")
+        right = right.join(F.broadcast(sizes), "_part")
+    left = (left.withColumn("_lb", F.pmod(F.xxhash64(F.col(probe_key)), F.col("_pb")).cast("int"))
             .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_eb") - 1)))
             .drop("_pb", "_eb"))
-    right = (right.join(F.broadcast(sizes), "_part")
-             .withColumn("_rb", F.pmod(F.xxhash64(F.col(entry_key)), F.col("_eb")).cast("int"))
+    right = (right.withColumn("_rb", F.pmod(F.xxhash64(F.col(entry_key)), F.col("_eb")).cast("int"))
              .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.col("_pb") - 1)))
              .drop("_pb", "_eb"))
     keys = ["_part", "_lb", "_rb"]
