@@ -85,3 +85,11 @@ def test_monitor_appends_open_findings_to_the_log(spark, tmp_path):
     findings = spark.read.parquet(f"{warehouse}/error_log").collect()
     assert [(r.error_type, r.layer, r.status) for r in findings] == [("MonitorAlert", "silver", "open")]
     assert findings[0].error_message.startswith("2 open Timeout errors")
+
+
+def test_jobs_write_below_the_shared_checkpoint_folder(spark):
+    from medaltriage.session import run_folder, shared_dir
+    base = shared_dir(spark)
+    assert base and spark.sparkContext.getCheckpointDir() is not None
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first.startswith(f"{base}/medaltriage-runs/job-") and first != second
