@@ -2,10 +2,11 @@
 and documentation.
 
 Matching many questions against a large table by substring cannot use an equi-join,
-so it is done per distinct keyword: every keyword finds its own top rows once (in
-bounded blocks, see :mod:`medaltriage.functions.blocks`), and each question then
-merges the few lists of its at most five keywords.  Popular questions share keywords,
-so the expensive step grows with the vocabulary, not with the number of questions.
+so it is done per distinct keyword: the distinct keywords are broadcast (in bounded
+groups) and each table is scanned once where it lies with an Aho-Corasick automaton,
+so every keyword finds its own top rows; each question then merges the few lists of
+its at most five keywords.  Popular questions share keywords, so the expensive step
+grows with the table and the vocabulary, not with the number of questions.
 """
 
 from __future__ import annotations
