@@ -108,3 +108,14 @@ def test_sql_over_named_frames_binds_parameters(spark):
     out = run_sql(spark, "SELECT error_id FROM log_view WHERE layer = :layer ORDER BY error_id",
                   args={"layer": "silver"}, views={"log_view": log(spark)})
     assert [r.error_id for r in out.collect()] == ["ERR_1", "ERR_3", "ERR_4"]
+
+
+def test_new_ids_are_unique_on_tables_with_repeated_rows(spark, tables_dir):
+    from medaltriage.sources.tables import source_table
+    log_table = source_table(spark, f"{tables_dir}/odd", "error_log")
+    rekeyed = E.rekey_error_log(log_table)
+    assert rekeyed.count() == log_table.count() == rekeyed.select("new_error_id").distinct().count()
+    groups = (log_table.groupBy("pipeline_name", "layer", "error_type")
+              .agg(F.max("error_message").alias("error_message"), F.max("solution").alias("solution")))
+    new = E.log_errors(groups.unionByName(groups), T)
+    assert new.count() == 2 * groups.count() == new.select("error_id").distinct().count()
