@@ -160,8 +160,9 @@ def confirmed_links(documents: DataFrame, likely: DataFrame, width: int, percent
         members, roots = spanning_links(len(ids), near)
         return ids[members], ids[roots]
 
+    # Hashing the ids spares a sort of the texts, and keeps one plan at every size.
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(
-        likely.withColumnRenamed("id", "doc_id"), "doc_id")
+        likely.withColumnRenamed("id", "doc_id").hint("shuffle_hash"), "doc_id")
     held = stage(texts.mapInArrow(sets, "doc_id long, component long, shingles binary"), "shingles")
     met = meet_in_blocks(held, ["component"], "doc_id", F.octet_length("shingles"), SET_BYTES)
     return map_runs(met.select("run", "doc_id", "shingles"), link, "a long, b long", "doc_id").distinct()
