@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medaltriage.functions.ranking import numbered
 from medaltriage.llm.staging import stage
 
 #: Slices of the ranking whose words are summed before the slice at its cut is ranked row by row.
@@ -25,18 +26,6 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
 
 
-def numbered(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Rows with ``position`` (from 0) in the given order.  The sorted rows are stored; a
-    position is the place in a file plus the rows of the files before it, so only one row per
-    file is ever gathered."""
-    stored = stage(rows.orderBy(*order), "sorted").select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return stored.join(files, "_file").withColumn("position", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")
-
-
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
     """(source, source_size, target) from (source, source_size).
 

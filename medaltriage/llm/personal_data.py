@@ -287,8 +287,9 @@ def personal_data_digests(documents: DataFrame) -> DataFrame:
     """Per document: how many of each pattern, a digest of the patterns' places, and all spans
     as ``kind:start:end`` joined by commas."""
     listed = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    kinds = F.transform("patterns", lambda s: s.kind)
     return find_personal_data(documents).select(
-        "doc_id", *(F.size(F.filter("patterns", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS),
+        "doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS),
         F.sha2(listed("patterns"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
