@@ -33,13 +33,13 @@ def log_errors(errors: DataFrame, now: dt.datetime) -> DataFrame:
     """Error-log rows for new errors: id ``ERR_<yyyyMMdd_HHmmss>_<suffix>``, the logging
     time, status 'open' and 'Under investigation' where no solution is given.
 
-    The suffix hashes the error's content and numbers identical errors, so ids of one
-    batch are distinct and a rerun of the same batch produces the same ids.
+    The suffix is a digest of the error's content and full logging time, and numbers
+    identical errors, so ids are distinct and a rerun of the same batch produces the same ids.
     """
     base = errors.select("pipeline_name", "layer", "error_type", "error_message",
                          F.coalesce(F.col("solution"), F.lit(DEFAULT_SOLUTION)).alias("solution"))
-    numbered = with_copy_ordinal(base)
-    suffix = F.concat(content_hash(base.columns, 10), F.lit("_"), F.col("copy_no").cast("string"))
+    numbered = with_copy_ordinal(base).withColumn("_logged", F.lit(now.isoformat()))
+    suffix = F.concat(content_hash([*base.columns, "_logged"], 64), F.lit("_"), F.col("copy_no").cast("string"))
     return numbered.select(
         F.concat(F.lit(f"ERR_{time_stamp_text(now)}_"), suffix).alias("error_id"),
         ntz_literal(now).alias("timestamp"),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def lineage_table(tables: DataFrame, edges: DataFrame) -> DataFrame:
     """Per registered table: layer, purpose, and sorted distinct direct upstream and
     downstream names (empty arrays when none; a self-loop puts a table in both)."""
@@ -22,9 +23,10 @@ def lineage_table(tables: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("downstream", empty).alias("downstream")))
 
 
-def reachable(edges: DataFrame, max_rounds: int = 10_000, compact_every: int = 8) -> DataFrame:
+def reachable(edges: DataFrame, starts: DataFrame | None = None, compact_every: int = 8) -> DataFrame:
     """(table_name, related, hops) for every node reachable from ``table_name`` along
-    ``source -> target`` edges, with the fewest hops.
+    ``source -> target`` edges, with the fewest hops.  ``starts`` (column source) limits where
+    paths begin.
 
     Semi-naive breadth-first search: each round joins only the newly reached pairs with
     the edges and keeps the pairs not reached before.  Each round's new pairs are
@@ -33,10 +35,11 @@ def reachable(edges: DataFrame, max_rounds: int = 10_000, compact_every: int = 8
     stays small however long the paths; the loop ends when a round reaches nothing new.
     """
     step = edges.select("source", "target").distinct().checkpoint(eager=True)
-    frontier = step.select(F.col("source").alias("table_name"), F.col("target").alias("related"),
+    first = step if starts is None else step.join(starts, "source", "left_semi")
+    frontier = first.select(F.col("source").alias("table_name"), F.col("target").alias("related"),
                            F.lit(1).alias("hops")).checkpoint(eager=True)
     reached = frontier
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         extended = (frontier.join(step, frontier["related"] == step["source"])
                     .select("table_name", F.col("target").alias("related"), (F.col("hops") + 1).alias("hops"))
                     .dropDuplicates(["table_name", "related"]))
@@ -53,9 +56,17 @@ def reachable(edges: DataFrame, max_rounds: int = 10_000, compact_every: int = 8
 def lineage_closure(edges: DataFrame) -> DataFrame:
     """(table_name, direction, related, hops): every table upstream (edges followed
     backwards) and downstream of each table, with the shortest distance."""
-    clean = edges.select("source", "target").distinct()
-    down = reachable(clean).withColumn("direction", F.lit("downstream"))
-    up = reachable(clean.select(F.col("target").alias("source"), F.col("source").alias("target"))) \
-        .withColumn("direction", F.lit("upstream"))
-    return (down.unionByName(up)
-            .select("table_name", "direction", "related", F.col("hops").cast("int").alias("hops")))
+    down = reachable(edges).withColumn("hops", F.col("hops").cast("int"))
+    return (down.select("table_name", F.lit("downstream").alias("direction"), "related", "hops")
+            .unionByName(down.select(F.col("related").alias("table_name"), F.lit("upstream").alias("direction"),
+                                     F.col("table_name").alias("related"), "hops")))
+
+
+def lineage_impact(log: DataFrame, targets: DataFrame, edges: DataFrame) -> DataFrame:
+    """(table_name, at_risk, hops): every table downstream of a table with open errors.
+
+    An error belongs to a table when both its id and its time are listed for it.  Only paths
+    that start at such tables are followed."""
+    opened = log.filter(F.col("status") == "open").select("error_id", "timestamp")
+    failing = targets.join(opened, ["error_id", "timestamp"], "left_semi").select(F.col("table_name").alias("source")).distinct()
+    return (reachable(edges, failing).select("table_name", F.col("related").alias("at_risk"), F.col("hops").cast("int").alias("hops")))

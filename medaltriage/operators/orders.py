@@ -39,7 +39,7 @@ def strict_date(text: Column) -> Column:
 
     The pattern fixes the layout; a ``try_cast`` then checks the calendar with Spark's
     own date parser, which is cheaper than a formatter-based ``try_to_date``."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def parse_dates(orders: DataFrame, column: str = "order_date") -> DataFrame:
@@ -149,3 +149,18 @@ def latest_deliveries(raw: DataFrame, key: str = "order_id",
             .agg(F.max(F.struct(version, *others)).alias("_w"))
             .select(key, *[F.col(f"_w.{c}").alias(c) for c in others], F.col(f"_w.{version}")
                     .alias(version)))
+
+
+def rejected_orders(raw: DataFrame, rules) -> DataFrame:
+    """Raw rows, neither cancelled nor without status, that break a rule: ``reasons`` (sorted
+    rule names) and ``corrected_at``, the earliest later delivery of the same order that
+    passes.  Each order's passing deliveries become one sorted array, so repeats of a
+    rejected row meet a single row."""
+    live = exclude_cancelled(raw)
+    broken = F.array_compact(F.array(*(F.when(r.violated(), F.lit(r.name)) for r in sorted(rules, key=lambda r: r.name))))
+    checked = live.withColumn("reasons", broken)
+    passing = (checked.filter((F.size("reasons") == 0) & F.col("order_id").isNotNull())
+               .groupBy("order_id").agg(F.sort_array(F.collect_set("ingested_at")).alias("_passed")))
+    later = F.filter("_passed", lambda t: t > F.col("ingested_at"))
+    return (checked.filter(F.size("reasons") > 0).join(passing, "order_id", "left")
+            .select(*raw.columns, "reasons", F.try_element_at(later, F.lit(1)).alias("corrected_at")))

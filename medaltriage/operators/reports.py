@@ -1,7 +1,7 @@
 """Markdown reports and language-model prompts assembled with Spark expressions.
 
-Every report is built per group from a bounded number of rows (a top-k per group),
-so no group's whole content is gathered into one row.
+Reports have one row per entry, so a section may hold any number of errors; only short top
+lists are joined into one text.
 """
 
 from __future__ import annotations
@@ -9,29 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medaltriage.functions.blocks import top_k_per
+from medaltriage.functions.ranking import numbered_in_groups
 from medaltriage.operators.errors import newest_first
 
-NO_ERRORS_TEXT = "No errors found matching your criteria."
-NO_PATTERNS_TEXT = "No common error patterns found."
-NA = "N/A"
+MISSING = "not recorded"
 
 
 def _text(col: str) -> Column:
-    return F.coalesce(F.col(col).cast("string"), F.lit(NA))
+    return F.coalesce(F.col(col).cast("string"), F.lit(MISSING))
 
 
-def _status_label(col: str = "status") -> Column:
-    return F.when(F.col(col) == "resolved", F.lit("Resolved")).otherwise(F.lit("Open"))
-
-
-def error_entry(number: Column) -> Column:
-    """One numbered error as Markdown: id, time, layer, type, problem, solution, status."""
-    return F.format_string(
-        "### Error %d: `%s`\n\n**Time:** %s\n\n**Layer:** %s\n\n**Type:** `%s`\n\n"
-        "**Problem:**\n```\n%s\n```\n\n**Solution:**\n```\n%s\n```\n\n**Status:** %s\n\n---\n\n",
-        number, _text("error_id"), _text("timestamp"), _text("layer"), _text("error_type"),
-        _text("error_message"), _text("solution"), _status_label())
+def _state(col: str = "status") -> Column:
+    return F.when(F.col(col) == "resolved", F.lit("resolved")).otherwise(F.lit("open"))
 
 
 def _ordered_join(entries: DataFrame, group: list[str], rank: str, text: str, name: str) -> DataFrame:
@@ -40,42 +29,27 @@ def _ordered_join(entries: DataFrame, group: list[str], rank: str, text: str, na
             .select(*group, F.array_join(F.transform("_e", lambda e: e[text]), "").alias(name)))
 
 
-def error_report(errors: DataFrame, by: str = "layer", per_group: int = 10) -> DataFrame:
-    """(group, errors, report): per group the error count, then its ``per_group``
-    newest errors numbered as Markdown.  An empty input gives one row with the
-    fixed no-errors text (a scalar-subquery count decides, so nothing runs early)."""
-    counts = errors.groupBy(by).agg(F.count(F.lit(1)).alias("errors"))
-    top = top_k_per(errors, [by], newest_first(errors.columns), per_group, "_n")
-    entries = top.select(by, "_n", error_entry(F.col("_n")).alias("_t"))
-    body = _ordered_join(entries, [by], "_n", "_t", "_body")
-    header = F.format_string("**Found %d error(s) for %s %s:**\n\n", F.col("errors"), F.lit(by),
-                             F.coalesce(F.col(by).cast("string"), F.lit("NULL")))
-    report = counts.join(body, counts[by].eqNullSafe(body[by]), "left").drop(body[by])
-    report = report.select(F.col(by).cast("string").alias(by), "errors",
-                           F.concat(header, F.coalesce("_body", F.lit(""))).alias("report"))
-    total = errors.select(F.count(F.lit(1))).scalar()
-    empty = (errors.sparkSession.createDataFrame([(None, 0, NO_ERRORS_TEXT)], f"{by} string, errors bigint, report string")
-             .filter(total == 0))
-    return report.unionByName(empty)
+def error_report(errors: DataFrame, by: str = "layer") -> DataFrame:
+    """One row per logged error: its section (a value of ``by``; NULL is one as well), the
+    section's number of errors, the position in it from 1, newest first, and the entry as
+    Markdown.  Messages and solutions appear in full."""
+    placed = numbered_in_groups(errors, by, newest_first(errors.columns), "position", "errors")
+    entry = F.format_string("%d. `%s` is %s since %s (%s, %s)\n\n%s\n\nRemedy: %s\n", F.col("position"), _text("error_id"), _state(),
+                            _text("timestamp"), _text("error_type"), _text("layer"), _text("error_message"), _text("solution"))
+    return placed.select(by, "errors", "position", "error_id", "timestamp", entry.alias("entry"))
 
 
 def common_errors_report(common: DataFrame) -> DataFrame:
-    """One row: the common-error groups ranked by occurrences as Markdown.  The input
-    is already a top-k table (a few rows), so it is gathered into one row."""
-    item = F.struct((-F.col("occurrence_count")).alias("o"), F.col("error_type").alias("y"),
-                    F.col("layer").alias("l"), F.col("occurrence_count").alias("c"),
-                    _text("last_occurred").alias("t"), _text("example_message").alias("m"),
-                    _text("solution").alias("s"))
-    gathered = common.agg(F.sort_array(F.collect_list(item)).alias("_e"))
-    entries = F.transform("_e", lambda e, i: F.format_string(
-        "### #%d: %s\n\n**Occurrences:** %d times\n\n**Layer:** %s\n\n**Last occurred:** %s\n\n"
-        "**Example:**\n```\n%s\n```\n\n**Solution:**\n```\n%s\n```\n\n---\n\n",
-        i + 1, F.coalesce(e["y"], F.lit(NA)), e["c"], F.coalesce(e["l"], F.lit(NA)), e["t"], e["m"], e["s"]))
-    groups = F.size("_e").cast("long")
-    return gathered.select(
-        groups.alias("groups"),
-        F.when(groups > 0, F.concat(F.format_string("**Top %d most common errors:**\n\n", F.size("_e")),
-                                    F.array_join(entries, ""))).otherwise(F.lit(NO_PATTERNS_TEXT)).alias("report"))
+    """One row: the most common kinds of errors as a numbered list.  The input is already a
+    short top list."""
+    item = F.struct((-F.col("occurrence_count")).alias("order"), F.col("error_type").alias("kind"), F.col("layer"),
+                    F.format_string("`%s` in %s came up %d times, last on %s.\n   Such as: %s\n   Remedy: %s\n", _text("error_type"),
+                                    _text("layer"), F.col("occurrence_count"), _text("last_occurred"), _text("example_message"),
+                                    _text("solution")).alias("line"))
+    lines = F.transform("items", lambda e, i: F.concat((i + 1).cast("string"), F.lit(". "), e["line"]))
+    return common.agg(F.sort_array(F.collect_list(item)).alias("items")).select(
+        F.size("items").cast("long").alias("groups"),
+        F.when(F.size("items") > 0, F.array_join(lines, "")).otherwise(F.lit("The log holds no errors.\n")).alias("report"))
 
 
 # --- prompts ---------------------------------------------------------------------------
@@ -106,7 +80,7 @@ def instruction(response_type: Column) -> Column:
 
 def chunk_section(doc_hits: DataFrame) -> DataFrame:
     """(question_id, docs, doc_ids): ranked chunks as prompt text."""
-    entry = F.format_string("[%d] Category: %s\n%s\n\n", F.col("rank"), _text("category"), _text("text"))
+    entry = F.format_string("%d) %s\n(filed under %s)\n", F.col("rank"), _text("text"), _text("category"))
     section = _ordered_join(doc_hits.select("question_id", "rank", entry.alias("_t")), ["question_id"], "rank",
                             "_t", "docs")
     ids = (doc_hits.groupBy("question_id")
@@ -116,12 +90,10 @@ def chunk_section(doc_hits: DataFrame) -> DataFrame:
 
 
 def error_section(error_hits: DataFrame, limit: int = 5) -> DataFrame:
-    """(question_id, errors, error_ids): at most ``limit`` errors per question, absent
-    fields shown as N/A."""
+    """(question_id, errors, error_ids): at most ``limit`` errors per question."""
     top = error_hits.filter(F.col("rank") <= limit)
-    entry = F.format_string("Error ID: %s\nType: %s\nLayer: %s\nMessage: %s\nSolution: %s\nStatus: %s\n\n",
-                            _text("error_id"), _text("error_type"), _text("layer"), _text("error_message"),
-                            _text("solution"), _text("status"))
+    entry = F.format_string("%d) %s, %s in %s, %s: %s (remedy: %s)\n", F.col("rank"), _text("error_id"), _text("error_type"), _text("layer"),
+                            _state(), _text("error_message"), _text("solution"))
     section = _ordered_join(top.select("question_id", "rank", entry.alias("_t")), ["question_id"], "rank",
                             "_t", "errors")
     ids = (top.groupBy("question_id")
@@ -138,7 +110,7 @@ def quality_evidence(latest_snapshots: DataFrame) -> DataFrame:
     rows = latest_snapshots.select(F.lit("quality_metrics").alias("kind"), F.col("layer").alias("_k"),
                                    line.alias("_t"))
     return (rows.groupBy("kind").agg(F.array_sort(F.collect_list(F.struct("_k", "_t"))).alias("_e"))
-            .select("kind", F.concat(F.lit("**Data quality metrics:**\n"),
+            .select("kind", F.concat(F.lit("## Latest quality of each dataset\n"),
                                      F.array_join(F.transform("_e", lambda e: e["_t"]), "")).alias("evidence_text")))
 
 
@@ -152,7 +124,7 @@ def common_error_evidence(common: DataFrame) -> DataFrame:
     return (rows.groupBy("kind")
             .agg(F.sort_array(F.collect_list(F.struct((-F.col("_c")).alias("c"), F.col("_y").alias("y"),
                                                       F.col("_t").alias("t")))).alias("_e"))
-            .select("kind", F.concat(F.lit("**Most common errors:**\n"),
+            .select("kind", F.concat(F.lit("## Errors that come up most\n"),
                                      F.array_join(F.transform("_e", lambda e: e["t"]), "")).alias("evidence_text")))
 
 
@@ -167,10 +139,10 @@ def build_prompts(routed: DataFrame, doc_hits: DataFrame, error_hits: DataFrame,
     prompt = F.concat_ws(
         "\n",
         instruction(F.col("response_type")),
-        F.when(F.col("docs").isNotNull(), F.concat(F.lit("**Relevant documentation:**\n\n"), F.col("docs"))),
+        F.when(F.col("docs").isNotNull(), F.concat(F.lit("## From the documentation\n"), F.col("docs"))),
         F.col("evidence_text"),
-        F.when(F.col("errors").isNotNull(), F.concat(F.lit("**Error data:**\n\n"), F.col("errors"))),
-        F.concat(F.lit("**Question:** "), F.coalesce(F.col("question"), F.lit(""))))
+        F.when(F.col("errors").isNotNull(), F.concat(F.lit("## From the error log\n"), F.col("errors"))),
+        F.concat(F.lit("## Asked\n"), F.coalesce(F.col("question"), F.lit(""))))
     empty_long = F.array().cast("array<bigint>")
     empty_str = F.array().cast("array<string>")
     return base.select("question_id", "response_type",

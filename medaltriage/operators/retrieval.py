@@ -26,13 +26,9 @@ EMBEDDING_DIM = 1024
 PROBE_BLOCK_ROWS = 1_000
 ENTRY_BLOCK_ROWS = 10_000
 HITS_SCHEMA = "question_id long, id long, score double"
-# Most k-means cells an inverted-file index trains; bounds the broadcast centroid matrix
-# at MAX_CELLS x dim doubles (32 MiB for 1,024 dimensions).
-MAX_CELLS = 4_096
 # k-means rounds for inverted-file cells, and the cost of one training distance relative
 # to one pair scored in a block matrix product (row-at-a-time versus BLAS).
 TRAINING_ROUNDS = 10
-TRAINING_COST_FACTOR = 4
 # Candidates within this margin of a block's k-th float32 score are re-scored in float64.
 RESCORE_MARGIN = 1e-4
 
@@ -128,38 +124,26 @@ def _nearest_cells(shared_centers, count: int):
 def approx_similarity_search(questions: DataFrame, index: DataFrame, k: int = 10,
                              cells: int | None = None, probe_cells: int | None = None,
                              dim: int = EMBEDDING_DIM, seed: int = 7, probe_fraction: float = 0.1,
-                             min_candidates_per_k: int = 200, prefer_exact_when_cheaper: bool = True) -> DataFrame:
+                             min_candidates_per_k: int = 200) -> DataFrame:
     """Approximate nearest ``k`` entries per embedded question with an inverted-file
     index: k-means (cosine) cells are trained on the index, each entry lives in its
     nearest cell, and each question is compared exactly with the entries of its
     ``probe_cells`` nearest cells.  Returned scores are exact cosines.
 
-    By default about ``sqrt(n)`` cells are trained (at most ``MAX_CELLS``) and a
-    question visits ``probe_fraction`` of them, but always enough cells to meet about
-    ``min_candidates_per_k * k`` entries; when that means every cell, the search is
-    simply exact and no cells are trained.  It is also exact when scoring every pair
-    costs less than training the cells plus scoring the visited ones (training's
-    distance evaluations are weighted ``TRAINING_COST_FACTOR`` times a block-scored
-    pair)."""
+    By default about ``sqrt(n)`` cells are trained and a question visits ``probe_fraction``
+    of them, but always enough cells to meet about ``min_candidates_per_k * k`` entries; on a
+    small index these are all cells."""
     spark = index.sparkSession
     entries = index_entries(index, dim)
     probes = question_probes(questions, dim)
     n = entries.count()
     if n == 0:
         return spark.createDataFrame([], "question_id long, rank int, id long, score double")
-    cells = min(MAX_CELLS, cells or max(1, int(round(math.sqrt(n)))))
+    cells = cells or max(1, round(math.sqrt(n)))
     if probe_cells is None:
         by_fraction = math.ceil(cells * probe_fraction)
         by_candidates = math.ceil(min_candidates_per_k * k * cells / n)
         probe_cells = max(1, by_fraction, by_candidates)
-    if probe_cells >= cells:
-        return nearest_ids(probes, entries, k)
-    if prefer_exact_when_cheaper:
-        questions_n = probes.count()
-        exact_pairs = questions_n * n
-        cell_pairs = TRAINING_COST_FACTOR * n * cells * TRAINING_ROUNDS + questions_n * n * probe_cells / cells
-        if exact_pairs <= cell_pairs:
-            return nearest_ids(probes, entries, k)
     features = entries.select(array_to_vector("vec").alias("features"))
     model = KMeans(k=cells, distanceMeasure="cosine", seed=seed, maxIter=TRAINING_ROUNDS,
                    initMode="random").fit(features)

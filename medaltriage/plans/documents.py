@@ -9,7 +9,7 @@ from medaltriage.operators import documents as D
 from medaltriage.operators import retrieval as R
 from medaltriage.session import run_folder
 from medaltriage.sources import docx
-from medaltriage.sources.tables import (overwrite_table, rewrite_table, scan_table, source_table,
+from medaltriage.sources.tables import (overwrite_table, scan_table, source_table,
                                         table_exists)
 
 SEARCH_KEYWORDS = ["schema", "NULL"]
@@ -57,9 +57,11 @@ def search_docs_keyword(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_docx_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Body paragraphs of the uploaded DOCX files (unreadable files are left out; see
-    :func:`medaltriage.sources.docx.unreadable_files`)."""
-    return docx.docx_paragraphs(docx.parse_docx(source_table(spark, root, "doc_files")))
+    """Body paragraphs of the uploaded DOCX files.  Files that cannot be read are reported in
+    the table ``unreadable_files``."""
+    parsed = docx.parse_docx(source_table(spark, root, "doc_files"))
+    overwrite_table(docx.unreadable_files(parsed), run_folder(spark, "read_docx_paragraphs"), "unreadable_files")
+    return docx.docx_paragraphs(parsed)
 
 
 def sync_index(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -76,7 +78,7 @@ def sync_index(spark: SparkSession, root: str, warehouse: str | None = None) ->
     index = scan_table(spark, warehouse, INDEX_TABLE)
     source = chunks(spark, root)
     actions = R.sync_actions(source, index).checkpoint(eager=True)
-    rewrite_table(rebuilt_index(source, index, actions), warehouse, INDEX_TABLE)
+    overwrite_table(rebuilt_index(source, index, actions), warehouse, INDEX_TABLE)
     return actions
 
 
@@ -114,7 +116,7 @@ def index_documents(spark: SparkSession, root: str, warehouse: str | None = None
         index = spark.createDataFrame([], "id long, doc_id long, chunk_no long, category string, text string, "
                                           "embedding array<float>, indexed_at timestamp_ntz")
     actions = R.sync_actions(keyed, index).checkpoint(eager=True)
-    rewrite_table(rebuilt_index(keyed, index, actions), warehouse, INDEX_TABLE)
+    overwrite_table(rebuilt_index(keyed, index, actions), warehouse, INDEX_TABLE)
     return source
 
 

@@ -12,8 +12,8 @@ from medaltriage.operators import expectations as X
 from medaltriage.operators import quality as Q
 from medaltriage.schemas import ERROR_COLUMNS, ERROR_LOG
 from medaltriage.session import run_folder, utc_now
-from medaltriage.sources.tables import (append_table, ensure_table, overwrite_table, rewrite_table,
-                                        scan_table, source_table)
+from medaltriage.sources.tables import (append_table, ensure_table, overwrite_table,
+                                        scan_table, source_table, table_exists)
 
 LOG_TABLE = "error_log"
 
@@ -36,8 +36,10 @@ def append_errors(spark: SparkSession, rows: DataFrame, warehouse: str) -> None:
 
 
 def copy_log(spark: SparkSession, root: str, warehouse: str) -> None:
-    """Start a warehouse copy of the input log, so maintenance jobs never touch inputs."""
-    overwrite_table(error_log(spark, root), warehouse, LOG_TABLE)
+    """Give a warehouse without a log a copy of the input log, so maintenance jobs never
+    touch inputs.  A log that is there already stays as it is."""
+    if not table_exists(spark, warehouse, LOG_TABLE):
+        overwrite_table(error_log(spark, root), warehouse, LOG_TABLE)
 
 
 def log_errors(spark: SparkSession, errors: DataFrame, warehouse: str,
@@ -139,7 +141,7 @@ def apply_error_updates(spark: SparkSession, root: str, warehouse: str | None =
     warehouse = warehouse or run_folder(spark, "apply_error_updates")
     copy_log(spark, root, warehouse)
     updates = source_table(spark, root, "error_updates")
-    rewrite_table(E.apply_error_updates(scan_table(spark, warehouse, LOG_TABLE), updates),
+    overwrite_table(E.apply_error_updates(scan_table(spark, warehouse, LOG_TABLE), updates),
                   warehouse, LOG_TABLE)
     return scan_table(spark, warehouse, LOG_TABLE)
 
@@ -149,7 +151,7 @@ def resolve_errors(spark: SparkSession, root: str, warehouse: str | None = None)
     warehouse = warehouse or run_folder(spark, "resolve_errors")
     copy_log(spark, root, warehouse)
     listed = source_table(spark, root, "error_updates").filter(F.col("new_status") == "resolved")
-    rewrite_table(E.resolve_errors(scan_table(spark, warehouse, LOG_TABLE), listed), warehouse, LOG_TABLE)
+    overwrite_table(E.resolve_errors(scan_table(spark, warehouse, LOG_TABLE), listed), warehouse, LOG_TABLE)
     return scan_table(spark, warehouse, LOG_TABLE)
 
 
@@ -157,7 +159,7 @@ def dedupe_error_log(spark: SparkSession, root: str, warehouse: str | None = Non
     """Rewrite the log without double appends."""
     warehouse = warehouse or run_folder(spark, "dedupe_error_log")
     copy_log(spark, root, warehouse)
-    rewrite_table(E.dedupe_error_log(scan_table(spark, warehouse, LOG_TABLE)), warehouse, LOG_TABLE)
+    overwrite_table(E.dedupe_error_log(scan_table(spark, warehouse, LOG_TABLE)), warehouse, LOG_TABLE)
     return scan_table(spark, warehouse, LOG_TABLE)
 
 
@@ -173,9 +175,10 @@ def quarantine_error_log(spark: SparkSession, root: str, warehouse: str | None =
     copy_log(spark, root, warehouse)
     checked = scan_table(spark, warehouse, LOG_TABLE).withColumn(
         "failed_rules", Q.failed_checks([(r.name, r.violated()) for r in rules])).checkpoint(eager=True)
-    overwrite_table(checked.filter(F.size("failed_rules") > 0), warehouse, "error_log_quarantine")
+    broken = checked.filter(F.size("failed_rules") > 0)
+    append_table(broken, warehouse, "error_log_quarantine")
     overwrite_table(checked.filter(F.size("failed_rules") == 0).select(*ERROR_COLUMNS), warehouse, LOG_TABLE)
-    return scan_table(spark, warehouse, "error_log_quarantine")
+    return broken
 
 
 # --- the same results as DuckDB SQL over the input tables (registered as views) ---------

@@ -17,6 +17,11 @@ def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
     return L.lineage_closure(source_table(spark, root, "catalog_edges"))
 
 
+def lineage_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Every table whose next refresh is at risk from open errors upstream of it."""
+    return L.lineage_impact(*(source_table(spark, root, name) for name in ("error_log", "error_targets", "table_edges")))
+
+
 # --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 LINEAGE_TABLE_SQL = (
@@ -36,3 +41,10 @@ LINEAGE_CLOSURE_SQL = (
     "down AS (SELECT table_name, related, MIN(hops) AS hops FROM walk GROUP BY 1, 2) "
     "SELECT table_name, 'downstream' AS direction, related, CAST(hops AS INTEGER) AS hops FROM down "
     "UNION ALL SELECT related, 'upstream', table_name, CAST(hops AS INTEGER) FROM down")
+
+LINEAGE_IMPACT_SQL = (
+    "WITH RECURSIVE e AS (SELECT DISTINCT source, target FROM table_edges), "
+    "s AS (SELECT DISTINCT t.table_name FROM error_targets t JOIN error_log l USING (error_id, timestamp) WHERE l.status = 'open'), "
+    "walk(table_name, at_risk, hops) AS (SELECT s.table_name, e.target, 1 FROM s JOIN e ON e.source = s.table_name UNION "
+    "SELECT w.table_name, e.target, w.hops + 1 FROM walk w JOIN e ON w.at_risk = e.source WHERE w.hops < 70) "
+    "SELECT table_name, at_risk, CAST(MIN(hops) AS INTEGER) AS hops FROM walk GROUP BY 1, 2")

@@ -18,7 +18,7 @@ from medaltriage.operators import orders as O
 from medaltriage.schemas import BRONZE_COLUMNS
 from medaltriage.session import run_folder, utc_now
 from medaltriage.sources.csv import read_csv
-from medaltriage.sources.tables import (overwrite_table, rewrite_table, scan_table, source_table,
+from medaltriage.sources.tables import (overwrite_table, scan_table, source_table,
                                         table_exists)
 
 SHIPPED_RULES = [X.Rule(name, predicate, "fail") for name, predicate in SHIPPED_ORDER_RULES]
@@ -196,14 +196,24 @@ def upsert_bronze_orders(spark: SparkSession, root: str, warehouse: str | None =
     keyed = deliveries.filter(F.col("order_id").isNotNull())
     if table_exists(spark, warehouse, table):
         keyed = scan_table(spark, warehouse, table).unionByName(keyed)
-    rewrite_table(O.latest_deliveries(keyed), warehouse, table)
+    overwrite_table(O.latest_deliveries(keyed), warehouse, table)
     orphans = raw.filter(F.col("order_id").isNull())
     if table_exists(spark, warehouse, quarantine):
         orphans = scan_table(spark, warehouse, quarantine).unionByName(orphans)
-    rewrite_table(orphans.distinct(), warehouse, quarantine)
+    overwrite_table(orphans.distinct(), warehouse, quarantine)
     return scan_table(spark, warehouse, table)
 
 
+def quarantine_orders(spark: SparkSession, root: str, warehouse: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Orders that silver rejects, with the broken rules and when the source delivered the
+    order anew in good shape.  Writes them to ``orders_quarantine``, and silver without them."""
+    warehouse = warehouse or run_folder(spark, "quarantine_orders")
+    found = O.rejected_orders(raw_orders(spark, root), SHIPPED_RULES)
+    overwrite_table(found, warehouse, "orders_quarantine")
+    overwrite_table(build_silver_drop(bronze(spark, root), now or utc_now()), warehouse, "silver_orders")
+    return scan_table(spark, warehouse, "orders_quarantine")
+
+
 # --- declared rules over bronze ----------------------------------------------------------
 
 def order_rules(spark: SparkSession, root: str, actions: tuple[str, ...] | None = None) -> list[X.Rule]:

@@ -16,8 +16,6 @@ from medaltriage.sources.tables import (append_table, ensure_table, overwrite_ta
                                         source_table, table_exists)
 
 METRICS_TABLE = "data_quality_metrics"
-# Catalogs of registered tables are configuration; a larger one is refused.
-MAX_REGISTERED_TABLES = 100_000
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -57,13 +55,16 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Write inconsistent snapshots to ``data_quality_quarantine`` and keep the good
-    ones in the metrics table; returns the quarantined rows."""
+    """Move inconsistent snapshots of the metrics table to ``data_quality_quarantine``; a
+    warehouse without a metrics table starts from the given snapshots.  Returns the rows moved."""
     warehouse = warehouse or run_folder(spark, "quarantine_bad_snapshots")
-    checked = Q.snapshot_reasons(snapshots(spark, root)).checkpoint(eager=True)
-    overwrite_table(checked.filter(F.size("reasons") > 0), warehouse, "data_quality_quarantine")
+    checked = Q.snapshot_reasons(
+        scan_table(spark, warehouse, METRICS_TABLE) if table_exists(spark, warehouse, METRICS_TABLE)
+        else snapshots(spark, root)).checkpoint(eager=True)
+    bad = checked.filter(F.size("reasons") > 0)
+    append_table(bad, warehouse, "data_quality_quarantine")
     overwrite_table(checked.filter(F.size("reasons") == 0).select(*QUALITY_COLUMNS), warehouse, METRICS_TABLE)
-    return scan_table(spark, warehouse, "data_quality_quarantine")
+    return bad
 
 
 def table_health_rows(spark: SparkSession, warehouse: str, table_names: list[str],
@@ -92,13 +93,15 @@ def _layer_of(name: str) -> str | None:
 def table_health(spark: SparkSession, root: str, warehouse: str | None = None,
                  now: dt.datetime | None = None) -> DataFrame:
     """Check every registered table in the warehouse and log ``EmptyTable`` or
-    ``TableNotFound`` for the empty or missing ones; returns the logged rows."""
+    ``TableNotFound`` for the empty or missing ones; returns the logged rows.  Without a
+    warehouse, one is built first by a refresh in drop mode."""
     from medaltriage.plans.errors import append_errors
-    warehouse = warehouse or run_folder(spark, "table_health")
+    from medaltriage.plans.refresh import refresh_orders_drop
+    if warehouse is None:
+        warehouse = run_folder(spark, "table_health")
+        refresh_orders_drop(spark, root, warehouse)
     names = [r.table_name for r in source_table(spark, root, "catalog_tables")
-             .select("table_name").distinct().orderBy("table_name").limit(MAX_REGISTERED_TABLES + 1).collect()]
-    if len(names) > MAX_REGISTERED_TABLES:
-        raise ValueError(f"more than {MAX_REGISTERED_TABLES} registered tables; check them in parts")
+             .select("table_name").distinct().orderBy("table_name").toLocalIterator()]
     logged = E.log_errors(table_health_rows(spark, warehouse, names), now or utc_now()).checkpoint(eager=True)
     append_errors(spark, logged, warehouse)
     return logged

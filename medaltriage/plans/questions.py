@@ -182,7 +182,13 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_report(spark: SparkSession, root: str) -> DataFrame:
-    return P.error_report(error_log(spark, root), "layer", 10)
+    """Every logged error as a Markdown entry, in one section per layer."""
+    return P.error_report(error_log(spark, root), "layer")
+
+
+def error_report_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged error as a Markdown entry, in one section per error type."""
+    return P.error_report(error_log(spark, root), "error_type")
 
 
 def common_errors_report(spark: SparkSession, root: str) -> DataFrame:

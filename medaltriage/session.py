@@ -63,10 +63,3 @@ def utc_now() -> dt.datetime:
     """The run time as a UTC wall-clock value with microseconds, no zone attached."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path

@@ -54,8 +54,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if content is None or len(content) == 0:
                     raise ValueError("empty file")
                 texts = body_paragraphs(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, EOFError,
-                    NotImplementedError, RuntimeError) as exc:
+            except Exception as exc:  # whatever is wrong with one file, the others are read
                 out_path.append(path)
                 out_no.append(None)
                 out_text.append(None)

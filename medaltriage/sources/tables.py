@@ -1,20 +1,21 @@
 """Reading the input tables and writing the jobs' own tables.
 
-Input tables live as ``{root}/{name}.parquet``.  Tables the jobs write are folders
-``{warehouse}/{name}`` in a columnar format (Parquet unless told otherwise), so any
-folder shared by the executors can serve as the warehouse.
+Input tables live as ``{root}/{name}.parquet``.  A table that the jobs write is a folder
+``{warehouse}/{name}`` holding one folder per version and a small list of versions.  Replacing
+a table writes a new version in full and then adds it to the list, so readers see the old rows
+or the new ones, and a write that fails leaves the table as it was.  Everything goes through
+Spark's readers and writers, so any storage that Spark reaches can serve as the warehouse.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from medaltriage.session import is_local_path, local_path
-
 
 def source_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """An input table ``name`` under ``root``."""
@@ -25,54 +26,58 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def scan_table(spark: SparkSession, warehouse: str, name: str,
-               fmt: str = "parquet") -> DataFrame:
-    """A table this library wrote, read back by name."""
-    return spark.read.format(fmt).load(table_path(warehouse, name))
-
-
-def table_exists(spark: SparkSession, warehouse: str, name: str,
-                 fmt: str = "parquet") -> bool:
-    """True when the table's folder holds a readable table (a metadata check only)."""
+def current_version(spark: SparkSession, warehouse: str, name: str) -> tuple[int, str] | None:
+    """Number and folder of a table's latest complete version; None when there is no table."""
     path = table_path(warehouse, name)
-    if is_local_path(path) and not os.path.exists(local_path(path)):
-        return False
     try:
-        spark.read.format(fmt).load(table_path(warehouse, name)).schema
-        return True
+        newest = (spark.read.schema("version long, folder string").json(f"{path}/versions")
+                  .orderBy(F.desc("version"), "folder").first())
     except AnalysisException:
-        return False
+        return None
+    return (newest.version, f"{path}/{newest.folder}") if newest else None
+
+
+def scan_table(spark: SparkSession, warehouse: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A table this library wrote, read back by name."""
+    found = current_version(spark, warehouse, name)
+    if found is None:
+        raise LookupError(f"no table {name} in {warehouse}")
+    return spark.read.format(fmt).load(found[1])
+
+
+def table_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
+    """True when the table has a complete version, asked of the storage that holds it."""
+    return current_version(spark, warehouse, name) is not None
 
 
-def ensure_table(spark: SparkSession, warehouse: str, name: str, schema: StructType,
-                 fmt: str = "parquet") -> None:
+def ensure_table(spark: SparkSession, warehouse: str, name: str, schema: StructType, fmt: str = "parquet") -> None:
     """Create an empty table with ``schema`` if none exists; existing rows survive."""
-    if not table_exists(spark, warehouse, name, fmt):
-        (spark.createDataFrame([], schema).write.format(fmt).mode("ignore")
-         .save(table_path(warehouse, name)))
+    if not table_exists(spark, warehouse, name):
+        overwrite_table(spark.createDataFrame([], schema), warehouse, name, fmt)
 
 
 def overwrite_table(df: DataFrame, warehouse: str, name: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None) -> None:
-    """Replace a table's contents with ``df``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Replace a table's contents with ``df``, which may be computed from that same table.
+    Earlier versions stay on storage until their folders are removed by hand."""
+    spark, path = df.sparkSession, table_path(warehouse, name)
+    before = current_version(spark, warehouse, name)
+    folder = f"data-{uuid.uuid4().hex[:12]}"
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(table_path(warehouse, name))
+    writer.save(f"{path}/{folder}")
+    switch = spark.createDataFrame([((before[0] if before else 0) + 1, folder)], "version long, folder string")
+    switch.coalesce(1).write.mode("append").json(f"{path}/versions")
 
 
 def append_table(df: DataFrame, warehouse: str, name: str, fmt: str = "parquet") -> None:
     """Add ``df``'s rows to a table, creating it when absent."""
-    df.write.format(fmt).mode("append").save(table_path(warehouse, name))
-
-
-def rewrite_table(df: DataFrame, warehouse: str, name: str, fmt: str = "parquet") -> None:
-    """Overwrite a table with a DataFrame computed from that same table.
-
-    The new contents are first materialized with ``checkpoint()`` in the shared
-    checkpoint folder, which cuts the lineage back to the files about to be replaced.
-    """
-    overwrite_table(df.checkpoint(eager=True), warehouse, name, fmt)
+    found = current_version(df.sparkSession, warehouse, name)
+    if found is None:
+        overwrite_table(df, warehouse, name, fmt)
+    else:
+        df.write.format(fmt).mode("append").save(found[1])
 
 
 def run_sql(spark: SparkSession, text: str, args: dict | None = None,

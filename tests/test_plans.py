@@ -36,7 +36,7 @@ def test_scans_read_only_the_columns_they_use(spark, root):
 
 
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, root):
-    assert "WindowGroupLimit" in plan_text(questions.error_report(spark, root))
+    assert "WindowGroupLimit" in plan_text(retrieval.similarity_search(spark, root))
 
 
 @pytest.mark.parametrize("job", [retrieval.similarity_search, questions.match_errors, errors.search_errors])

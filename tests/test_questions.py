@@ -93,7 +93,7 @@ def test_triage_reaches_prompts_and_no_result_outcomes(spark):
     empty_metrics = spark.createDataFrame([], QUALITY_METRICS)
     out = {r.question_id: r for r in PQ.triage(q, log, index, empty_metrics).collect()}
     assert out[0].outcome == "prompt" and out[0].doc_ids == [1, 2]
-    assert out[1].outcome == "prompt" and "Most common errors" in out[1].text
+    assert out[1].outcome == "prompt" and "Errors that come up most" in out[1].text
     assert out[2].outcome == "no_result"
     assert out[3].outcome == "prompt" and out[3].error_ids == ["E1"]
     assert out[4].outcome == "no_result" and "keywords" in out[4].text

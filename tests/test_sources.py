@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from medaltriage.sources.tables import scan_table
 from medaltriage.operators import quality as Q
 from medaltriage.plans import errors as PE
 from medaltriage.plans.quality import table_health_rows
@@ -53,7 +54,7 @@ def test_log_quarantine_names_sorted_failed_rules(spark, tmp_path):
     warehouse = str(tmp_path / "wh")
     bad = {r.error_id: r.failed_rules for r in PE.quarantine_error_log(spark, str(root), warehouse).collect()}
     assert bad == {"E2": ["has_message", "known_layer", "known_status"], "E3": ["has_message", "known_layer"]}
-    kept = [r.error_id for r in spark.read.parquet(f"{warehouse}/error_log").collect()]
+    kept = [r.error_id for r in scan_table(spark, warehouse, "error_log").collect()]
     assert kept == ["E1"]
 
 
@@ -82,7 +83,7 @@ def test_monitor_appends_open_findings_to_the_log(spark, tmp_path):
     summary = {(r.layer, r.error_type, r.status): r.errors
                for r in PE.log_monitor(spark, str(root), warehouse, now=now).collect()}
     assert summary == {("silver", "Timeout", "open"): 2, ("gold", "EmptyTable", "resolved"): 1}
-    findings = spark.read.parquet(f"{warehouse}/error_log").collect()
+    findings = scan_table(spark, warehouse, "error_log").collect()
     assert [(r.error_type, r.layer, r.status) for r in findings] == [("MonitorAlert", "silver", "open")]
     assert findings[0].error_message.startswith("2 open Timeout errors")
 
@@ -93,3 +94,40 @@ def test_jobs_write_below_the_shared_checkpoint_folder(spark):
     assert base and spark.sparkContext.getCheckpointDir() is not None
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first.startswith(f"{base}/medaltriage-runs/job-") and first != second
+
+
+def test_failed_write_leaves_the_old_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from medaltriage.sources.tables import append_table, overwrite_table, scan_table, table_exists
+    place = str(tmp_path)
+    assert not table_exists(spark, place, "t")
+    overwrite_table(spark.range(3), place, "t")
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("made to fail")).cast("long")).alias("id"))
+    try:
+        overwrite_table(broken, place, "t")
+    except Exception:
+        pass
+    assert scan_table(spark, place, "t").count() == 3
+    append_table(spark.range(2), place, "t")
+    overwrite_table(scan_table(spark, place, "t").filter("id > 0"), place, "t")
+    assert sorted(r.id for r in scan_table(spark, place, "t").collect()) == [1, 1, 2]
+
+
+def test_log_jobs_keep_rows_logged_in_the_warehouse(spark, tables_dir, tmp_path):
+    from medaltriage.plans import errors
+    root, place = f"{tables_dir}/sf0.001", str(tmp_path)
+    errors.apply_error_updates(spark, root, place)
+    before = errors.scan_table(spark, place, errors.LOG_TABLE)
+    errors.append_errors(spark, before.limit(2), place)
+    for job in (errors.apply_error_updates, errors.resolve_errors):
+        assert job(spark, root, place).count() == errors.error_log(spark, root).count() + 2
+
+
+def test_lineage_is_complete_on_a_long_chain(spark):
+    from medaltriage.operators.lineage import lineage_closure, lineage_impact
+    chain = spark.createDataFrame([(f"t{i}", f"t{i + 1}") for i in range(12)] + [("t3", "t3")], "source string, target string")
+    rows = lineage_closure(chain).collect()
+    assert len(rows) == 2 * (12 * 13 // 2 + 1) and max(r.hops for r in rows) == 12
+    log = spark.createDataFrame([("e", 1, "open"), ("e", 2, "closed")], "error_id string, timestamp long, status string")
+    targets = spark.createDataFrame([("e", 1, "t10"), ("e", 2, "t5")], "error_id string, timestamp long, table_name string")
+    assert sorted(map(tuple, lineage_impact(log, targets, chain).collect())) == [("t10", "t11", 1), ("t10", "t12", 2)]
