@@ -62,8 +62,9 @@ def find_licences(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
 
     Compares each paragraph (lines up to a blank one) and each of its lines with every notice
     of a fitting size, and returns the most similar notice where the Dice coefficient reaches
-    ``least``; of equal ones the first in ``notices``.  A document has one row for each licence
-    and passage found; one without notices, null or empty has none.
+    ``least``; of equal ones the first in ``notices``.  A document has one row for each licence,
+    with the passage closest to a notice; one without notices, null or empty has none.  Rows
+    without an id count as one document.
 
     Two sets can only reach ``least`` if the smaller has at least least / (2 - least) times as
     many bigrams as the larger, and if enough bigrams are known at all.  Both tests run before
@@ -88,4 +89,5 @@ def find_licences(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
         (2 * F.size(F.array_intersect("met", F.array(*map(F.lit, pairs)))) / (size + len(pairs))).alias("similarity"),
         F.lit(-place).alias("place"), F.lit(licence).alias("licence"))) for place, licence, pairs in templates]
     return (sized.withColumn("best", F.array_max(F.array(*scores))).filter(F.col("best.similarity") >= least)
-            .select("doc_id", "best.licence", "best.similarity", "passage").distinct())
+            .groupBy("doc_id", "best.licence").agg(F.max(F.struct("best.similarity", "passage")).alias("found"))
+            .select("doc_id", "licence", "found.*"))
