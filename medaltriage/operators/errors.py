@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medaltriage.functions.ids import content_hash, ntz_literal, time_stamp_text, with_copy_ordinal
+from medaltriage.functions.joins import spread_join
 from medaltriage.functions.rules import DEFAULT_SOLUTION, EXPECTATION_VIOLATION_PREFIX, MEDALLION_LAYERS
 from medaltriage.functions.text import like_any_literal
 from medaltriage.schemas import ERROR_COLUMNS
@@ -217,3 +218,22 @@ def rekey_error_log(log: DataFrame) -> DataFrame:
         *log.columns,
         F.concat(F.col("error_id"), F.lit("_"), content_hash(log.columns, 12), F.lit("-"),
                  F.col("copy_no").cast("string")).alias("new_error_id"))
+
+
+def suggest_solutions(log: DataFrame) -> DataFrame:
+    """For every open error without a solution, the one that resolved most errors of its kind and
+    how many rows support it; ties go to the first in order, NULL and 0 where there is none.
+
+    Errors are of one kind when their types are equal and their messages differ only in case
+    and numbers; a row without type or message is like no other."""
+    solved = F.coalesce(~F.col("solution").isin("", DEFAULT_SOLUTION), F.lit(False))
+    message = F.regexp_replace(F.lower("error_message"), "[0-9]+", "#")
+    kind = F.when(F.col("error_type").isNotNull() & message.isNotNull(), F.struct("error_type", message.alias("message")))
+    known = (log.filter((F.col("status") == "resolved") & solved).select(kind.alias("kind"), "solution")
+             .filter(F.col("kind").isNotNull()).groupBy("kind", "solution").agg(F.count(F.lit(1)).alias("support"))
+             .groupBy("kind").agg(F.min(F.struct((-F.col("support")).alias("less"), "solution")).alias("best")))
+    unsolved = log.filter((F.col("status") == "open") & ~solved).select(
+        "error_id", "timestamp", "error_type", "error_message", kind.alias("kind"))
+    return spread_join(unsolved, known, "kind", "left").select(
+        "error_id", "timestamp", "error_type", "error_message", F.col("best.solution").alias("suggested_solution"),
+        F.coalesce(-F.col("best.less"), F.lit(0)).alias("support"))

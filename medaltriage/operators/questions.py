@@ -1,33 +1,26 @@
 """Question triage: intents, keywords, routes, trends, and matching questions to errors
 and documentation.
 
-Matching many questions against a large table by substring cannot use an equi-join,
-so it is done per distinct keyword: the distinct keywords are broadcast (in bounded
-groups) and each table is scanned once where it lies with an Aho-Corasick automaton,
-so every keyword finds its own top rows; each question then merges the few lists of
-its at most five keywords.  Popular questions share keywords, so the expensive step
-grows with the table and the vocabulary, not with the number of questions.
+Questions are matched by substring.  Every distinct keyword finds its first rows once
+(:mod:`medaltriage.operators.keywords`), every distinct list of keywords merges those of its
+keywords, and the questions with that list share the result.
 """
 
 from __future__ import annotations
 
-import re
-
-import ahocorasick
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medaltriage.functions.blocks import top_k_per
+from medaltriage.functions.joins import spread_join
 from medaltriage.functions.rules import (CORRECTION_VOCABULARY, DEFAULT_INTENT, INTENT_RULES,
                                          MAX_KEYWORDS, MIN_KEYWORD_LENGTH, ROUTES, SPECIFIC_ERROR_ALL_OF,
                                          STOP_WORDS)
 from medaltriage.functions.text import first_matching_rule, keywords, squeeze_unicode
+from medaltriage.operators.keywords import keyword_matches, keyword_top_rows
 
-# Distinct keywords broadcast together in one pass over a table (a checked bound; more
-# keywords make more passes).
-KEYWORDS_PER_PASS = 200_000
+# Chunks that the route with the largest appetite fetches.
+MOST_CHUNKS = max(route[3] for route in ROUTES)
 
 
 def intent(question: Column, rules=INTENT_RULES, default: str = DEFAULT_INTENT) -> Column:
@@ -114,156 +107,28 @@ def corrected_keywords(probes: DataFrame, hits: DataFrame, limit: int = MAX_KEYW
             .select("question_id", F.coalesce("keywords", F.lit("")).alias("keywords")))
 
 
-# --- substring matching of keywords against a table ----------------------------------------
-
-def like_regex(keyword: str) -> re.Pattern:
-    """The regular expression of ``LIKE '%keyword%'``: ``_`` any one character, ``%`` any
-    run, everything else literal."""
-    parts = [".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in keyword]
-    return re.compile("".join(parts), re.DOTALL)
-
-
-def _keyword_top_rows(keywords: list, match_columns: list[str], sort_columns: list[str],
-                      ascending: list[bool], k: int, carry: list[str]):
-    """A ``mapInPandas`` function: for each keyword, its first ``k`` rows of each batch by
-    the sort order among rows where any match column LIKE-contains it (a ``None``
-    keyword matches every row).
-
-    Plain keywords are found with one Aho-Corasick automaton, so each row's text is
-    scanned once for all of them, and the scan of a batch stops as soon as every keyword
-    has its ``k`` rows.  Keywords holding LIKE wildcards use a regular expression each."""
-    literal = [kw for kw in keywords if kw is not None and "_" not in kw and "%" not in kw]
-    patterned = [kw for kw in keywords if kw is not None and ("_" in kw or "%" in kw)]
-    match_all = any(kw is None for kw in keywords)
-
-    def run(batches):
-        automaton = None
-        if literal:
-            automaton = ahocorasick.Automaton()
-            for kw in literal:
-                automaton.add_word(kw, kw)
-            automaton.make_automaton()
-        patterns = [(kw, like_regex(kw)) for kw in patterned]
-        for rows in batches:
-            if rows.empty:
-                continue
-            rows = rows.sort_values(sort_columns, ascending=ascending, na_position="first",
-                                    kind="mergesort").reset_index(drop=True)
-            picks: dict = {}
-            if match_all:
-                picks[None] = list(range(min(k, len(rows))))
-            if automaton is not None:
-                columns = [rows[c].to_numpy() for c in match_columns]
-                open_words = set(literal)
-                for i in range(len(rows)):
-                    found = set()
-                    for values in columns:
-                        text = values[i]
-                        if isinstance(text, str):
-                            for _, kw in automaton.iter(text):
-                                if kw in open_words:
-                                    found.add(kw)
-                    for kw in found:
-                        taken = picks.setdefault(kw, [])
-                        taken.append(i)
-                        if len(taken) >= k:
-                            open_words.discard(kw)
-                    if not open_words:
-                        break
-            for kw, pattern in patterns:
-                mask = np.zeros(len(rows), dtype=bool)
-                for c in match_columns:
-                    mask |= rows[c].str.contains(pattern, na=False).to_numpy(dtype=bool)
-                hits = list(np.flatnonzero(mask)[:k])
-                if hits:
-                    picks[kw] = hits
-            pieces = []
-            for kw, idx in picks.items():
-                if idx:
-                    piece = rows.loc[idx, carry].copy()
-                    piece.insert(0, "kw", kw)
-                    pieces.append(piece)
-            if pieces:
-                yield pd.concat(pieces, ignore_index=True)
-    return run
-
-
-def keyword_top_rows(kws: DataFrame, rows: DataFrame, match_columns: list[str], order: list[tuple[str, bool]],
-                     k: int, carry: list[str], schema: str,
-                     group_size: int = KEYWORDS_PER_PASS) -> DataFrame:
-    """(kw, carry...) for each distinct keyword in ``kws.kw``: its first ``k`` rows of
-    ``rows`` by ``order`` among those LIKE-matching the keyword on any match column.
-
-    The distinct keywords are broadcast in groups of at most ``group_size`` (a checked
-    bound); each group makes one pass over ``rows`` where they lie, with no shuffle of
-    ``rows``, and keeps only per-batch top-k candidates, which a window merges per
-    keyword.  ``rows`` must carry a unique ``row_id`` as its last order column."""
-    spark = rows.sparkSession
-    distinct = kws.select("kw").distinct()
-    first = [r.kw for r in distinct.limit(group_size + 1).collect()]
-    groups = 1 if len(first) <= group_size else max(1, -(-distinct.count() // group_size))
-    sort_columns = [c for c, _ in order]
-    ascending = [a for _, a in order]
-    needed = list(dict.fromkeys(carry + sort_columns + match_columns))
-    source = rows.select(*needed)
-    passes = []
-    for g in range(groups):
-        chosen = distinct if groups == 1 else distinct.filter(
-            F.pmod(F.xxhash64(F.coalesce("kw", F.lit(""))), F.lit(groups)) == g)
-        words = first if groups == 1 else [r.kw for r in chosen.collect()]
-        shared = spark.sparkContext.broadcast(words)
-        passes.append(source.mapInPandas(
-            _broadcast_runner(shared, match_columns, sort_columns, ascending, k, carry), f"kw string, {schema}"))
-    per_batch = passes[0]
-    for extra in passes[1:]:
-        per_batch = per_batch.unionByName(extra)
-    spark_order = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
-    return top_k_per(per_batch, ["kw"], spark_order, k, "_r").drop("_r")
-
-
-def _broadcast_runner(shared, match_columns, sort_columns, ascending, k, carry):
-    def run(batches):
-        yield from _keyword_top_rows(shared.value, match_columns, sort_columns, ascending, k, carry)(batches)
-    return run
-
-
-def question_keyword_rows(questions_with_keywords: DataFrame) -> DataFrame:
-    """(question_id, kw) for each keyword of each question; a question without keywords
-    gets one row with a NULL keyword, which matches every row."""
-    return questions_with_keywords.select(
-        "question_id",
-        F.explode(F.when(F.size("keywords") > 0, F.col("keywords").cast("array<string>"))
-                  .otherwise(F.array(F.lit(None).cast("string")))).alias("kw"))
-
-
-ERROR_MATCH_SCHEMA = ("row_id long, error_id string, timestamp timestamp_ntz, layer string, "
-                      "error_type string, error_message string, solution string, status string")
-ERROR_ORDER = [("timestamp", False), ("error_id", True), ("layer", True), ("error_type", True),
-               ("error_message", True), ("solution", True), ("status", True), ("row_id", True)]
-
-
-def error_rows(log: DataFrame) -> DataFrame:
-    """The searchable columns of the log with a row id, so repeated rows stay distinct."""
-    return log.select(F.monotonically_increasing_id().alias("row_id"), "error_id", "timestamp", "layer",
-                      "error_type", "error_message", "solution", "status")
-
-
-def errors_per_keyword(keywords: DataFrame, log_rows: DataFrame, k: int) -> DataFrame:
-    """(kw, row...) : each distinct keyword's ``k`` newest log rows (see
-    :func:`keyword_top_rows`); a NULL keyword stands for "no keywords"."""
-    return keyword_top_rows(keywords, log_rows, ["error_message", "error_type"], ERROR_ORDER, k,
-                            log_rows.columns, ERROR_MATCH_SCHEMA)
-
-
-def merge_matches(pairs: DataFrame, per_keyword: DataFrame, k: int) -> DataFrame:
-    """Each question's ``k`` newest rows among its keywords' lists; a row found by two
-    keywords counts once."""
-    candidates = (pairs.join(per_keyword, pairs["kw"].eqNullSafe(per_keyword["kw"])).drop("kw")
-                  .dropDuplicates(["question_id", "row_id"]))
-    spark_order = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in ERROR_ORDER]
-    ranked = top_k_per(candidates, ["question_id"], spark_order, k)
-    return ranked.select("question_id", F.col("rank").cast("int"), "error_id", "timestamp", "layer",
-                         "error_type", "error_message", "solution", "status")
+# --- matching questions to errors and documentation ----------------------------------------
+
+def keyword_rows(lists: DataFrame) -> DataFrame:
+    """``lists`` with a column ``kw``: a row for each of its ``keywords``; a list without any gets
+    one row with a NULL keyword, which matches every row."""
+    return lists.withColumn("kw", F.explode(
+        F.when(F.size("keywords") > 0, F.col("keywords")).otherwise(F.array(F.lit(None).cast("string")))))
+
+
+ERROR_COLUMNS = ["error_id", "timestamp", "layer", "error_type", "error_message", "solution", "status"]
+
+
+def _newest(row_id: str = "row_id") -> list[Column]:
+    ties = ["error_id", "layer", "error_type", "error_message", "solution", "status", row_id]
+    return [F.col("timestamp").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ties]]
+
+
+def errors_per_keyword(keywords: DataFrame, log: DataFrame, k: int) -> DataFrame:
+    """(kw, row_id, seven error columns): the ``k`` newest log rows for each distinct keyword.
+    Stored, so that the ids that tell repeated rows apart are drawn once."""
+    rows = log.select(F.monotonically_increasing_id().alias("row_id"), *ERROR_COLUMNS)
+    return keyword_top_rows(keywords, rows, ["error_message", "error_type"], _newest(), k).checkpoint(eager=True)
 
 
 def match_errors(question_keywords: DataFrame, log: DataFrame, k: int = 3,
@@ -272,31 +137,38 @@ def match_errors(question_keywords: DataFrame, log: DataFrame, k: int = 3,
     matching any of its keywords (LIKE on message or type; no keywords match every row).
     Repeated log rows each take a place.  ``per_keyword`` may pass lists computed once
     for a larger keyword set with at least ``k`` rows per keyword."""
-    pairs = question_keyword_rows(question_keywords)
+    lists = keyword_rows(question_keywords.select("keywords").distinct())
     if per_keyword is None:
-        per_keyword = errors_per_keyword(pairs, error_rows(log), k)
-    return merge_matches(pairs, per_keyword, k)
-
-
-CHUNK_MATCH_SCHEMA = "row_id long, id long, category string, text string"
-
-
-def chunks_per_keyword(keywords: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
-    """(kw, row_id, id, category, text): each distinct keyword's ``k`` smallest chunk ids
-    whose text or category LIKE-contains it."""
-    rows = chunks.select(F.col("id").alias("row_id"), "id", "category", "text")
-    return keyword_top_rows(keywords, rows, ["text", "category"], [("id", True), ("row_id", True)], k,
-                            ["row_id", "id", "category", "text"], CHUNK_MATCH_SCHEMA)
+        per_keyword = errors_per_keyword(lists, log, k)
+    found = spread_join(lists, per_keyword, "kw").drop("kw").dropDuplicates(["keywords", "row_id"])
+    ranked = top_k_per(found, ["keywords"], _newest(), k).withColumn("rank", F.col("rank").cast("int"))
+    return (spread_join(question_keywords.select("question_id", "keywords"), ranked, "keywords")
+            .select("question_id", "rank", *ERROR_COLUMNS))
 
 
-def keyword_doc_hits(question_keywords: DataFrame, chunks: DataFrame, k: int = 5,
-                     per_keyword: DataFrame | None = None) -> DataFrame:
+def keyword_doc_hits(question_keywords: DataFrame, chunks: DataFrame, k: int = 5) -> DataFrame:
     """(question_id, rank, id): per question the ``k`` smallest chunk ids whose text or
-    category LIKE-contains any keyword (no keywords match every chunk).  ``per_keyword``
-    may pass lists computed once with at least ``k`` chunks per keyword."""
-    pairs = question_keyword_rows(question_keywords)
-    per_kw = per_keyword if per_keyword is not None else chunks_per_keyword(pairs, chunks, k)
-    candidates = (pairs.join(per_kw.select("kw", "id"), pairs["kw"].eqNullSafe(per_kw["kw"]))
-                  .select("question_id", "id").distinct())
-    return top_k_per(candidates, ["question_id"], [F.col("id").asc()], k).select(
-        "question_id", F.col("rank").cast("int"), "id")
+    category LIKE-contains any keyword (no keywords match every chunk)."""
+    lists = keyword_rows(question_keywords.select("keywords").distinct())
+    per_keyword = keyword_top_rows(lists, chunks.select("id", "category", "text"), ["text", "category"], [F.col("id").asc()], k)
+    found = spread_join(lists, per_keyword.select("kw", "id"), "kw").select("keywords", "id").distinct()
+    ranked = top_k_per(found, ["keywords"], [F.col("id").asc()], k).withColumn("rank", F.col("rank").cast("int"))
+    return spread_join(question_keywords.select("question_id", "keywords"), ranked, "keywords").select("question_id", "rank", "id")
+
+
+def mentions(keywords: DataFrame, rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """(kw, count): rows with the keyword in any of ``columns``, ignoring case.  Equal texts are
+    searched once."""
+    texts = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+    return keyword_matches(keywords, texts, columns, ignore_case=True).groupBy("kw").agg(F.sum("_rows").alias(name))
+
+
+def question_coverage(questions: DataFrame, log: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per keyword that questions hold: the questions with it, and the logged errors and chunks
+    that mention it, 0 where none does."""
+    asked = (questions.select(F.explode(F.array_distinct(question_keywords(F.col("question")))).alias("kw"))
+             .groupBy("kw").agg(F.count(F.lit(1)).alias("questions")))
+    found = (asked.join(mentions(asked, log, ["error_message", "error_type"], "errors"), "kw", "left")
+             .join(mentions(asked, chunks, ["text", "category"], "chunks"), "kw", "left"))
+    return found.select(F.col("kw").alias("keyword"), "questions", F.coalesce("errors", F.lit(0)).alias("errors"),
+                        F.coalesce("chunks", F.lit(0)).alias("chunks"))

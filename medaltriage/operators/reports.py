@@ -23,12 +23,6 @@ def _state(col: str = "status") -> Column:
     return F.when(F.col(col) == "resolved", F.lit("resolved")).otherwise(F.lit("open"))
 
 
-def _ordered_join(entries: DataFrame, group: list[str], rank: str, text: str, name: str) -> DataFrame:
-    return (entries.groupBy(*group)
-            .agg(F.array_sort(F.collect_list(F.struct(F.col(rank), F.col(text)))).alias("_e"))
-            .select(*group, F.array_join(F.transform("_e", lambda e: e[text]), "").alias(name)))
-
-
 def error_report(errors: DataFrame, by: str = "layer") -> DataFrame:
     """One row per logged error: its section (a value of ``by``; NULL is one as well), the
     section's number of errors, the position in it from 1, newest first, and the entry as
@@ -78,40 +72,33 @@ def instruction(response_type: Column) -> Column:
     return F.coalesce(F.create_map(*pairs)[response_type], F.lit(INSTRUCTIONS["general"]))
 
 
-def chunk_section(doc_hits: DataFrame) -> DataFrame:
-    """(question_id, docs, doc_ids): ranked chunks as prompt text."""
+def chunk_section(doc_hits: DataFrame, group: str = "question_id") -> DataFrame:
+    """(group, docs, doc_ids): each group's ranked chunks as prompt text."""
     entry = F.format_string("%d) %s\n(filed under %s)\n", F.col("rank"), _text("text"), _text("category"))
-    section = _ordered_join(doc_hits.select("question_id", "rank", entry.alias("_t")), ["question_id"], "rank",
-                            "_t", "docs")
-    ids = (doc_hits.groupBy("question_id")
-           .agg(F.array_sort(F.collect_list(F.struct("rank", "id"))).alias("_i"))
-           .select("question_id", F.transform("_i", lambda e: e["id"]).alias("doc_ids")))
-    return section.join(ids, "question_id")
+    chunks = F.array_sort(F.collect_list(F.struct("rank", "id", entry.alias("entry"))))
+    return doc_hits.groupBy(group).agg(chunks.alias("_c")).select(
+        group, F.array_join(F.col("_c.entry"), "").alias("docs"), F.col("_c.id").alias("doc_ids"))
 
 
 def error_section(error_hits: DataFrame, limit: int = 5) -> DataFrame:
     """(question_id, errors, error_ids): at most ``limit`` errors per question."""
-    top = error_hits.filter(F.col("rank") <= limit)
     entry = F.format_string("%d) %s, %s in %s, %s: %s (remedy: %s)\n", F.col("rank"), _text("error_id"), _text("error_type"), _text("layer"),
                             _state(), _text("error_message"), _text("solution"))
-    section = _ordered_join(top.select("question_id", "rank", entry.alias("_t")), ["question_id"], "rank",
-                            "_t", "errors")
-    ids = (top.groupBy("question_id")
-           .agg(F.array_sort(F.collect_list(F.struct("rank", "error_id"))).alias("_i"))
-           .select("question_id", F.transform("_i", lambda e: e["error_id"]).alias("error_ids")))
-    return section.join(ids, "question_id")
+    errors = F.array_sort(F.collect_list(F.struct("rank", "error_id", entry.alias("entry"))))
+    return error_hits.filter(F.col("rank") <= limit).groupBy("question_id").agg(errors.alias("_e")).select(
+        "question_id", F.array_join(F.col("_e.entry"), "").alias("errors"), F.col("_e.error_id").alias("error_ids"))
 
 
-def quality_evidence(latest_snapshots: DataFrame) -> DataFrame:
-    """One row (kind 'quality_metrics', text) listing each dataset's latest snapshot."""
+def quality_evidence(latest_snapshots: DataFrame, worst: int = 20) -> DataFrame:
+    """One row (kind 'quality_metrics', text) with the latest snapshots of the ``worst`` datasets
+    by score, so that the text stays short enough for a prompt."""
     line = F.format_string("- %s: score %s (%s), %s of %s rows kept, at %s\n", _text("layer"),
                            _text("data_quality_score"), _text("band"), _text("silver_count"),
                            _text("bronze_count"), _text("metric_timestamp"))
-    rows = latest_snapshots.select(F.lit("quality_metrics").alias("kind"), F.col("layer").alias("_k"),
-                                   line.alias("_t"))
-    return (rows.groupBy("kind").agg(F.array_sort(F.collect_list(F.struct("_k", "_t"))).alias("_e"))
-            .select("kind", F.concat(F.lit("## Latest quality of each dataset\n"),
-                                     F.array_join(F.transform("_e", lambda e: e["_t"]), "")).alias("evidence_text")))
+    rows = (latest_snapshots.orderBy(F.col("data_quality_score").asc_nulls_first(), "layer").limit(worst)
+            .select(F.lit("quality_metrics").alias("kind"), F.struct(F.col("data_quality_score"), F.col("layer"), line.alias("line")).alias("_r")))
+    return (rows.groupBy("kind").agg(F.sort_array(F.collect_list("_r")).alias("_r"))
+            .select("kind", F.concat(F.lit("## Datasets of the lowest quality\n"), F.array_join(F.col("_r.line"), "")).alias("evidence_text")))
 
 
 def common_error_evidence(common: DataFrame) -> DataFrame:
@@ -128,24 +115,18 @@ def common_error_evidence(common: DataFrame) -> DataFrame:
                                      F.array_join(F.transform("_e", lambda e: e["t"]), "")).alias("evidence_text")))
 
 
-def build_prompts(routed: DataFrame, doc_hits: DataFrame, error_hits: DataFrame,
-                  evidence: DataFrame) -> DataFrame:
-    """(question_id, response_type, doc_ids, error_ids, prompt): the instruction for the
-    response type, ranked chunks, the question's table evidence, at most five errors,
-    then the question.  ``evidence`` holds one text per evidence kind (a few rows)."""
-    base = (routed.join(chunk_section(doc_hits), "question_id", "left")
-            .join(error_section(error_hits), "question_id", "left")
-            .join(F.broadcast(evidence), F.col("evidence") == F.col("kind"), "left"))
+def build_prompts(found: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``found`` with a ``prompt``: the instruction for the response type, the chunks (``docs``),
+    the table evidence the route asks for, the errors, then the question.  ``evidence`` holds one
+    short text per kind, at most two rows, so it is broadcast."""
+    base = found.join(F.broadcast(evidence), F.col("evidence") == F.col("kind"), "left")
     prompt = F.concat_ws(
         "\n",
         instruction(F.col("response_type")),
         F.when(F.col("docs").isNotNull(), F.concat(F.lit("## From the documentation\n"), F.col("docs"))),
         F.col("evidence_text"),
         F.when(F.col("errors").isNotNull(), F.concat(F.lit("## From the error log\n"), F.col("errors"))),
-        F.concat(F.lit("## Asked\n"), F.coalesce(F.col("question"), F.lit(""))))
-    empty_long = F.array().cast("array<bigint>")
-    empty_str = F.array().cast("array<string>")
-    return base.select("question_id", "response_type",
-                       F.coalesce("doc_ids", empty_long).alias("doc_ids"),
-                       F.coalesce("error_ids", empty_str).alias("error_ids"),
-                       prompt.alias("prompt"))
+        F.concat(F.lit("## Asked\n"), F.col("question")))
+    return base.withColumns({"doc_ids": F.coalesce("doc_ids", F.array().cast("array<bigint>")),
+                             "error_ids": F.coalesce("error_ids", F.array().cast("array<string>")),
+                             "prompt": prompt})

@@ -10,6 +10,7 @@ product; approximate search first routes questions and entries to k-means cells
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medaltriage.functions.blocks import cogroup_blocks, top_k_per
+from medaltriage.functions.text import strip_unicode
 
 EMBEDDING_DIM = 1024
 PROBE_BLOCK_ROWS = 1_000
@@ -161,7 +163,7 @@ def approx_similarity_search(questions: DataFrame, index: DataFrame, k: int = 10
 
 
 def embed_texts(df: DataFrame, text: str = "text", output: str = "embedding",
-                dim: int = 256) -> DataFrame:
+                dim: int = EMBEDDING_DIM) -> DataFrame:
     """Add a unit-length vector of hashed character trigram counts of ``text``.
 
     Built from Spark ML transformers (trigrams, feature hashing, L2 normalization), so
@@ -180,6 +182,22 @@ def embed_texts(df: DataFrame, text: str = "text", output: str = "embedding",
             .drop("_chars", "_grams", "_tf", "_unit"))
 
 
+def search_texts(queries: DataFrame, index: DataFrame, k: int = 10, embed: Callable[..., DataFrame] = embed_texts) -> DataFrame:
+    """(query, rank, id, score): the ``k`` indexed texts nearest to each distinct ``queries.query``
+    by the cosine of the vectors that ``embed`` makes of both; ties go to the smaller id.
+
+    ``embed(df, text, output)`` adds a vector of the column ``text`` as the column ``output``.
+    Texts whose vector is all zeros, such as blank ones, find nothing and are never found."""
+    entries = embed(index.select("id", "text"), "text", "vec").select("id", "vec")
+    # Stored, since the numbers that stand for the texts must not change between uses.
+    numbered = (queries.select("query").distinct().filter(strip_unicode(F.col("query")) != "")
+                .withColumn("question_id", F.monotonically_increasing_id()).checkpoint(eager=True))
+    probes = embed(numbered, "query", "vec").select("question_id", "vec")
+    used = F.exists("vec", lambda x: x != 0)
+    hits = nearest_ids(probes.filter(used), entries.filter(used), k)
+    return hits.join(numbered, "question_id").select("query", "rank", "id", "score")
+
+
 def sync_actions(source_chunks: DataFrame, index: DataFrame) -> DataFrame:
     """(doc_id, chunk_no, action) for every chunk key in the source or the index:
     'insert' (source only), 'delete' (index only), 'update' (texts differ; wins if the

@@ -82,21 +82,22 @@ def sync_index(spark: SparkSession, root: str, warehouse: str | None = None) ->
     return actions
 
 
-def rebuilt_index(source: DataFrame, index: DataFrame, actions: DataFrame) -> DataFrame:
-    """Index rows after a sync: unchanged entries keep their embedding, inserted and
-    updated chunks get new embeddings, deleted entries are gone."""
-    keep_keys = actions.filter(F.col("action") == "unchanged").select("doc_id", "chunk_no")
-    kept = index.withColumn("chunk_no", F.col("chunk_no").cast("long")).join(keep_keys, ["doc_id", "chunk_no"],
-                                                                              "left_semi")
-    kept = kept.dropDuplicates(["doc_id", "chunk_no"])
-    todo = (actions.filter(F.col("action").isin("insert", "update"))
-            .select("doc_id", F.col("chunk_no").alias("id")))
-    fresh = R.embed_texts(D.categorize_chunks(source.join(todo, ["doc_id", "id"], "left_semi")),
-                          dim=1024)
-    fresh_rows = fresh.select(
-        F.xxhash64("doc_id", "id").alias("id"), "doc_id", F.col("id").alias("chunk_no"), "category", "text",
-        "embedding", F.current_timestamp().cast("timestamp_ntz").alias("indexed_at"))
-    return kept.select(*fresh_rows.columns).unionByName(fresh_rows)
+def rebuilt_index(source: DataFrame, index: DataFrame, actions: DataFrame, embed=R.embed_texts,
+                  embedder: str = "character trigrams") -> DataFrame:
+    """Index rows after a sync, equal to those of a full rebuild but for ``indexed_at``.
+
+    Each row names its ``embedder``.  Unchanged entries of this embedder stay; inserted and
+    updated chunks, and those another embedder made, get new vectors; deleted entries are gone."""
+    key = ["doc_id", "chunk_no"]
+    if "embedder" not in index.columns:
+        index = index.withColumn("embedder", F.lit(None).cast("string"))
+    kept = (index.withColumn("chunk_no", F.col("chunk_no").cast("long")).filter(F.col("embedder") == embedder)
+            .join(actions.filter(F.col("action") == "unchanged").select(*key), key, "left_semi").dropDuplicates(key))
+    todo = source.withColumn("chunk_no", F.col("id").cast("long")).join(kept.select(*key), key, "left_anti")
+    fresh = embed(D.categorize_chunks(todo), "text", "embedding").select(
+        F.xxhash64("doc_id", "chunk_no").alias("id"), *key, "category", "text", "embedding",
+        F.current_timestamp().cast("timestamp_ntz").alias("indexed_at"), F.lit(embedder).alias("embedder"))
+    return kept.select(*fresh.columns).unionByName(fresh)
 
 
 def index_documents(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -181,6 +181,10 @@ def quarantine_error_log(spark: SparkSession, root: str, warehouse: str | None =
     return broken
 
 
+def suggest_solutions(spark: SparkSession, root: str) -> DataFrame:
+    return E.suggest_solutions(error_log(spark, root))
+
+
 # --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 NEWEST_FIRST_SQL = ("timestamp DESC, error_id ASC NULLS FIRST, pipeline_name ASC NULLS FIRST, "
@@ -267,3 +271,11 @@ ERROR_RESOLUTION_TIME_SQL = (
     "FROM f LEFT JOIN r ON f.error_id = r.error_id) "
     "SELECT error_type, COUNT(*) AS errors, COUNT(resolved_at) AS resolved_errors, AVG(hours) AS mean_hours, "
     "MEDIAN(hours) AS median_hours, MAX(hours) AS max_hours FROM h GROUP BY error_type")
+
+SUGGEST_SOLUTIONS_SQL = (
+    "WITH l AS (SELECT *, regexp_replace(lower(error_message), '[0-9]+', '#', 'g') AS m, "
+    "COALESCE(solution NOT IN ('', 'Under investigation'), false) AS solved FROM error_log), "
+    "k AS (SELECT error_type, m, solution, COUNT(*) AS n FROM l WHERE status = 'resolved' AND solved GROUP BY ALL), "
+    "b AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY error_type, m ORDER BY n DESC, solution) AS place FROM k) "
+    "SELECT l.error_id, l.timestamp, l.error_type, l.error_message, b.solution, COALESCE(b.n, 0) AS support "
+    "FROM l LEFT JOIN b ON l.error_type = b.error_type AND l.m = b.m AND b.place = 1 WHERE l.status = 'open' AND NOT l.solved")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medaltriage.functions.joins import spread_join
 from medaltriage.functions.rules import CORRECTION_VOCABULARY, GENERAL_FALLBACK_QUERY
 from medaltriage.operators import errors as E
 from medaltriage.operators import questions as N
@@ -44,28 +45,50 @@ def match_errors(spark: SparkSession, root: str) -> DataFrame:
     return N.match_errors(N.extract_keywords(chat_questions(spark, root)), error_log(spark, root), 3)
 
 
-def errors_with_retry(questions: DataFrame, keywords: DataFrame, log: DataFrame, index: DataFrame,
-                      k: int = 5, retry_k: int = 10, hits: DataFrame | None = None,
-                      per_keyword: DataFrame | None = None) -> DataFrame:
-    """(question_id, attempt, rank, error columns): error matches with ``k``; a question
-    whose keywords find nothing is retried once with keywords corrected from its ten
-    nearest chunks (``retry_k`` results), when those are non-empty and differ.
+def distinct_questions(questions: DataFrame) -> DataFrame:
+    """(question_id, question, keywords): each text asked once, under its smallest id; NULL is ''.
+    Popular questions are answered once and share the answer."""
+    text = F.coalesce("question", F.lit(""))
+    return (questions.groupBy(text.alias("question")).agg(F.min("question_id").alias("question_id"))
+            .select("question_id", "question", N.question_keywords(F.col("question")).alias("keywords")))
 
-    ``hits`` may pass precomputed nearest chunks (question_id, rank, category, text) and
-    ``per_keyword`` the log rows per keyword (at least ``retry_k`` each, covering the
-    question keywords and every correction term).  The first matches are checkpointed,
-    so the retry reads them instead of recomputing the search behind them."""
-    first = (N.match_errors(keywords, log, k, per_keyword).withColumn("attempt", F.lit("keywords"))
+
+def to_all_questions(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Answers to distinct questions, given to everyone who asked them."""
+    everyone = questions.select("question_id", F.coalesce("question", F.lit("")).alias("question"))
+    return spread_join(everyone, answers.drop("question_id"), "question").drop("question")
+
+
+def error_lists(asked: DataFrame, log: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` newest errors of every keyword that a search or its corrected retry may use."""
+    categories = index.select("category").distinct()
+    words = F.explode(F.array(*[F.lit(w) for w in CORRECTION_VOCABULARY]))
+    terms = (N.keyword_rows(asked.select("keywords").distinct()).select("kw")
+             .unionByName(categories.select(F.lower("category").alias("kw")))
+             .unionByName(asked.limit(1).select(words.alias("kw"))))
+    return N.errors_per_keyword(terms, log, k)
+
+
+def errors_with_retry(asked: DataFrame, log: DataFrame, index: DataFrame, k: int = 5, retry_k: int = 10,
+                      per_keyword: DataFrame | None = None, embed=R.embed_texts) -> DataFrame:
+    """(question_id, rank, error columns, attempt): error matches with ``k``; a question of
+    ``asked`` (question_id, question, keywords) whose keywords find nothing is retried once with
+    keywords corrected from the ten chunks nearest to its text (``retry_k`` results), when those
+    are non-empty and differ.
+
+    ``per_keyword`` may pass the lists of :func:`error_lists`.  The first matches are
+    checkpointed, so the retry reads them instead of repeating the search behind them."""
+    if per_keyword is None:
+        per_keyword = error_lists(asked, log, index, max(k, retry_k))
+    first = (N.match_errors(asked, log, k, per_keyword).withColumn("attempt", F.lit("keywords"))
              .checkpoint(eager=True))
-    missed = (keywords.filter(F.size("keywords") > 0)
+    missed = (asked.filter(F.size("keywords") > 0)
               .join(first.select("question_id").distinct(), "question_id", "left_anti"))
-    probes = questions.join(missed.select("question_id"), "question_id", "left_semi")
-    if hits is None:
-        hits = R.similarity_search(probes, index, 10)
-    hits = hits.filter(F.col("rank") <= 10).join(missed.select("question_id"), "question_id", "left_semi")
+    near = R.search_texts(missed.select(F.col("question").alias("query")), index, 10, embed)
+    hits = (near.join(index.select("id", "category", "text"), "id")
+            .join(missed.select("question_id", F.col("question").alias("query")), "query"))
     original = missed.select("question_id", F.array_join("keywords", " ").alias("_original"))
-    corrected = (N.corrected_keywords(probes.filter(F.col("question_vec").isNotNull()), hits)
-                 .join(original, "question_id")
+    corrected = (N.corrected_keywords(missed, hits).join(original, "question_id")
                  .filter((F.col("keywords") != "") & (F.col("keywords") != F.col("_original")))
                  .select("question_id", F.split(F.col("keywords"), " ").alias("keywords")))
     retry = N.match_errors(corrected, log, retry_k, per_keyword).withColumn("attempt", F.lit("corrected"))
@@ -74,8 +97,9 @@ def errors_with_retry(questions: DataFrame, keywords: DataFrame, log: DataFrame,
 
 def match_errors_with_retry(spark: SparkSession, root: str) -> DataFrame:
     questions = chat_questions(spark, root)
-    return errors_with_retry(questions, N.extract_keywords(questions), error_log(spark, root),
-                             chunk_vectors(spark, root))
+    asked = distinct_questions(questions).checkpoint(eager=True)
+    found = errors_with_retry(asked, error_log(spark, root), chunk_vectors(spark, root))
+    return to_all_questions(questions, found.join(asked.select("question_id", "question"), "question_id"))
 
 
 def _evidence(log: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -83,26 +107,22 @@ def _evidence(log: DataFrame, snapshots: DataFrame) -> DataFrame:
             .unionByName(P.common_error_evidence(E.common_errors(log, 5))))
 
 
-def _routed(questions: DataFrame) -> DataFrame:
-    keywords = N.question_keywords(F.col("question"))
-    return N.route_questions(questions).join(
-        questions.select("question_id", "question", keywords.alias("keywords")), "question_id")
-
+def document_sections(searches: DataFrame, index: DataFrame, embed=R.embed_texts) -> DataFrame:
+    """(search, docs, doc_ids): for each distinct ``search``, a struct of a document query and a
+    number of chunks ``k``, its nearest chunks as prompt text.  A query that the embedder makes
+    nothing of, such as a blank one, takes the chunks holding any of its words."""
+    wanted = searches.select("search", F.col("search.doc_query").alias("query"), F.col("search.k").alias("k")).distinct()
+    near = R.search_texts(wanted, index, N.MOST_CHUNKS, embed).select("query", "rank", "id").checkpoint(eager=True)
+    words = F.filter(F.split("query", " "), lambda w: w != "")
+    rest = wanted.join(near.select("query").distinct(), "query", "left_anti").select("query").distinct()
+    holding = (N.keyword_doc_hits(rest.select(F.col("query").alias("question_id"), words.alias("keywords")), index, N.MOST_CHUNKS)
+               .withColumnRenamed("question_id", "query"))
+    hits = wanted.join(near.unionByName(holding), "query").filter(F.col("rank") <= F.col("k"))
+    return P.chunk_section(hits.join(index.select("id", "category", "text"), "id"), "search")
 
-def _docs(routed: DataFrame, vector_hits: DataFrame, index: DataFrame, per_keyword: DataFrame) -> DataFrame:
-    """Ranked chunk ids per question: vector hits when the question has an embedding,
-    else keyword hits for the route's document query, ``k`` per route."""
-    vector = (vector_hits.join(routed.select("question_id", "k"), "question_id")
-              .filter(F.col("rank") <= F.col("k")).select("question_id", "rank", "id"))
-    rest = routed.join(vector.select("question_id").distinct(), "question_id", "left_anti")
-    words = F.filter(F.split(F.col("doc_query"), " "), lambda w: w != "")
-    keyword = (N.keyword_doc_hits(rest.select("question_id", words.alias("keywords")), index, 15, per_keyword)
-               .join(rest.select("question_id", "k"), "question_id").filter(F.col("rank") <= F.col("k"))
-               .select("question_id", "rank", "id"))
-    return vector.unionByName(keyword)
 
-
-def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: DataFrame) -> DataFrame:
+def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: DataFrame,
+           embed=R.embed_texts) -> DataFrame:
     """One row per question: intent, keywords, response type, the chunk and error ids
     used, and either a prompt or a no-result message.
 
@@ -112,62 +132,45 @@ def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: Da
     no-result message instead of a prompt; a general question without chunks or
     errors searches the documentation for a fixed fallback query instead.
 
-    The nearest chunks are searched once (15 per question, enough for every route and
-    for the retry's ten), the index and the log are each scanned once for all keywords,
-    and every search result is checkpointed, so no search is repeated."""
-    routed = _routed(questions).checkpoint(eager=True)
-    vector_hits = R.similarity_search(questions, index, 15).checkpoint(eager=True)
-    fallback_words = F.array(*[F.lit(w) for w in GENERAL_FALLBACK_QUERY.split()])
-    # One pass over the index serves every route's document query, the fallback query and
-    # queries without words (the NULL keyword, which matches every chunk).
-    spark = routed.sparkSession
-    doc_words = (routed.select(F.explode(F.split("doc_query", " ")).alias("kw")).filter(F.col("kw") != "")
-                 .unionByName(spark.createDataFrame([(w,) for w in GENERAL_FALLBACK_QUERY.split()] + [(None,)],
-                                                    "kw string")))
-    chunk_lists = N.chunks_per_keyword(doc_words, index, 15).checkpoint(eager=True)
-    docs = _docs(routed, vector_hits, index, chunk_lists)
-    needs_errors = routed.filter(F.col("evidence") == "matched_errors")
-    # One pass over the log serves the question keywords and every possible correction term.
-    terms = (N.question_keyword_rows(needs_errors.select("question_id", "keywords")).select("kw")
-             .unionByName(index.select(F.explode(N.correction_terms(F.col("category"), F.lit(""))).alias("kw")))
-             .unionByName(spark.createDataFrame([(w,) for w in CORRECTION_VOCABULARY], "kw string")))
-    error_lists = N.errors_per_keyword(terms, N.error_rows(log), 10).checkpoint(eager=True)
+    Each distinct question is answered once, each distinct document query is searched once,
+    and the log is searched once for all keywords.  ``embed`` makes the vectors of both the
+    chunks and the queries."""
+    asked = distinct_questions(questions)
+    search = F.struct("doc_query", "k")
+    routed = (N.route_questions(asked).join(asked, "question_id").withColumn("search", search).checkpoint(eager=True))
+    fallback = F.struct(F.lit(GENERAL_FALLBACK_QUERY).alias("doc_query"), F.lit(10).alias("k"))
+    sections = document_sections(routed.select("search").unionByName(routed.limit(1).select(fallback.alias("search"))),
+                                 index, embed).checkpoint(eager=True)
     # Specific errors: five matches, or a corrected retry with ten; general: three matches.
-    specific = needs_errors.filter(F.col("intent") == "specific_error").select("question_id", "keywords")
-    general = needs_errors.filter(F.col("intent") == "general").select("question_id", "keywords")
-    tried = errors_with_retry(questions, specific, log, index, hits=vector_hits, per_keyword=error_lists)
-    errors = (tried.unionByName(N.match_errors(general, log, 3, error_lists).withColumn("attempt", F.lit("keywords")))
-              .checkpoint(eager=True))
-    no_hits = (routed.filter(F.col("intent") == "general")
-               .join(docs.select("question_id").distinct(), "question_id", "left_anti")
-               .join(errors.select("question_id").distinct(), "question_id", "left_anti"))
-    fallback = (N.keyword_doc_hits(no_hits.select("question_id", fallback_words.alias("keywords")), index, 10,
-                                   chunk_lists)
-                .select("question_id", "rank", "id"))
-    doc_rows = docs.unionByName(fallback).join(index.select("id", "category", "text"), "id")
+    needs_errors = routed.filter(F.col("evidence") == "matched_errors")
+    lists = error_lists(needs_errors, log, index)
+    specific, general = needs_errors.filter(F.col("intent") == "specific_error"), needs_errors.filter(F.col("intent") == "general")
+    tried = errors_with_retry(specific, log, index, per_keyword=lists, embed=embed).drop("attempt")
+    errors = P.error_section(tried.unionByName(N.match_errors(general, log, 3, lists)))
     evidence = _evidence(log, snapshots).checkpoint(eager=True)
-    prompts = P.build_prompts(routed, doc_rows, errors, evidence)
-    has_metrics = evidence.select(F.count_if(F.col("kind") == "quality_metrics") > 0).scalar()
-    has_patterns = evidence.select(F.count_if(F.col("kind") == "common_errors") > 0).scalar()
-    out = (routed.select("question_id", "question", "intent", "keywords").join(prompts, "question_id")
-           .withColumn("_m", has_metrics).withColumn("_p", has_patterns))
-    low = F.lower(F.coalesce(F.col("question"), F.lit("")))
+    found = spread_join(routed.join(errors, "question_id", "left"), sections, "search", "left")
+    lost = (F.col("intent") == "general") & F.col("docs").isNull() & F.col("errors").isNull()
+    instead = sections.select("search", F.col("docs").alias("_docs"), F.col("doc_ids").alias("_ids"))
+    found = (spread_join(found.withColumn("search", F.when(lost, fallback)), instead, "search", "left")
+             .withColumns({"docs": F.coalesce("docs", "_docs"), "doc_ids": F.coalesce("doc_ids", "_ids")}))
+    out = P.build_prompts(found, evidence)
     no_errors = F.size("error_ids") == 0
-    stop = (F.when((F.col("intent") == "data_quality") & ~F.coalesce(F.col("_m"), F.lit(False)),
+    stop = (F.when((F.col("intent") == "data_quality") & F.col("evidence_text").isNull(),
                    F.lit("No data quality metrics are available yet."))
-            .when((F.col("intent") == "common_errors") & ~F.coalesce(F.col("_p"), F.lit(False)),
+            .when((F.col("intent") == "common_errors") & F.col("evidence_text").isNull(),
                   F.lit("No common error patterns found."))
-            .when((F.col("intent") == "specific_error") & no_errors & low.contains("today"),
+            .when((F.col("intent") == "specific_error") & no_errors & F.lower("question").contains("today"),
                   F.lit("No logged errors match today's question."))
             .when((F.col("intent") == "specific_error") & no_errors & (F.size("keywords") > 0),
                   F.concat(F.lit("No logged errors match the keywords: "), F.array_join("keywords", ", ")))
             .when((F.col("intent") == "specific_error") & no_errors, F.lit("No errors found."))
             .when((F.col("intent") == "documentation") & (F.size("doc_ids") == 0),
                   F.lit("No documentation found for this question.")))
-    return out.select(
-        "question_id", "intent", "keywords", "response_type", "doc_ids", "error_ids",
+    answers = out.select(
+        "question", "intent", "keywords", "response_type", "doc_ids", "error_ids",
         F.when(stop.isNull(), F.lit("prompt")).otherwise(F.lit("no_result")).alias("outcome"),
         F.coalesce(stop, F.col("prompt")).alias("text"))
+    return to_all_questions(questions, answers)
 
 
 def triage_questions(spark: SparkSession, root: str) -> DataFrame:
@@ -181,6 +184,11 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
         "question_id", "response_type", "doc_ids", "error_ids", F.col("text").alias("prompt"))
 
 
+def question_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Where logged errors and documentation say nothing about what users ask."""
+    return N.question_coverage(chat_questions(spark, root), error_log(spark, root), chunk_vectors(spark, root))
+
+
 def error_report(spark: SparkSession, root: str) -> DataFrame:
     """Every logged error as a Markdown entry, in one section per layer."""
     return P.error_report(error_log(spark, root), "layer")
@@ -265,3 +273,9 @@ MATCH_ERRORS_SQL = (
     "solution ASC NULLS FIRST, status ASC NULLS FIRST) AS rank FROM m) "
     "SELECT question_id, CAST(rank AS INTEGER) AS rank, error_id, timestamp, layer, error_type, error_message, "
     "solution, status FROM r WHERE rank <= 3")
+
+QUESTION_COVERAGE_SQL = (
+    f"WITH k AS (SELECT kw, COUNT(*) AS questions FROM (SELECT unnest(list_distinct({KEYWORDS_SQL})) AS kw FROM chat_questions) GROUP BY kw) "
+    "SELECT kw AS keyword, questions, "
+    "(SELECT COUNT(*) FROM error_log WHERE lower(error_message) LIKE '%' || kw || '%' OR lower(error_type) LIKE '%' || kw || '%') AS errors, "
+    "(SELECT COUNT(*) FROM chunk_vectors WHERE lower(text) LIKE '%' || kw || '%' OR lower(category) LIKE '%' || kw || '%') AS chunks FROM k")

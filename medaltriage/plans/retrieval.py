@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medaltriage.functions.joins import spread_join
 from medaltriage.operators import questions as N
 from medaltriage.operators import retrieval as R
 from medaltriage.sources.tables import source_table
@@ -59,6 +60,19 @@ def search_docs(spark: SparkSession, root: str) -> DataFrame:
     return doc_hits(chat_questions(spark, root), chunk_vectors(spark, root))
 
 
+def search_docs_by_text(spark: SparkSession, root: str, embed=R.embed_texts) -> DataFrame:
+    """(question_id, search, rank, id, score): the chunks nearest to each question by text alone,
+    for its own words (search 'question', 10 chunks) and for the document query of its route
+    (search 'route', as many chunks as the route takes)."""
+    questions = chat_questions(spark, root)
+    own = questions.select("question_id", F.lit("question").alias("search"), F.col("question").alias("query"), F.lit(10).alias("k"))
+    routed = N.route_questions(questions).select("question_id", F.lit("route").alias("search"), F.col("doc_query").alias("query"), "k")
+    searches = own.unionByName(routed)
+    hits = R.search_texts(searches, chunk_vectors(spark, root), N.MOST_CHUNKS, embed)
+    return (spread_join(searches, hits, "query").filter(F.col("rank") <= F.col("k"))
+            .select("question_id", "search", "rank", "id", "score"))
+
+
 # --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 SIMILARITY_SEARCH_SQL = (

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from medaltriage.operators import questions as N
+from medaltriage.operators.keywords import keyword_matches
 from medaltriage.plans import questions as PQ
 from medaltriage.schemas import CHAT_QUESTIONS, CHUNK_VECTORS, ERROR_LOG, QUALITY_METRICS
 
@@ -93,11 +95,32 @@ def test_triage_reaches_prompts_and_no_result_outcomes(spark):
     empty_metrics = spark.createDataFrame([], QUALITY_METRICS)
     out = {r.question_id: r for r in PQ.triage(q, log, index, empty_metrics).collect()}
     assert out[0].outcome == "prompt" and out[0].doc_ids == [1, 2]
+    nothing = {r.question_id: r for r in PQ.triage(q, log.limit(0), index.limit(0), empty_metrics).collect()}
+    assert {i: r.outcome for i, r in nothing.items()} == {i: "prompt" if i in (0, 6, 7) else "no_result" for i in range(8)}
+    assert "keywords" in nothing[4].text and "documentation" in nothing[5].text
     assert out[1].outcome == "prompt" and "Errors that come up most" in out[1].text
     assert out[2].outcome == "no_result"
     assert out[3].outcome == "prompt" and out[3].error_ids == ["E1"]
-    assert out[4].outcome == "no_result" and "keywords" in out[4].text
-    assert out[5].outcome == "no_result"
-    assert out[6].outcome == "prompt" and out[6].doc_ids == [1]
+    # Its keywords find nothing; those of the nearest chunks find the logged error.
+    assert out[4].outcome == "prompt" and out[4].error_ids == ["E1"]
+    # Any text has nearest chunks.
+    assert sorted(out[5].doc_ids) == sorted(out[6].doc_ids) == [1, 2]
     # No keywords at all: every chunk and every error qualifies.
     assert out[7].outcome == "prompt" and out[7].doc_ids == [1, 2] and out[7].error_ids == ["E1"]
+
+
+def test_keywords_match_as_like_does(spark):
+    words = ["null", "a_b", "___", "%", "x%z", "customer_id", "back\\slash", "é", "none", "ab", "-"]
+    texts = ["NULL null", "a-b and ab", "xyz", "customer id", "back\\slash", "café", "", None, "ab"]
+    keywords = spark.createDataFrame([(w,) for w in words] + [(None,), ("null",)], "kw string")
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = sorted((r.kw, r.id) for r in keyword_matches(keywords, rows, ["text"]).collect())
+    patterns = {w: re.compile("".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in w), re.DOTALL) for w in words}
+    assert found == sorted((w, i) for w in words for i, t in enumerate(texts) if t is not None and patterns[w].search(t))
+
+
+def test_answers_reach_everyone_who_asked_the_same(spark):
+    q = questions(spark, ["show null errors", None, "show null errors", ""])
+    asked = PQ.distinct_questions(q)
+    answers = asked.withColumn("answer", F.length("question"))
+    assert sorted((r.question_id, r.answer) for r in PQ.to_all_questions(q, answers.drop("keywords")).collect()) == [(0, 16), (1, 0), (2, 16), (3, 0)]

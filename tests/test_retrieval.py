@@ -123,7 +123,19 @@ def test_synced_index_equals_a_full_rebuild(spark):
     empty = spark.createDataFrame([], CHUNK_VECTORS)
     full = rebuilt_index(source, empty, R.sync_actions(source, empty))
     keys = lambda df: sorted((r.doc_id, r.chunk_no, r.text) for r in df.collect())
+    rows = lambda df: sorted(df.drop("indexed_at").collect(), key=lambda r: r.id)
+    assert rows(synced) == rows(full)
     assert keys(synced) == keys(full) == [(1, 1, "same"), (1, 2, "new text"), (2, 1, "added")]
     again = rebuilt_index(source, synced, R.sync_actions(source, synced))
     assert keys(again) == keys(full)
     assert {r.action for r in R.sync_actions(source, synced).collect()} == {"unchanged"}
+
+
+def test_half_a_text_finds_the_whole(spark, tables_dir):
+    index = PR.chunk_vectors(spark, f"{tables_dir}/sf0.01")
+    words = F.split(F.trim("text"), r"\s+")
+    halves = index.filter(F.size(words) >= 10).select(
+        "text", F.array_join(F.slice(words, F.lit(1), (F.size(words) / 2).cast("int")), " ").alias("query"))
+    hits = R.search_texts(halves, index, 10).join(index.select("id", "text"), "id").select("query", "text")
+    assert halves.join(hits, ["query", "text"], "left_semi").count() >= 0.9 * halves.count() > 0
+    assert R.search_texts(spark.createDataFrame([("",), (None,), (" ",)], "query string"), index).isEmpty()

@@ -44,13 +44,11 @@ def test_order_streams_survive_a_restart(spark, tmp_path):
     land(spark, all_rows[:60], RAW_ORDERS, landing)
     land(spark, all_rows[60:90], RAW_ORDERS, landing)
 
-    drops = []
 
     def run():
         SO.start_bronze(spark, landing, str(out / "bronze"), str(out / "ck_b")).awaitTermination()
-        silver_query = SO.start_silver(spark, str(out / "bronze"), str(out / "silver"), str(out / "ck_s"))
-        silver_query.awaitTermination()
-        drops.append(SO.dropped_rows(silver_query))
+        SO.start_silver(spark, str(out / "bronze"), str(out / "silver"), str(out / "ck_s")).awaitTermination()
+        SO.start_drop_counts(spark, str(out / "bronze"), str(out / "drops"), str(out / "ck_d")).awaitTermination()
         SO.start_daily_revenue(spark, str(out / "silver"), str(out / "gold"), str(out / "ck_g"),
                                state_partitions=4).awaitTermination()
     run()
@@ -63,7 +61,7 @@ def test_order_streams_survive_a_restart(spark, tmp_path):
     silver = spark.read.parquet(str(out / "silver")).drop("processed_date")
     expected_silver = build_silver_drop(O.bronze_orders(raw), BASE).drop("processed_date")
     assert rows(silver) == rows(expected_silver)
-    totals = {name: sum(d.get(name, 0) for d in drops) for name in ("bronze_rows", "valid_amount", "valid_customer")}
+    totals = SO.dropped_rows(spark, str(out / "drops")).drop("cancelled_or_no_status").first().asDict()
     candidates = O.bronze_orders(raw).filter(F.col("status") != "cancelled")
     assert totals == {"bronze_rows": 160,
                       "valid_amount": candidates.filter(~F.coalesce(F.col("amount") > 0, F.lit(False))).count(),
