@@ -49,11 +49,14 @@ def log_errors(errors: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def search_errors(log: DataFrame, keywords: list[str], limit: int = 10,
-                  layer: str | None = None) -> DataFrame:
+                  layer: str | None = None, ignore_case: bool = False) -> DataFrame:
     """The newest ``limit`` rows whose message or type is ``LIKE '%kw%'`` for any keyword
-    (case-sensitive, ``_`` a wildcard; no keywords match every row), optionally only
+    (case-sensitive unless ``ignore_case``, ``_`` a wildcard; no keywords match every row), optionally only
     rows of one exact ``layer``, without ``pipeline_name``."""
-    rows = log.filter(like_any_literal([F.col("error_message"), F.col("error_type")], keywords))
+    searched = [F.col("error_message"), F.col("error_type")]
+    if ignore_case:
+        searched, keywords = [F.lower(c) for c in searched], [kw.lower() for kw in keywords]
+    rows = log.filter(like_any_literal(searched, keywords))
     if layer is not None:
         rows = rows.filter(F.col("layer") == layer)
     return rows.orderBy(*newest_first()).limit(limit).select(*SEARCH_COLUMNS)

@@ -38,6 +38,7 @@ def test_stats_and_groups(spark):
 def test_keyword_search_is_case_sensitive_like(spark):
     found = lambda words, **more: [r.error_id for r in E.search_errors(log(spark), words, **more).collect()]
     assert found(["store_id"]) == ["E-e", "E-c"] and found(["store_id"], layer="silver") == ["E-e"]
+    assert found(["nulls"], ignore_case=True) == found(["NULLS"], ignore_case=True) == ["E-c"]
     assert found(["nulls"]) == [] and found(["NULLs"]) == ["E-c"] and found(["Empty"]) == ["E-d"]
     assert found(["store?id"]) == [] and found([]) == ["E-e", "E-d", "E-c", "E-a", "E-b", "E-b"]
 
