@@ -2,12 +2,13 @@
 
 Each source gets a target number of words.  Its documents are taken whole as many times as
 all of them fit; the rest of the target is a sample of fixed size: documents are ranked by
-random odds divided by their inclusion odds, and the first ones are taken.
+random odds divided by their inclusion odds, and are taken in this order wherever they still fit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from medaltriage.llm.staging import stage
 
 #: Slices of the ranking whose words are summed before the slice at its cut is ranked row by row.
 SLICES = 65_536
-#: Documents taken one by one in each source after the ranking was cut.
-GAP_ROUNDS = 3
 
 
 def word_count(text: str) -> Column:
@@ -54,55 +53,80 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most
     copies counted).  Null and empty texts have size 0 and no copies.  Rows repeating both id
     and size are taken alike.  Reruns give the same mix.
 
-    The ranking is never gathered: words are summed in slices of it, and only the slice where
-    the target is met is ranked row by row.  What is then still missing goes to the few
-    documents whose sizes come closest to it.
+    A document larger than what is still missing is passed over, and those ranked after it are
+    tried.  Once nothing fits, the smallest document left may replace taken ones, ranked last
+    first, if that brings the source nearer to its target.
     """
     liked = F.greatest(F.coalesce(F.col(preference).cast("double"), F.lit(1.0)), F.lit(1e-6)) if preference else F.lit(1.0)
-    sized = stage(documents.select(F.col("doc_id").cast("long"), "source", word_count("text").alias("size"), liked.alias("liked")), "sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
-    same = sized["source"].eqNullSafe(targets["source"])
+    sized = stage(documents.select(F.col("doc_id").cast("long"), "source", word_count("text").alias("size"), liked.alias("liked"))
+                  .groupBy("doc_id", "source", "size", "liked").agg(F.count(F.lit(1)).alias("rows"))
+                  .withColumn("words", F.col("size") * F.col("rows")), "sizes")
+    targets = source_targets(sized.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
     share = F.col("target") / F.col("source_size")
+    targets = stage(targets.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(share + 1e-12)).otherwise(0))
+                    .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))), "targets")
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    ranked = (sized.join(targets, same).drop(targets["source"])
-              .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(share + 1e-12)).otherwise(0))
-              .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
-              .withColumn("part", F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), F.col("rest") / F.greatest("source_size", F.lit(1)))))
-              .withColumn("odds", chance / (1 - chance) / (F.col("part") / (1 - F.col("part")) * F.col("liked")))
-              .withColumn("place", F.col("odds") / (1 + F.col("odds")))
-              .withColumn("slice", (F.col("place") * SLICES).cast("int")))
-    slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-    through = Window.partitionBy("source").orderBy("slice")
-    cuts = stage(slices.withColumn("through", F.sum("words").over(through)).filter("through > rest")
-                 .groupBy("source").agg(F.min(F.struct("slice", (F.col("through") - F.col("words")).alias("before"))).alias("cut"))
-                 .select(F.col("source").alias("cut_source"), "cut.*").withColumnRenamed("slice", "cut_slice"), "cuts")
-    placed = ranked.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-    # Rows of the slice at the cut, ranked one by one; other rows are settled by their slice.
-    at_cut = placed.filter("slice = cut_slice").withColumn(
-        "sum", F.sum("size").over(Window.partitionBy("source").orderBy("place", "doc_id")) + F.col("before"))
-    settled = stage(placed.filter("cut_slice IS NULL OR slice != cut_slice")
-                    .withColumn("extra", F.coalesce(F.col("slice") < F.col("cut_slice"), F.col("rest") > 0))
-                    .unionByName(at_cut.withColumn("extra", F.col("sum") <= F.col("rest")).drop("sum"))
-                    .select("doc_id", "source", "size", "source_size", "target", "whole", "rest", "extra"), "mix")
-    for _ in range(GAP_ROUNDS):
-        settled = stage(fill_gap(settled), "mix")
+    ranked = stage(sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+                   .withColumn("part", F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), F.col("rest") / F.greatest("source_size", F.lit(1)))))
+                   .withColumn("odds", chance / (1 - chance) / (F.col("part") / (1 - F.col("part")) * F.col("liked")))
+                   .withColumn("place", F.col("odds") / (1 + F.col("odds"))).drop("liked", "part", "odds"), "ranking")
+    chosen, missing = take_fitting(ranked, targets.select("source", F.col("rest").alias("missing")))
+    settled = exchange_last(stage(chosen.withColumnRenamed("fits", "extra"), "mix"), missing)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra").cast("long")).otherwise(0).cast("long")
-    return settled.withColumn("copies", copies).select(
+    return settled.withColumn("copies", copies).withColumn("_row", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "doc_id", "size", "source", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def fill_gap(settled: DataFrame) -> DataFrame:
-    """Also takes, in each source that still lacks words, the one document left whose size
-    comes closest to what is missing, if that brings the source nearer to its target."""
-    missing = settled.groupBy("source").agg(
-        (F.first("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))
-    last = (settled.filter("NOT extra AND size > 0").join(missing, settled["source"].eqNullSafe(missing["source"])).drop(missing["source"])
-            .filter("abs(missing - size) < missing").groupBy("source")
-            .agg(F.min(F.struct(F.abs(F.col("missing") - F.col("size")), F.col("doc_id"), F.col("size"))).alias("last"))
-            .select(F.col("source").alias("_source"), F.col("last.doc_id").alias("_id"), F.col("last.size").alias("_size")))
-    chosen = F.coalesce((F.col("doc_id") == F.col("_id")) & (F.col("size") == F.col("_size")), F.lit(False))
-    return (settled.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("extra", F.col("extra") | chosen).drop("_source", "_id", "_size"))
+def take_fitting(ranked: DataFrame, room: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Goes through each source's documents by place and takes those that fit what is missing.
+
+    Reads source, place, doc_id, size and words, and (source, missing).  Returns the documents
+    with ``fits``, and (source, missing) after it.
+
+    The ranking is never gathered: words are summed in slices of it, and only the slice where
+    they exceed what is missing is ranked row by row.  The document found there is passed over,
+    and the next round goes on behind it with the documents that fit the rest, until none does.
+    """
+    spot = F.struct("place", "doc_id", "size")
+    placed = ranked.filter("words > 0").select("source", "words", spot.alias("spot"), (F.col("place") * SLICES).cast("int").alias("slice"))
+    state = room.select(F.col("source").alias("of"), "missing", F.lit(None).cast(placed.schema["spot"].dataType).alias("until"))
+    rounds = [stage(state.withColumn("after", F.col("until")).withColumn("room", F.lit(0.0)), "round")]
+    state = rounds[0].select("of", "missing", F.col("until").alias("after"))
+    while not state.isEmpty():
+        open_ = placed.join(state, F.col("source").eqNullSafe(F.col("of"))).filter("words <= missing AND (after IS NULL OR spot > after)")
+        through = F.sum("words").over(Window.partitionBy("of").orderBy("slice"))
+        sums = (open_.groupBy("of", "slice").agg(F.sum("words").alias("words"), F.first("missing").alias("room"), F.first("after").alias("after"))
+                .withColumn("through", through).groupBy("of").agg(
+                    F.first("room").alias("room"), F.first("after").alias("after"), F.max("through").alias("all"),
+                    F.min(F.when(F.col("through") > F.col("room"), F.struct("slice", (F.col("through") - F.col("words")).alias("before")))).alias("cut")))
+        cuts = sums.filter("cut IS NOT NULL").select(F.col("of").alias("cut_of"), "cut.*").withColumnRenamed("slice", "cut_slice")
+        passed = (open_.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")) & (F.col("slice") == F.col("cut_slice")))
+                  .withColumn("sum", F.col("before") + F.sum("words").over(Window.partitionBy("of").orderBy("spot")))
+                  .filter("sum > missing").groupBy(F.col("of").alias("passed_of"))
+                  .agg(F.min(F.struct("spot", (F.col("sum") - F.col("words")).alias("taken"))).alias("passed")))
+        rounds.append(stage(sums.join(passed, F.col("of").eqNullSafe(F.col("passed_of")), "left").select(
+            "of", (F.col("room") - F.coalesce("passed.taken", "all")).alias("missing"), F.col("passed.spot").alias("until"), "after", "room"), "round"))
+        state = rounds[-1].filter("until IS NOT NULL").select("of", "missing", F.col("until").alias("after"))
+    steps = stage(reduce(DataFrame.unionByName, rounds).groupBy("of").agg(
+        F.min("missing").alias("missing"), F.collect_list(F.struct("after", "until", "room")).alias("steps")), "steps")
+    fits = F.exists("steps", lambda s: (F.col("words") <= s["room"]) & (s["after"].isNull() | (spot > s["after"])) & (s["until"].isNull() | (spot < s["until"])))
+    return (ranked.join(steps.select("of", "steps"), F.col("source").eqNullSafe(F.col("of")), "left")
+            .withColumn("fits", F.coalesce((F.col("words") > 0) & fits, F.lit(False))).drop("of", "steps"), steps.select(F.col("of").alias("source"), "missing"))
+
+
+def exchange_last(settled: DataFrame, missing: DataFrame) -> DataFrame:
+    """Also takes, in each source that still lacks words, the smallest document left, and gives
+    back taken ones that fit the excess, if that brings the source nearer to its target."""
+    turned = settled.withColumn("place", 1 - F.col("place"))
+    last = F.struct(F.col("size") * F.col("rows"), "place", "doc_id", "size")
+    lacking = missing.filter("missing >= 1").select(F.col("source").alias("of"), F.col("missing").alias("lack"))
+    added = stage(turned.filter("NOT extra AND words > 0").join(lacking, F.col("source").eqNullSafe(F.col("of")))
+                  .groupBy("of").agg(F.min(last).alias("added"), F.first("lack").alias("lack"), F.min(F.col("words") - F.col("lack")).alias("excess")), "added")
+    back, excess = take_fitting(turned.withColumn("words", F.when(F.col("extra"), F.col("words")).otherwise(0)),
+                                added.select(F.col("of").alias("source"), F.col("excess").alias("missing")))
+    better = (added.join(excess, F.col("of").eqNullSafe(F.col("source"))).filter("missing < lack").select("of", "added"))
+    return (back.join(better, F.col("source").eqNullSafe(F.col("of")), "left")
+            .withColumn("extra", F.when(F.col("added").isNull(), F.col("extra")).otherwise((F.col("extra") & ~F.col("fits")) | (last == F.col("added")))))
 
 
 def word_shares(documents: DataFrame) -> DataFrame:

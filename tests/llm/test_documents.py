@@ -97,6 +97,16 @@ def test_mix_reaches_targets_without_too_many_copies(spark):
     assert mix_sources(documents(spark, [])).count() == 0 and mix_sources(documents(spark, [None])).first().taken == 0
 
 
+def test_mix_reaches_targets_past_very_long_documents(spark):
+    r = random.Random(6)
+    sizes = [(source, n) for source in "abcdefgh" for n in [60_000, *(r.randint(50, 200) for _ in range(500))]]
+    docs = spark.createDataFrame([(i, source, n) for i, (source, n) in enumerate(sizes)], "doc_id long, source string, n int")
+    rows = mix_sources(docs.selectExpr("doc_id", "source", "repeat('a ', n) AS text"), (1, 2, 3)).collect()
+    for source in "abcdefgh":
+        own = [x for x in rows if x.source == source]
+        assert abs(sum(x.taken for x in own) - own[0].target) <= 0.002 * own[0].target
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 1_000), ("b", 10), ("c", 90)], "source string, source_size long")
     found = {x.source: x.target for x in source_targets(sizes).collect()}
