@@ -36,6 +36,11 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+#: Lines that are blank but for comment signs part paragraphs; sentences end with a sign and a space.
+BLANK_LINE, SENTENCE_END = r"\n[ \t\r*#/;%-]*(?=\n)", r"(?<=[.!?])\s+"
+#: A word, and a word with the signs behind it.
+WORD, TOKEN = r"[\p{L}\p{N}]+", r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
+
 
 def bigrams(text: Column) -> Column:
     """Distinct pairs of neighbouring words of the text, in lower case and without signs."""
@@ -57,11 +62,39 @@ def telling_words(templates: list[list[str]], ratio: float) -> list[str]:
     return sorted(chosen)
 
 
+def dice(pairs: Column, known: Column) -> Column:
+    return 2 * F.size(F.array_intersect(pairs, known)) / (F.size(pairs) + F.size(known))
+
+
+def notices_in_windows(told: DataFrame, known: DataFrame, words: list[str], least: float) -> DataFrame:
+    """(doc_id, licence, similarity, passage) of notices amid other words.
+
+    Each telling word of a text is laid over the same word of each notice, and as many words as
+    the notice has are compared with it.  Of the notices that fit around one word, the most
+    similar counts."""
+    tokens = F.regexp_extract_all("notice", F.lit(TOKEN), F.lit(0))
+    word = lambda token: F.lower(F.regexp_extract(token, WORD, 0))
+    laid = (known.select("place", "licence", bigrams(F.col("notice")).alias("known"), F.size(tokens).alias("length"), F.posexplode(tokens).alias("at", "token"))
+            .withColumn("word", word(F.col("token"))).filter(F.col("word").isin(words)).drop("token"))
+    reach = known.agg(F.max(F.size(tokens))).first()[0] or 0
+    margin = F.array_repeat(F.lit(""), reach)
+    texts = told.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"),
+                        F.concat(margin, F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)), margin).alias("padded"))
+    spots = F.filter(F.transform("words", lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("i"))), lambda x: x["word"].isin(words))
+    around = texts.select("doc_id", F.inline(F.transform(spots, lambda x: F.struct(
+        x["word"].alias("word"), F.slice("padded", x["i"] + 1, F.lit(2 * reach)).alias("around"))))).distinct()
+    passage = F.array_join(F.slice("around", reach + 1 - F.col("at"), F.col("length")), "")
+    return (around.join(F.broadcast(laid), "word").withColumn("passage", F.regexp_replace(passage, r"\s+$", ""))
+            .withColumn("similarity", dice(bigrams(F.col("passage")), F.col("known"))).filter(F.col("similarity") >= least)
+            .groupBy("doc_id", "around").agg(F.max(F.struct("similarity", (-F.col("place")).alias("place"), "licence", "passage")).alias("best"))
+            .select("doc_id", "best.licence", "best.similarity", "best.passage"))
+
+
 def find_licences(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.8) -> DataFrame:
     """Licence notices in whole texts: doc_id, licence, similarity and passage.
 
-    Compares each paragraph (lines up to a blank one) and each of its lines with every notice
-    of a fitting size, and returns the most similar notice where the Dice coefficient reaches
+    Compares each paragraph (lines up to a blank one), its lines and its sentences with every
+    notice of a fitting size, and words around telling ones with the notices that hold them.  Returns the most similar notice where the Dice coefficient reaches
     ``least``; of equal ones the first in ``notices``.  A document has one row for each licence,
     with the passage closest to a notice; one without notices, null or empty has none.  Rows
     without an id count as one document.
@@ -77,17 +110,20 @@ def find_licences(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     fewest, most = (f(len(pairs) for _, _, pairs in templates) for f in (min, max))
 
     words = telling_words([pairs for _, _, pairs in templates], ratio)
-    lowered = F.lower("text")
-    told = documents.select("doc_id", "text").filter(reduce(or_, (F.contains(lowered, F.lit(w)) for w in words)))
-    paragraphs = told.select("doc_id", F.explode(F.split("text", r"\n[ \t\r]*\n")).alias("paragraph"))
-    lines = F.split("paragraph", "\n")
-    passages = paragraphs.select("doc_id", F.explode(F.when(F.size(lines) > 1, F.concat(lines, F.array("paragraph"))).otherwise(lines)).alias("passage"))
+    # As an array's element, the text is put in lower case once and not for each word.
+    tells = lambda text: F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, (F.contains(lowered, F.lit(w)) for w in words)))
+    told = documents.select("doc_id", "text").filter(tells("text"))
+    paragraphs = told.select("doc_id", F.explode(F.split("text", BLANK_LINE)).alias("paragraph")).filter(tells("paragraph"))
+    passages = paragraphs.select("doc_id", F.explode(F.array_distinct(F.concat(
+        F.array("paragraph"), F.split("paragraph", "\n"), F.split("paragraph", SENTENCE_END)))).alias("passage")).filter(tells("passage"))
     size = F.size("pairs")
     sized = (passages.withColumn("pairs", bigrams(F.col("passage"))).filter((size >= ratio * fewest) & (size <= most / ratio))
              .withColumn("met", F.filter("pairs", lambda pair: pair.isin(vocabulary))).filter(2 * F.size("met") >= least * (size + fewest)))
     scores = [F.when((size >= ratio * len(pairs)) & (size <= len(pairs) / ratio), F.struct(
         (2 * F.size(F.array_intersect("met", F.array(*map(F.lit, pairs)))) / (size + len(pairs))).alias("similarity"),
         F.lit(-place).alias("place"), F.lit(licence).alias("licence"))) for place, licence, pairs in templates]
-    return (sized.withColumn("best", F.array_max(F.array(*scores))).filter(F.col("best.similarity") >= least)
-            .groupBy("doc_id", "best.licence").agg(F.max(F.struct("best.similarity", "passage")).alias("found"))
-            .select("doc_id", "licence", "found.*"))
+    whole = sized.withColumn("best", F.array_max(F.array(*scores))).filter(F.col("best.similarity") >= least).select(
+        "doc_id", "best.licence", "best.similarity", "passage", F.lit(True).alias("whole"))
+    amid = notices_in_windows(told, known, words, least).withColumn("whole", F.lit(False))
+    return (whole.unionByName(amid).groupBy("doc_id", "licence").agg(F.max(F.struct("similarity", "whole", "passage")).alias("found"))
+            .select("doc_id", "licence", "found.similarity", "found.passage"))

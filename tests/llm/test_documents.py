@@ -12,7 +12,7 @@ import pytest
 
 from medaltriage.llm import backtracking_bpe as bpe
 from medaltriage.llm import personal_data as pd_
-from medaltriage.llm.licences import find_licences
+from medaltriage.llm.licences import NOTICES, find_licences
 from medaltriage.llm.mixing import mix_sources, source_targets
 from medaltriage.llm.near_duplicates import estimated_jaccard, near_duplicates, registers
 from medaltriage.llm.quality import keep_good, learn_quality, quality_scores
@@ -129,6 +129,18 @@ def test_licences_in_lines_and_paragraphs(spark):
     assert find_licences(documents(spark, [])).count() == 0
 
 
+def test_licences_amid_other_words(spark):
+    mit = next(text for licence, text in NOTICES if text.startswith("Permission is hereby granted")).split()
+    header = "\n".join([" * Copyright (c) 2020 Some Author", " *", *(" * " + " ".join(mit[i: i + 9]) for i in range(0, len(mit), 9)), " *",
+                        " * The above notice shall be included in all copies.", " *", " * " + "More words on the file. " * 20])
+    texts = ["This project is licensed under the MIT License - see the LICENSE file for details.",
+             "The text was found online. Licensed under the Apache License, Version 2.0. It has three parts and an index.", header,
+             header.replace(" *\n", " * and\n"), "See also: this work is licensed under the GNU General Public License, version 3, as are its parts and all that comes with it.",
+             "Our own version of the public software is released under a licence of its own, subject to conditions."]
+    found = sorted((x.doc_id, x.licence, round(x.similarity, 2)) for x in find_licences(documents(spark, texts)).collect())
+    assert found == [(0, "MIT", 1.0), (1, "Apache-2.0", 1.0), (2, "MIT", 1.0), (3, "MIT", 1.0), (4, "GPL-3.0", 1.0)]
+
+
 def test_patterns_equal_plain_expressions():
     r = random.Random(4)
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
