@@ -14,6 +14,8 @@ from medaltriage.llm.near_duplicates import near_duplicates as link_documents
 from medaltriage.llm.near_vectors import near_vectors
 from medaltriage.llm.personal_data import personal_data_digests
 from medaltriage.llm.quality import quality_scores
+from medaltriage.llm.quality_rules import judge_texts
+from medaltriage.llm.vector_codes import vector_codes
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -66,3 +68,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     embeddings = table(spark, root, "embeddings")
     return search(embeddings.filter("vec_id % 20 = 0"), embeddings, k=20)
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """A code of four bytes for every embedding, with its error."""
+    return vector_codes(table(spark, root, "embeddings"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's verdict under rules that follow its language and source."""
+    return judge_texts(table(spark, root, "documents"))
