@@ -8,7 +8,9 @@ predicate is false or NULL.  Every check over a table is one aggregate with one
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from pyspark.sql import functions as F
 from medaltriage.functions.ids import ntz_literal, time_stamp_text
 from medaltriage.functions.rules import EXPECTATION_VIOLATION_PREFIX
 
-# Rule tables are configuration; a larger one is refused rather than collected.
-MAX_RULES = 10_000
+# Rules evaluated by one aggregate; more rules take several.
+RULES_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -47,19 +49,23 @@ def load_rules(rules: DataFrame, dataset: str, actions: tuple[str, ...] | None =
     selected = rules.filter((F.col("dataset") == dataset) & F.col("enabled"))
     if actions is not None:
         selected = selected.filter(F.col("action").isin(list(actions)))
-    rows = (selected.select("rule_name", "predicate", "action").orderBy("rule_name")
-            .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules for {dataset}")
+    rows = selected.select("rule_name", "predicate", "action").orderBy("rule_name").collect()
     return [Rule(r.rule_name, r.predicate, r.action) for r in rows]
 
 
+def _in_groups(rules: list[Rule], evaluate: Callable[[list[Rule]], DataFrame]) -> DataFrame:
+    """``evaluate``'s rows for all rules, ``RULES_AT_ONCE`` at a time."""
+    return reduce(DataFrame.unionByName, [evaluate(rules[i: i + RULES_AT_ONCE]) for i in range(0, max(len(rules), 1), RULES_AT_ONCE)])
+
+
 def violation_counts(df: DataFrame, rules: list[Rule]) -> dict[str, int]:
-    """Rows violating each rule, from one aggregate over ``df``."""
-    if not rules:
-        return {}
-    row = df.agg(*[F.count_if(r.violated()).alias(f"r{i}") for i, r in enumerate(rules)]).first()
-    return {r.name: int(row[f"r{i}"]) for i, r in enumerate(rules)}
+    """Rows violating each rule, counted by aggregates over ``df``."""
+    counts = {}
+    for start in range(0, len(rules), RULES_AT_ONCE):
+        own = rules[start: start + RULES_AT_ONCE]
+        row = df.agg(*[F.count_if(r.violated()).alias(f"r{i}") for i, r in enumerate(own)]).first()
+        counts |= {r.name: int(row[f"r{i}"]) for i, r in enumerate(own)}
+    return counts
 
 
 def expect_or_fail(df: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -98,6 +104,8 @@ def drop_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
 def expect_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """(rule_name, action, passed, failed) for every rule, keeping all rows: one
     aggregate, then one row per rule."""
+    if len(rules) > RULES_AT_ONCE:
+        return _in_groups(rules, lambda own: expect_report(df, own))
     total = F.count(F.lit(1))
     counts = df.agg(total.alias("_total"),
                     *[F.count_if(r.violated()).alias(f"r{i}") for i, r in enumerate(rules)])
@@ -121,6 +129,8 @@ def violations_to_errors(df: DataFrame, rules: list[Rule], now: dt.datetime,
     smallest offending key.  One aggregate over ``df`` computes every rule."""
     if not rules:
         return df.sparkSession.createDataFrame([], _VIOLATION_SCHEMA)
+    if len(rules) > RULES_AT_ONCE:
+        return _in_groups(rules, lambda own: violations_to_errors(df, own, now, key, layer, pipeline_name))
     aggs = []
     for i, r in enumerate(rules):
         aggs += [F.count_if(r.violated()).alias(f"c{i}"),

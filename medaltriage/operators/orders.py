@@ -82,14 +82,15 @@ def split_refunds(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return orders.filter(F.col("amount") > 0), orders.filter(F.col("amount") < 0)
 
 
-def cents(amount: Column) -> Column:
-    """An amount in whole cents, so sums are exact and independent of row order."""
-    return F.round(amount * 100).cast("long")
+def exact(amount: Column) -> Column:
+    """An amount as a decimal, so sums are exact and independent of row order.  Amounts that
+    are no numbers (NaN) or infinite become NULL: they count as missing."""
+    return amount.try_cast("decimal(28,6)")
 
 
 def money_sum(amount: Column) -> Column:
-    """Exact sum of two-decimal amounts, as a double; NULL when no amount is present."""
-    return F.sum(cents(amount)) / F.lit(100.0)
+    """Exact sum of amounts, as a double; NULL when no amount is present."""
+    return F.sum(exact(amount)).cast("double")
 
 
 def customer_revenue(orders: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def daily_revenue(silver: DataFrame, date_column: str = "order_date") -> DataFra
     return (silver.groupBy(date_column)
             .agg(F.count("order_id").alias("total_orders"),
                  total.alias("total_revenue"),
-                 (total / F.count("amount")).alias("avg_order_value")))
+                 (total / F.count(exact(F.col("amount")))).alias("avg_order_value")))
 
 
 def valid_daily_revenue(silver: DataFrame) -> DataFrame:
@@ -129,8 +130,7 @@ def late_order_restatement(silver_with_ingest: DataFrame,
                         F.col("order_date").cast("timestamp_ntz") + F.expr(lateness)))
     return (rows.groupBy("order_date")
             .agg(F.count_if(F.col("late")).alias("late_rows"),
-                 F.coalesce(F.sum(F.when(~F.col("late"), cents(F.col("amount")))) / F.lit(100.0),
-                            F.lit(0.0)).alias("on_time_revenue"),
+                 F.coalesce(money_sum(F.when(~F.col("late"), F.col("amount"))), F.lit(0.0)).alias("on_time_revenue"),
                  F.coalesce(money_sum(F.col("amount")), F.lit(0.0)).alias("restated_revenue"))
             .filter(F.col("late_rows") > 0))
 

@@ -91,14 +91,22 @@ def error_section(error_hits: DataFrame, limit: int = 5) -> DataFrame:
 
 def quality_evidence(latest_snapshots: DataFrame, worst: int = 20) -> DataFrame:
     """One row (kind 'quality_metrics', text) with the latest snapshots of the ``worst`` datasets
-    by score, so that the text stays short enough for a prompt."""
+    by score, so that the text stays short enough for a prompt, and the mean score of the rest."""
     line = F.format_string("- %s: score %s (%s), %s of %s rows kept, at %s\n", _text("layer"),
                            _text("data_quality_score"), _text("band"), _text("silver_count"),
                            _text("bronze_count"), _text("metric_timestamp"))
-    rows = (latest_snapshots.orderBy(F.col("data_quality_score").asc_nulls_first(), "layer").limit(worst)
-            .select(F.lit("quality_metrics").alias("kind"), F.struct(F.col("data_quality_score"), F.col("layer"), line.alias("line")).alias("_r")))
-    return (rows.groupBy("kind").agg(F.sort_array(F.collect_list("_r")).alias("_r"))
-            .select("kind", F.concat(F.lit("## Datasets of the lowest quality\n"), F.array_join(F.col("_r.line"), "")).alias("evidence_text")))
+    order = F.struct(F.col("data_quality_score"), F.col("layer"), line.alias("line"))
+    shown = (latest_snapshots.orderBy(F.col("data_quality_score").asc_nulls_first(), "layer").limit(worst)
+             .agg(F.sort_array(F.collect_list(order)).alias("_r"), F.count(F.lit(1)).alias("_n"), F.sum("data_quality_score").alias("_s")))
+    every = latest_snapshots.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum("data_quality_score").alias("sum"),
+                                          F.count("data_quality_score").alias("scored"))).scalar()
+    others = F.col("_every.n") - F.col("_n")
+    scored = F.col("_every.scored") - F.size(F.filter("_r", lambda r: r.data_quality_score.isNotNull()))
+    rest = F.when(others > 0, F.format_string("- %d other datasets: mean score %s\n", others, F.coalesce(
+        F.format_string("%.2f", F.try_divide(F.col("_every.sum") - F.coalesce("_s", F.lit(0)), scored)), F.lit("N/A"))))
+    return shown.filter("_n > 0").withColumn("_every", every).select(
+        F.lit("quality_metrics").alias("kind"),
+        F.concat(F.lit("## Datasets of the lowest quality\n"), F.array_join(F.col("_r.line"), ""), F.coalesce(rest, F.lit(""))).alias("evidence_text"))
 
 
 def common_error_evidence(common: DataFrame) -> DataFrame:

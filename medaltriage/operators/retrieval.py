@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from medaltriage.functions.blocks import cogroup_blocks, top_k_per
 from medaltriage.functions.text import strip_unicode
+from medaltriage.operators.documents import categorize_chunks, chunk_texts, kept_paragraphs, latest_versions
 
 EMBEDDING_DIM = 1024
 PROBE_BLOCK_ROWS = 1_000
@@ -214,3 +215,28 @@ def sync_actions(source_chunks: DataFrame, index: DataFrame) -> DataFrame:
     action = (F.when(F.col("_i").isNull(), "insert").when(F.col("_s").isNull(), "delete")
               .when(F.col("_changed") == 1, "update").otherwise("unchanged"))
     return grouped.select("doc_id", "chunk_no", action.alias("action"))
+
+
+VERSIONED_INDEX = "doc_id long, version int, id long, category string, text string, embedding array<float>"
+
+
+def merge_versions(index: DataFrame, docs: DataFrame, embed: Callable[..., DataFrame] = embed_texts) -> DataFrame:
+    """The index (``VERSIONED_INDEX``) after document versions arrived, in any order.
+
+    Chunks of a document are replaced when a greater version than the indexed one is among
+    ``docs``; older and repeated versions change nothing.  Chunks whose text stays under the same
+    id keep their vector, only the others are embedded.  A document without paragraphs leaves
+    one row with a NULL ``id``, which remembers its version."""
+    known = index.groupBy("doc_id").agg(F.max("version").alias("_known"))
+    newer = (latest_versions(docs.select("doc_id", "version", "body")).join(known, "doc_id", "left")
+             .filter(F.coalesce(F.col("version") > F.col("_known"), F.lit(True))).drop("_known"))
+    texts = newer.select("doc_id", "version", kept_paragraphs(F.col("body")).alias("_p")).select(
+        "doc_id", "version", F.posexplode_outer(chunk_texts(F.col("_p"))).alias("_at", "text"))
+    fresh = categorize_chunks(texts).select(
+        "doc_id", "version", (F.col("_at") + 1).cast("long").alias("id"), F.when(F.col("text").isNotNull(), F.col("category")).alias("category"), "text")
+    before = index.select("doc_id", "id", "text", "embedding").filter("embedding IS NOT NULL").dropDuplicates(["doc_id", "id"])
+    # Stored, because the vectors of all batches so far hang on this join.
+    met = fresh.join(before, ["doc_id", "id", "text"], "left").select(*index.columns).checkpoint(eager=True)
+    missing = F.col("embedding").isNull() & F.col("text").isNotNull()
+    return (index.join(newer.select("doc_id"), "doc_id", "left_anti").select(*index.columns)
+            .unionByName(met.filter(~missing)).unionByName(embed(met.filter(missing).drop("embedding"), "text", "embedding").select(*index.columns)))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from medaltriage.operators import documents as D
 from medaltriage.operators import retrieval as R
+from medaltriage.schemas import CHUNK_VECTORS
 from medaltriage.session import run_folder
 from medaltriage.sources import docx
-from medaltriage.sources.tables import (overwrite_table, scan_table, source_table,
-                                        table_exists)
+from medaltriage.sources.tables import overwrite_table, rewrite_table, source_table
 
 SEARCH_KEYWORDS = ["schema", "NULL"]
 SOURCE_TABLE = "documentation_source"
@@ -67,19 +67,23 @@ def read_docx_paragraphs(spark: SparkSession, root: str) -> DataFrame:
 def sync_index(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Bring the search index in line with the latest documents.
 
-    The index (``chunk_vectors``) is copied into the warehouse, the actions are computed
-    by key, inserted and updated chunks are embedded, deleted ones dropped, and the new
+    A warehouse without an index starts from ``chunk_vectors``.  The actions are computed by key, inserted and updated chunks are embedded, deleted ones dropped, and the new
     index is written; returns the actions.  Rerunning after a stop recomputes the same
     actions from the same inputs, and the rebuilt index equals a full rebuild's keys
     and texts."""
-    warehouse = warehouse or run_folder(spark, "sync_index")
-    if not table_exists(spark, warehouse, INDEX_TABLE):
-        overwrite_table(source_table(spark, root, "chunk_vectors"), warehouse, INDEX_TABLE)
-    index = scan_table(spark, warehouse, INDEX_TABLE)
-    source = chunks(spark, root)
-    actions = R.sync_actions(source, index).checkpoint(eager=True)
-    overwrite_table(rebuilt_index(source, index, actions), warehouse, INDEX_TABLE)
-    return actions
+    return synced(chunks(spark, root), warehouse or run_folder(spark, "sync_index"), source_table(spark, root, "chunk_vectors"))
+
+
+def synced(source: DataFrame, warehouse: str, start: DataFrame) -> DataFrame:
+    """Bring the warehouse's index in line with ``source`` (doc_id, id, text); the actions taken."""
+    done = []
+
+    def sync(index: DataFrame) -> dict[str, DataFrame]:
+        done.append(R.sync_actions(source, index).checkpoint(eager=True))
+        return {INDEX_TABLE: rebuilt_index(source, index, done[-1])}
+
+    rewrite_table(source.sparkSession, warehouse, INDEX_TABLE, sync, start)
+    return done[-1]
 
 
 def rebuilt_index(source: DataFrame, index: DataFrame, actions: DataFrame, embed=R.embed_texts,
@@ -108,16 +112,8 @@ def index_documents(spark: SparkSession, root: str, warehouse: str | None = None
     parsed = docx.parse_docx(source_table(spark, root, "doc_files")).checkpoint(eager=True)
     overwrite_table(docx.unreadable_files(parsed), warehouse, "unreadable_files")
     documented = D.categorize_chunks(D.chunk_paragraph_rows(docx.docx_paragraphs(parsed), "path"))
-    overwrite_table(documented.select("path", "id", "category", "text"), warehouse, SOURCE_TABLE)
-    source = scan_table(spark, warehouse, SOURCE_TABLE)
-    keyed = source.select(F.xxhash64("path").alias("doc_id"), "id", "text")
-    if table_exists(spark, warehouse, INDEX_TABLE):
-        index = scan_table(spark, warehouse, INDEX_TABLE)
-    else:
-        index = spark.createDataFrame([], "id long, doc_id long, chunk_no long, category string, text string, "
-                                          "embedding array<float>, indexed_at timestamp_ntz")
-    actions = R.sync_actions(keyed, index).checkpoint(eager=True)
-    overwrite_table(rebuilt_index(keyed, index, actions), warehouse, INDEX_TABLE)
+    source = overwrite_table(documented.select("path", "id", "category", "text"), warehouse, SOURCE_TABLE)
+    synced(source.select(F.xxhash64("path").alias("doc_id"), "id", "text"), warehouse, spark.createDataFrame([], CHUNK_VECTORS))
     return source
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from medaltriage.operators import expectations as X
 from medaltriage.operators import quality as Q
 from medaltriage.schemas import ERROR_COLUMNS, ERROR_LOG
 from medaltriage.session import run_folder, utc_now
-from medaltriage.sources.tables import (append_table, ensure_table, overwrite_table,
-                                        scan_table, source_table, table_exists)
+from medaltriage.sources.tables import append_table, rewrite_table, scan_table, source_table, update_table
 
 LOG_TABLE = "error_log"
+LOG_QUARANTINE = "error_log_quarantine"
 
 # Parameters of the standard searches.
 SEARCH_KEYWORDS = ["null", "customer_id"]
@@ -31,25 +32,15 @@ def error_log(spark: SparkSession, root: str) -> DataFrame:
 
 def append_errors(spark: SparkSession, rows: DataFrame, warehouse: str) -> None:
     """Append rows to the warehouse error log, creating the log when absent."""
-    ensure_table(spark, warehouse, LOG_TABLE, ERROR_LOG)
     append_table(rows.select(*[F.col(f.name).cast(f.dataType) for f in ERROR_LOG]), warehouse, LOG_TABLE)
 
 
-def copy_log(spark: SparkSession, root: str, warehouse: str) -> None:
-    """Give a warehouse without a log a copy of the input log, so maintenance jobs never
-    touch inputs.  A log that is there already stays as it is."""
-    if not table_exists(spark, warehouse, LOG_TABLE):
-        overwrite_table(error_log(spark, root), warehouse, LOG_TABLE)
-
-
 def log_errors(spark: SparkSession, errors: DataFrame, warehouse: str,
                now: dt.datetime | None = None) -> DataFrame:
     """Append new errors with generated ids, the logging time and status 'open';
     returns the appended rows.  Existing rows are never rewritten."""
-    stamped = E.log_errors(errors, now or utc_now())
-    ensure_table(spark, warehouse, LOG_TABLE, ERROR_LOG)
-    batch = stamped.checkpoint(eager=True)
-    append_table(batch, warehouse, LOG_TABLE)
+    batch = E.log_errors(errors, now or utc_now()).checkpoint(eager=True)
+    append_errors(spark, batch, warehouse)
     return batch
 
 
@@ -136,31 +127,36 @@ def log_monitor(spark: SparkSession, root: str, warehouse: str | None = None,
 
 # --- maintenance jobs that rewrite the log ------------------------------------------------
 
+def rewrite_log(spark: SparkSession, root: str, warehouse: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the rows of the warehouse log by what ``change`` makes of them and return the log.
+    A warehouse without a log starts from the input log, which itself never changes."""
+    rewrite_table(spark, warehouse, LOG_TABLE, lambda log: {LOG_TABLE: change(log)}, error_log(spark, root))
+    return scan_table(spark, warehouse, LOG_TABLE)
+
+
+def update_log(spark: SparkSession, root: str, warehouse: str, changed: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like :func:`rewrite_log`, for a change to the errors whose ids are in ``changed``: only the
+    parts of the log that hold them are written again."""
+    update_table(spark, warehouse, LOG_TABLE, "error_id", changed, change, error_log(spark, root))
+    return scan_table(spark, warehouse, LOG_TABLE)
+
+
 def apply_error_updates(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Merge status updates into the log in place; replaying them changes nothing."""
-    warehouse = warehouse or run_folder(spark, "apply_error_updates")
-    copy_log(spark, root, warehouse)
     updates = source_table(spark, root, "error_updates")
-    overwrite_table(E.apply_error_updates(scan_table(spark, warehouse, LOG_TABLE), updates),
-                  warehouse, LOG_TABLE)
-    return scan_table(spark, warehouse, LOG_TABLE)
+    return update_log(spark, root, warehouse or run_folder(spark, "apply_error_updates"), updates,
+                      lambda log: E.apply_error_updates(log, updates))
 
 
 def resolve_errors(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Mark errors resolved whose ids an update resolved; every other row unchanged."""
-    warehouse = warehouse or run_folder(spark, "resolve_errors")
-    copy_log(spark, root, warehouse)
     listed = source_table(spark, root, "error_updates").filter(F.col("new_status") == "resolved")
-    overwrite_table(E.resolve_errors(scan_table(spark, warehouse, LOG_TABLE), listed), warehouse, LOG_TABLE)
-    return scan_table(spark, warehouse, LOG_TABLE)
+    return update_log(spark, root, warehouse or run_folder(spark, "resolve_errors"), listed, lambda log: E.resolve_errors(log, listed))
 
 
 def dedupe_error_log(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the log without double appends."""
-    warehouse = warehouse or run_folder(spark, "dedupe_error_log")
-    copy_log(spark, root, warehouse)
-    overwrite_table(E.dedupe_error_log(scan_table(spark, warehouse, LOG_TABLE)), warehouse, LOG_TABLE)
-    return scan_table(spark, warehouse, LOG_TABLE)
+    return rewrite_log(spark, root, warehouse or run_folder(spark, "dedupe_error_log"), E.dedupe_error_log)
 
 
 def rekey_error_log(spark: SparkSession, root: str) -> DataFrame:
@@ -172,13 +168,13 @@ def quarantine_error_log(spark: SparkSession, root: str, warehouse: str | None =
     ``error_log_quarantine`` with the broken rules, passing rows stay in the log."""
     warehouse = warehouse or run_folder(spark, "quarantine_error_log")
     rules = X.load_rules(source_table(spark, root, "expectation_rules"), "error_log")
-    copy_log(spark, root, warehouse)
-    checked = scan_table(spark, warehouse, LOG_TABLE).withColumn(
-        "failed_rules", Q.failed_checks([(r.name, r.violated()) for r in rules])).checkpoint(eager=True)
-    broken = checked.filter(F.size("failed_rules") > 0)
-    append_table(broken, warehouse, "error_log_quarantine")
-    overwrite_table(checked.filter(F.size("failed_rules") == 0).select(*ERROR_COLUMNS), warehouse, LOG_TABLE)
-    return broken
+
+    def split(log: DataFrame) -> dict[str, DataFrame]:
+        checked = log.withColumn("failed_rules", Q.failed_checks([(r.name, r.violated()) for r in rules]))
+        return {LOG_TABLE: checked.filter(F.size("failed_rules") == 0).select(*ERROR_COLUMNS),
+                LOG_QUARANTINE: checked.filter(F.size("failed_rules") > 0)}
+
+    return rewrite_table(spark, warehouse, LOG_TABLE, split, error_log(spark, root))[LOG_QUARANTINE]
 
 
 def suggest_solutions(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,7 @@ from medaltriage.operators import orders as O
 from medaltriage.schemas import BRONZE_COLUMNS
 from medaltriage.session import run_folder, utc_now
 from medaltriage.sources.csv import read_csv
-from medaltriage.sources.tables import (overwrite_table, scan_table, source_table,
-                                        table_exists)
+from medaltriage.sources.tables import overwrite_table, rewrite_table, source_table
 
 SHIPPED_RULES = [X.Rule(name, predicate, "fail") for name, predicate in SHIPPED_ORDER_RULES]
 
@@ -92,25 +91,21 @@ def expect_values(spark: SparkSession, root: str) -> DataFrame:
 def ingest_orders(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Land raw orders as the bronze table, keeping bad and repeated rows."""
     warehouse = warehouse or run_folder(spark, "ingest_orders")
-    overwrite_table(bronze(spark, root), warehouse, "bronze_orders")
-    return scan_table(spark, warehouse, "bronze_orders")
+    return overwrite_table(bronze(spark, root), warehouse, "bronze_orders")
 
 
 def ingest_orders_csv(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
     """Read a folder of headered CSV order files with the declared bronze schema and
     write the bronze table; returns it."""
-    overwrite_table(read_csv(spark, folder), warehouse, "bronze_orders")
-    return scan_table(spark, warehouse, "bronze_orders")
+    return overwrite_table(read_csv(spark, folder), warehouse, "bronze_orders")
 
 
 def split_refunds(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write positive orders and refunds as two tables; return both, tagged by table."""
     warehouse = warehouse or run_folder(spark, "split_refunds")
     positives, refunds = O.split_refunds(bronze(spark, root))
-    overwrite_table(positives, warehouse, "orders")
-    overwrite_table(refunds, warehouse, "refunds")
-    return (scan_table(spark, warehouse, "orders").withColumn("target", F.lit("orders"))
-            .unionByName(scan_table(spark, warehouse, "refunds").withColumn("target", F.lit("refunds"))))
+    return (overwrite_table(positives, warehouse, "orders").withColumn("target", F.lit("orders"))
+            .unionByName(overwrite_table(refunds, warehouse, "refunds").withColumn("target", F.lit("refunds"))))
 
 
 def silver_orders(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -120,8 +115,7 @@ def silver_orders(spark: SparkSession, root: str, warehouse: str | None = None,
     candidates = silver_candidates(bronze(spark, root))
     X.expect_or_fail(candidates, rules)
     warehouse = warehouse or run_folder(spark, "silver_orders")
-    overwrite_table(O.stamp_processed(candidates, now or utc_now()), warehouse, "silver_orders")
-    return scan_table(spark, warehouse, "silver_orders")
+    return overwrite_table(O.stamp_processed(candidates, now or utc_now()), warehouse, "silver_orders")
 
 
 def build_silver_drop(bronze_rows: DataFrame, now: dt.datetime, rules=SHIPPED_RULES,
@@ -158,10 +152,10 @@ def silver_orders_drop(spark: SparkSession, root: str, warehouse: str | None = N
     silver is written and saved as the ``silver_drop_report`` table."""
     warehouse = warehouse or run_folder(spark, "silver_orders_drop")
     observation = Observation("silver_drop")
-    overwrite_table(build_silver_drop(bronze(spark, root), now or utc_now(), observation=observation),
-                    warehouse, "silver_orders")
+    silver = overwrite_table(build_silver_drop(bronze(spark, root), now or utc_now(), observation=observation),
+                             warehouse, "silver_orders")
     write_drop_report(spark, dropped_per_rule(observation.get), warehouse, "silver_drop_report")
-    return scan_table(spark, warehouse, "silver_orders")
+    return silver
 
 
 def daily_revenue(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
@@ -193,15 +187,10 @@ def upsert_bronze_orders(spark: SparkSession, root: str, warehouse: str | None =
     raw = raw if raw is not None else raw_orders(spark, root)
     deliveries = raw.select(*BRONZE_COLUMNS, "ingested_at")
     table, quarantine = "bronze_orders_latest", "bronze_orders_quarantine"
-    keyed = deliveries.filter(F.col("order_id").isNotNull())
-    if table_exists(spark, warehouse, table):
-        keyed = scan_table(spark, warehouse, table).unionByName(keyed)
-    overwrite_table(O.latest_deliveries(keyed), warehouse, table)
-    orphans = raw.filter(F.col("order_id").isNull())
-    if table_exists(spark, warehouse, quarantine):
-        orphans = scan_table(spark, warehouse, quarantine).unionByName(orphans)
-    overwrite_table(orphans.distinct(), warehouse, quarantine)
-    return scan_table(spark, warehouse, table)
+    keyed, orphans = deliveries.filter(F.col("order_id").isNotNull()), raw.filter(F.col("order_id").isNull())
+    merged = rewrite_table(spark, warehouse, table, lambda old: {table: O.latest_deliveries(old.unionByName(keyed))}, keyed.limit(0))
+    rewrite_table(spark, warehouse, quarantine, lambda old: {quarantine: old.unionByName(orphans).distinct()}, orphans.limit(0))
+    return merged[table]
 
 
 def quarantine_orders(spark: SparkSession, root: str, warehouse: str | None = None, now: dt.datetime | None = None) -> DataFrame:
@@ -209,9 +198,9 @@ def quarantine_orders(spark: SparkSession, root: str, warehouse: str | None = No
     order anew in good shape.  Writes them to ``orders_quarantine``, and silver without them."""
     warehouse = warehouse or run_folder(spark, "quarantine_orders")
     found = O.rejected_orders(raw_orders(spark, root), SHIPPED_RULES)
-    overwrite_table(found, warehouse, "orders_quarantine")
+    rejected = overwrite_table(found, warehouse, "orders_quarantine")
     overwrite_table(build_silver_drop(bronze(spark, root), now or utc_now()), warehouse, "silver_orders")
-    return scan_table(spark, warehouse, "orders_quarantine")
+    return rejected
 
 
 # --- declared rules over bronze ----------------------------------------------------------
@@ -231,11 +220,11 @@ def expect_or_drop(spark: SparkSession, root: str, warehouse: str | None = None)
     warehouse = warehouse or run_folder(spark, "expect_or_drop")
     rules = order_rules(spark, root, ("drop",))
     observation = Observation("expect_or_drop")
-    overwrite_table(X.expect_or_drop(bronze(spark, root), rules, observation), warehouse, "bronze_orders_kept")
+    kept = overwrite_table(X.expect_or_drop(bronze(spark, root), rules, observation), warehouse, "bronze_orders_kept")
     metrics = observation.get if rules else {}
     write_drop_report(spark, [(r.name, int(metrics.get(r.name, 0) or 0), None) for r in rules], warehouse,
                       "drop_report")
-    return scan_table(spark, warehouse, "bronze_orders_kept")
+    return kept
 
 
 def expect_report(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +249,7 @@ def violations_to_errors(spark: SparkSession, root: str, warehouse: str | None =
 
 
 # --- the same results as DuckDB SQL over the input tables (registered as views) ---------
-# Money is summed in whole cents, as the jobs do, so totals are exact.
+# The given amounts have two decimals, so sums of whole cents are exact.
 
 BRONZE_SQL = "SELECT order_id, customer_id, order_date, amount, status FROM raw_orders"
 

@@ -7,15 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medaltriage.operators import errors as E
 from medaltriage.operators import quality as Q
 from medaltriage.plans.orders import bronze, silver_keep_condition
 from medaltriage.schemas import QUALITY_COLUMNS, QUALITY_METRICS
 from medaltriage.session import run_folder, utc_now
-from medaltriage.sources.tables import (append_table, ensure_table, overwrite_table, scan_table,
-                                        source_table, table_exists)
+from medaltriage.sources.tables import append_table, live_folders, rewrite_table, source_table
 
 METRICS_TABLE = "data_quality_metrics"
+METRICS_QUARANTINE = "data_quality_quarantine"
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -23,8 +22,7 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_metrics(spark: SparkSession, rows: DataFrame, warehouse: str) -> None:
-    ensure_table(spark, warehouse, METRICS_TABLE, QUALITY_METRICS)
-    append_table(rows.select(*QUALITY_COLUMNS), warehouse, METRICS_TABLE)
+    append_table(rows.select(*[F.col(f.name).cast(f.dataType) for f in QUALITY_METRICS]), warehouse, METRICS_TABLE)
 
 
 def quality_metrics(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -57,37 +55,30 @@ def quality_trend(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Move inconsistent snapshots of the metrics table to ``data_quality_quarantine``; a
     warehouse without a metrics table starts from the given snapshots.  Returns the rows moved."""
-    warehouse = warehouse or run_folder(spark, "quarantine_bad_snapshots")
-    checked = Q.snapshot_reasons(
-        scan_table(spark, warehouse, METRICS_TABLE) if table_exists(spark, warehouse, METRICS_TABLE)
-        else snapshots(spark, root)).checkpoint(eager=True)
-    bad = checked.filter(F.size("reasons") > 0)
-    append_table(bad, warehouse, "data_quality_quarantine")
-    overwrite_table(checked.filter(F.size("reasons") == 0).select(*QUALITY_COLUMNS), warehouse, METRICS_TABLE)
-    return bad
-
-
-def table_health_rows(spark: SparkSession, warehouse: str, table_names: list[str],
-                      pipeline_name: str = "table_health") -> DataFrame:
-    """New-error rows (not yet stamped) for tables of ``warehouse`` that are missing
-    (``TableNotFound``) or hold no rows (``EmptyTable``).  Each check reads only the
-    table's metadata and at most one row."""
-    found = []
-    for name in table_names:
-        if not table_exists(spark, warehouse, name):
-            found.append((name, "TableNotFound", f"Table {name} was not found"))
-        elif scan_table(spark, warehouse, name).isEmpty():
-            found.append((name, "EmptyTable", f"Table {name} exists but holds no rows"))
-    rows = [(pipeline_name, _layer_of(name), kind, message, None) for name, kind, message in found]
-    return spark.createDataFrame(rows, "pipeline_name string, layer string, error_type string, "
-                                       "error_message string, solution string")
-
-
-def _layer_of(name: str) -> str | None:
-    for layer in ("bronze", "silver", "gold"):
-        if name.lower().startswith(layer):
-            return layer
-    return None
+    def split(metrics: DataFrame) -> dict[str, DataFrame]:
+        checked = Q.snapshot_reasons(metrics)
+        return {METRICS_TABLE: checked.filter(F.size("reasons") == 0).select(*QUALITY_COLUMNS),
+                METRICS_QUARANTINE: checked.filter(F.size("reasons") > 0)}
+
+    return rewrite_table(spark, warehouse or run_folder(spark, "quarantine_bad_snapshots"), METRICS_TABLE, split,
+                         snapshots(spark, root))[METRICS_QUARANTINE]
+
+
+def table_health_rows(names: DataFrame, warehouse: str, pipeline_name: str = "table_health") -> DataFrame:
+    """New-error rows (not yet stamped) for the tables of ``names.table_name`` that the warehouse
+    lacks (``TableNotFound``) or that hold no rows (``EmptyTable``).
+
+    The warehouse's list of commits knows the rows of every table, so no table is read."""
+    spark = names.sparkSession
+    held = spark.createDataFrame([(name, sum(f.rows for f in folders)) for name, folders in live_folders(spark, warehouse).items()],
+                                 "table_name string, rows long")
+    layer = F.regexp_extract(F.lower("table_name"), "^(bronze|silver|gold)", 1)
+    missing = F.col("rows").isNull()
+    return names.select("table_name").distinct().join(held, "table_name", "left").filter(missing | (F.col("rows") == 0)).select(
+        F.lit(pipeline_name).alias("pipeline_name"), F.nullif(layer, F.lit("")).alias("layer"),
+        F.when(missing, "TableNotFound").otherwise("EmptyTable").alias("error_type"),
+        F.concat(F.lit("Table "), "table_name", F.when(missing, " was not found").otherwise(" exists but holds no rows")).alias("error_message"),
+        F.lit(None).cast("string").alias("solution"))
 
 
 def table_health(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -95,16 +86,12 @@ def table_health(spark: SparkSession, root: str, warehouse: str | None = None,
     """Check every registered table in the warehouse and log ``EmptyTable`` or
     ``TableNotFound`` for the empty or missing ones; returns the logged rows.  Without a
     warehouse, one is built first by a refresh in drop mode."""
-    from medaltriage.plans.errors import append_errors
+    from medaltriage.plans.errors import log_errors
     from medaltriage.plans.refresh import refresh_orders_drop
     if warehouse is None:
         warehouse = run_folder(spark, "table_health")
         refresh_orders_drop(spark, root, warehouse)
-    names = [r.table_name for r in source_table(spark, root, "catalog_tables")
-             .select("table_name").distinct().orderBy("table_name").toLocalIterator()]
-    logged = E.log_errors(table_health_rows(spark, warehouse, names), now or utc_now()).checkpoint(eager=True)
-    append_errors(spark, logged, warehouse)
-    return logged
+    return log_errors(spark, table_health_rows(source_table(spark, root, "catalog_tables"), warehouse), warehouse, now)
 
 
 # --- the same results as DuckDB SQL over the input tables (registered as views) ---------

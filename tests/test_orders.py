@@ -81,14 +81,15 @@ def test_refresh_failure_logs_violations_and_leaves_silver_untouched(spark, tmp_
     raw_rows(spark, SAMPLE).write.parquet(str(root / "raw_orders.parquet"))
     warehouse = str(tmp_path / "wh")
     logged = PR.refresh_orders(spark, str(root), warehouse, now=NOW).collect()
-    assert sorted(r.error_type for r in logged) == ["EXPECTATION_VIOLATION_valid_amount",
-                                                    "EXPECTATION_VIOLATION_valid_customer"]
+    assert sorted((r.layer, r.error_type) for r in logged) == [
+        ("gold", "TableNotFound"), ("silver", "EXPECTATION_VIOLATION_valid_amount"), ("silver", "EXPECTATION_VIOLATION_valid_customer"),
+        ("silver", "TableNotFound")]
     assert all(r.error_id.startswith("ERR_20260711_083000") and r.status == "open" for r in logged)
     assert any("smallest order_id: 15" in r.error_message for r in logged)
     assert table_exists(spark, warehouse, "bronze_orders")
     assert not table_exists(spark, warehouse, "silver_orders")
     assert not table_exists(spark, warehouse, "gold_daily_revenue")
-    assert scan_table(spark, warehouse, "error_log").count() == 2
+    assert scan_table(spark, warehouse, "error_log").count() == 4
 
 
 def test_refresh_success_writes_every_layer(spark, tmp_path):
@@ -154,3 +155,19 @@ def test_rejected_orders_show_their_later_correction(spark):
     found = O.rejected_orders(spark.createDataFrame(rows, RAW_ORDERS), PO.SHIPPED_RULES).collect()
     assert sorted((r.order_id or 0, r.reasons, r.corrected_at) for r in found) == [
         (0, ["valid_amount"], None), (1, ["valid_customer"], at(2)), (2, ["valid_amount", "valid_customer"], None)]
+
+
+def test_amounts_that_are_no_numbers_or_below_a_cent(spark):
+    rows = [(1, 1, "d", float("nan"), "completed"), (2, 1, "d", 2.5, "completed"), (3, 2, "d", 0.004, "completed"),
+            (4, 2, "d", 0.004, "completed"), (5, 2, "d", 0.004, "completed"), (6, 3, "d", float("inf"), "completed")]
+    orders = spark.createDataFrame(rows, BRONZE_ORDERS)
+    assert {r.customer_id: r.total_revenue for r in O.customer_revenue(orders).collect()} == {1: 2.5, 2: 0.012, 3: 0.0}
+    assert [tuple(r) for r in O.daily_revenue(orders).collect()] == [("d", 6, 2.512, 0.628)]
+
+
+def test_more_rules_than_one_aggregate_takes(sample, monkeypatch):
+    monkeypatch.setattr(X, "RULES_AT_ONCE", 2)
+    rules = [X.Rule(f"r{i}", f"order_id > {i}") for i in range(10, 15)]
+    assert X.violation_counts(sample, rules) == {"r10": 0, "r11": 1, "r12": 2, "r13": 3, "r14": 4}
+    assert {r.rule_name: r.failed for r in X.expect_report(sample, rules).collect()} == X.violation_counts(sample, rules)
+    assert X.violations_to_errors(sample, rules, NOW).count() == 4

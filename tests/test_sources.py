@@ -7,7 +7,7 @@ import datetime as dt
 from medaltriage.sources.tables import scan_table
 from medaltriage.operators import quality as Q
 from medaltriage.plans import errors as PE
-from medaltriage.plans.quality import table_health_rows
+from medaltriage.plans.quality import table_health, table_health_rows
 from medaltriage.schemas import ERROR_LOG, EXPECTATION_RULES
 from medaltriage.sources.csv import read_csv
 from medaltriage.sources.tables import ensure_table, overwrite_table
@@ -32,9 +32,12 @@ def test_table_health_finds_missing_and_empty_tables(spark, tmp_path):
     warehouse = str(tmp_path)
     ensure_table(spark, warehouse, "silver_orders", ERROR_LOG)
     overwrite_table(spark.createDataFrame([(1,)], "x int"), warehouse, "gold_daily_revenue")
-    found = {(r.error_type, r.layer) for r in
-             table_health_rows(spark, warehouse, ["bronze_orders", "silver_orders", "gold_daily_revenue"]).collect()}
-    assert found == {("TableNotFound", "bronze"), ("EmptyTable", "silver")}
+    names = spark.createDataFrame([("bronze_orders",), ("silver_orders",), ("silver_orders",), ("gold_daily_revenue",), ("Orders",)], "table_name string")
+    found = table_health_rows(names, warehouse).collect()
+    assert sorted((r.error_type, r.layer or "") for r in found) == [("EmptyTable", "silver"), ("TableNotFound", ""), ("TableNotFound", "bronze")]
+    catalog = tmp_path / "in" / "catalog_tables.parquet"
+    names.write.parquet(str(catalog))
+    assert table_health(spark, str(catalog.parent), warehouse).count() == 3 == scan_table(spark, warehouse, "error_log").count()
 
 
 def test_log_quarantine_names_sorted_failed_rules(spark, tmp_path):
@@ -131,3 +134,65 @@ def test_lineage_is_complete_on_a_long_chain(spark):
     log = spark.createDataFrame([("e", 1, "open"), ("e", 2, "closed")], "error_id string, timestamp long, status string")
     targets = spark.createDataFrame([("e", 1, "t10"), ("e", 2, "t5")], "error_id string, timestamp long, table_name string")
     assert sorted(map(tuple, lineage_impact(log, targets, chain).collect())) == [("t10", "t11", 1), ("t10", "t12", 2)]
+
+
+def test_rows_appended_during_a_rewrite_stay(spark, tmp_path):
+    from medaltriage.sources.tables import append_table, rewrite_table
+    place, runs = str(tmp_path), []
+    overwrite_table(spark.range(3), place, "t")
+
+    def change(old):
+        runs.append(old.count())
+        append_table(spark.range(10, 12), place, "t")
+        if len(runs) == 1:  # another job rewrites the table first, so this one must run again
+            rewrite_table(spark, place, "t", lambda rows: {"t": rows.filter("id <> 1")})
+        return {"t": old.filter("id <> 2"), "moved": old.filter("id = 2")}
+
+    written = rewrite_table(spark, place, "t", change)
+    assert sorted(r.id for r in scan_table(spark, place, "t").collect()) == [0, 10, 10, 11, 11] and runs == [3, 4]
+    assert [r.id for r in written["moved"].collect()] == [r.id for r in scan_table(spark, place, "moved").collect()] == [2]
+
+
+def test_a_stopped_quarantine_job_adds_nothing_twice(spark, tables_dir, tmp_path, monkeypatch):
+    from medaltriage.sources import tables
+    root, place, commit = f"{tables_dir}/sf0.001", str(tmp_path), tables._commit
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(tables, "_commit", stopped)
+    try:
+        PE.quarantine_error_log(spark, root, place)
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.setattr(tables, "_commit", commit)
+    moved = PE.quarantine_error_log(spark, root, place).count()
+    assert PE.quarantine_error_log(spark, root, place).count() == 0 < moved
+    assert scan_table(spark, place, PE.LOG_QUARANTINE).count() == moved
+    assert scan_table(spark, place, PE.LOG_TABLE).count() + moved == PE.error_log(spark, root).count()
+
+
+def test_published_tables_answer_sql_by_name(spark, tables_dir, tmp_path):
+    from medaltriage.plans.publish import PUBLISHED, publish_tables
+    root = f"{tables_dir}/sf0.001"
+    counts = {r.table_name: r.row_count for r in publish_tables(spark, root, "sales_data", str(tmp_path)).collect()}
+    again = publish_tables(spark, root, "sales_data", str(tmp_path))
+    assert sorted(counts) == sorted(PUBLISHED) and {r.table_name: r.row_count for r in again.collect()} == counts
+    assert spark.sql("SELECT order_id FROM sales_data.silver_orders WHERE amount <= 0 OR customer_id IS NULL").count() == 0
+    publish_tables(spark, root, "sales_data", str(tmp_path), fmt="orc")
+    assert spark.table("sales_data.bronze_orders").count() == counts["bronze_orders"]
+    assert spark.table("sales_data.bronze_orders").inputFiles()[0].endswith(".orc")
+
+
+def test_a_failed_publication_leaves_the_old_rows(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from medaltriage.sources.catalog import publish_table
+    publish_table(spark.range(3), "medaltriage_test", "t", str(tmp_path))
+    broken = spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    try:
+        publish_table(broken, "medaltriage_test", "t", str(tmp_path))
+    except Exception:
+        pass
+    assert spark.table("medaltriage_test.t").count() == 3
+    assert publish_table(spark.range(0), "medaltriage_test", "t", str(tmp_path)).count() == 0
+    assert publish_table(spark.range(2).withColumn("x", F.lit(1)), "medaltriage_test", "t", str(tmp_path)).columns == ["id", "x"]

@@ -7,10 +7,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from medaltriage.operators import documents as D
 from medaltriage.operators import errors as E
 from medaltriage.operators import orders as O
 from medaltriage.plans.orders import build_silver_drop
-from medaltriage.schemas import ERROR_LOG, ERROR_UPDATES, RAW_ORDERS
+from medaltriage.schemas import DOC_TEXTS, ERROR_LOG, ERROR_UPDATES, RAW_ORDERS
+from medaltriage.sources.tables import scan_table
+from medaltriage.streaming import documents as SD
 from medaltriage.streaming import errors as SE
 from medaltriage.streaming import orders as SO
 
@@ -93,3 +96,47 @@ def test_error_streams_match_batch_results(spark, tmp_path):
     expected = (log.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "layer")
                 .agg(F.count(F.lit(1)).alias("errors"), F.count_if(F.col("status") == "open").alias("open_errors")))
     assert rows(alerts.select(*expected.columns)) == rows(expected)
+
+
+def test_document_versions_in_any_order_equal_a_full_rebuild(spark, tmp_path):
+    # Made-up documents: grown, shortened, emptied and repeated, with old versions arriving last.
+    text = lambda *names: "\n".join(f"about {name}" for name in names)
+    versions = [(1, 1, text(*"abcdefg")), (2, 1, text("x")), (3, 2, text(*"klmnop")), (1, 3, text(*"abcdehi")), (2, 2, ""), (3, 3, "k"),
+                (3, 1, text(*"abcdefghijklmn")), (1, 2, text("old")), (2, 1, text("x")), (4, 1, " \n\t")]
+    rows = [(doc, version, "p", None, body, BASE) for doc, version, body in versions]
+    embedded = []
+
+    def embed(df, text, output):
+        embedded.append(sorted(r.text for r in df.select("text").collect()))
+        return df.withColumn(output, F.array(F.length(text).cast("float")))
+
+    landing = str(tmp_path / "in")
+    for start in range(0, len(rows), 3):
+        land(spark, rows[start: start + 3], DOC_TEXTS, landing)
+        SD.start_document_index(spark, landing, str(tmp_path), str(tmp_path / "ck"), embed=embed).awaitTermination()
+    full = D.categorize_chunks(D.chunk_paragraphs(spark.createDataFrame(rows, DOC_TEXTS)))
+    assert rows_of(SD.documentation(spark, str(tmp_path))) == rows_of(full.select("doc_id", "id", "category", "text"))
+    index = scan_table(spark, str(tmp_path), SD.LIVE_INDEX)
+    assert index.filter("text IS NOT NULL AND embedding IS NULL").count() == 0
+    # The first chunk of document 1 is the same in versions 1 and 3, so only its second is embedded again.
+    assert embedded[1:] == [["about h\n\nabout i", "k"], [], []]
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_few_updates_write_few_buckets(spark, tmp_path):
+    from medaltriage.sources.tables import append_table, live_folders, update_table
+    place, start = str(tmp_path), spark.range(1_000).withColumn("n", F.lit(0))
+    add = lambda ids: update_table(spark, place, "t", "id", ids, lambda old: old.join(ids.withColumn("hit", F.lit(1)), "id", "left")
+                                   .select("id", (F.col("n") + F.coalesce("hit", F.lit(0))).alias("n")), start)
+    add(spark.range(3))
+    before = {f.folder for f in live_folders(spark, place)["t"]}
+    append_table(spark.range(5_000, 5_001).withColumn("n", F.lit(7)), place, "t")
+    add(spark.range(2, 4))
+    after = {f.folder for f in live_folders(spark, place)["t"]}
+    assert len(before) == 16 and 1 <= len(before - after) <= 2
+    found = {r.id: r.n for r in scan_table(spark, place, "t").collect()}
+    assert len(found) == 1_001 and {i: n for i, n in found.items() if n} == {0: 1, 1: 1, 2: 2, 3: 1, 5_000: 7}
+    assert sum(f.rows for f in live_folders(spark, place)["t"]) == 1_001
