@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from medaltriage.operators import errors as E
 from medaltriage.operators import expectations as X
 from medaltriage.operators import quality as Q
+from medaltriage.operators.spelling import correct_searches as correct_words
 from medaltriage.schemas import ERROR_COLUMNS, ERROR_LOG
 from medaltriage.session import run_folder, utc_now
 from medaltriage.sources.tables import append_table, rewrite_table, scan_table, source_table, update_table
@@ -181,6 +182,11 @@ def suggest_solutions(spark: SparkSession, root: str) -> DataFrame:
     return E.suggest_solutions(error_log(spark, root))
 
 
+def correct_searches(spark: SparkSession, root: str) -> DataFrame:
+    """What was probably meant by the misspelled words typed into the error search."""
+    return correct_words(source_table(spark, root, "help_texts").filter("kind = 'error_search'"), error_log(spark, root))
+
+
 # --- the same results as DuckDB SQL over the input tables (registered as views) ---------
 
 NEWEST_FIRST_SQL = ("timestamp DESC, error_id ASC NULLS FIRST, pipeline_name ASC NULLS FIRST, "

@@ -18,6 +18,7 @@ from medaltriage.operators import orders as O
 from medaltriage.schemas import BRONZE_COLUMNS
 from medaltriage.session import run_folder, utc_now
 from medaltriage.sources.csv import read_csv
+from medaltriage.sources.order_files import order_records, parse_order_files, unreadable_order_files
 from medaltriage.sources.tables import overwrite_table, rewrite_table, source_table
 
 SHIPPED_RULES = [X.Rule(name, predicate, "fail") for name, predicate in SHIPPED_ORDER_RULES]
@@ -100,6 +101,18 @@ def ingest_orders_csv(spark: SparkSession, folder: str, warehouse: str) -> DataF
     return overwrite_table(read_csv(spark, folder), warehouse, "bronze_orders")
 
 
+def ingest_order_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Land order files as delivered as the bronze table, with file and record number.  Records that
+    can't be read go to ``order_quarantine`` as well, and files that can't be to ``unreadable_order_files``."""
+    warehouse = warehouse or run_folder(spark, "ingest_order_files")
+    parsed = overwrite_table(parse_order_files(source_table(spark, root, "order_files")), warehouse, "order_file_records")
+    landed = order_records(parsed)
+    overwrite_table(landed.drop("bad_record"), warehouse, "bronze_orders")
+    overwrite_table(landed.filter("bad_record IS NOT NULL").select("path", "record_no", "bad_record"), warehouse, "order_quarantine")
+    overwrite_table(unreadable_order_files(parsed), warehouse, "unreadable_order_files")
+    return landed
+
+
 def split_refunds(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write positive orders and refunds as two tables; return both, tagged by table."""
     warehouse = warehouse or run_folder(spark, "split_refunds")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medaltriage.functions.joins import spread_join
+from medaltriage.operators import meaning as M
 from medaltriage.operators import questions as N
 from medaltriage.operators import retrieval as R
 from medaltriage.sources.tables import source_table
@@ -27,6 +28,11 @@ def approx_similarity_search(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_similarity_search(chat_questions(spark, root), chunk_vectors(spark, root), 10)
 
 
+def search_by_meaning(spark: SparkSession, root: str) -> DataFrame:
+    """Help articles for every question after which no reader opened one."""
+    return M.search_by_meaning(source_table(spark, root, "help_texts"))
+
+
 def corrected_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Replacement keywords for every embedded question, from its nearest chunks."""
     questions = chat_questions(spark, root)

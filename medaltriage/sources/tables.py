@@ -32,7 +32,8 @@ def source_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def live_folders(spark: SparkSession, warehouse: str) -> dict[str, list[Row]]:
     """Per table of the warehouse, its current folders and their rows.
 
-    Of two rewrites of the same folders the first counts; the other changes nothing."""
+    Of two rewrites of the same folders the first counts; the other changes nothing, and neither
+    does a commit whose id was there before."""
     try:
         commits = (spark.read.schema(COMMIT).json(f"{warehouse.rstrip('/')}/table-commits")
                    .select("*", "_metadata.file_modification_time").collect())
@@ -40,9 +41,10 @@ def live_folders(spark: SparkSession, warehouse: str) -> dict[str, list[Row]]:
         if failure.getCondition() != "PATH_NOT_FOUND":
             raise
         return {}
-    gone, live = set(), {}
+    gone, seen, live = set(), set(), {}
     for commit in sorted(commits, key=lambda c: (c.file_modification_time, c.id)):
-        if gone.isdisjoint(commit.replaced):
+        if commit.id not in seen and gone.isdisjoint(commit.replaced):
+            seen.add(commit.id)
             gone.update(commit.replaced)
             for added in commit.added:
                 live.setdefault(added.name, []).append(added)
@@ -74,9 +76,9 @@ def _store(df: DataFrame, warehouse: str, name: str, fmt: str, partition_by: lis
     return Row(name=name, folder=folder, rows=counted.get.get("rows", 0), bucket=None)
 
 
-def _commit(spark: SparkSession, warehouse: str, added: list[Row], replaced: list[str]) -> bool:
+def _commit(spark: SparkSession, warehouse: str, added: list[Row], replaced: list[str], once: str | None = None) -> bool:
     """Makes stored folders part of their tables; False if another job replaced the same ones first."""
-    entry = spark.createDataFrame([(uuid.uuid4().hex, added, replaced)], COMMIT)
+    entry = spark.createDataFrame([(once or uuid.uuid4().hex, added, replaced)], COMMIT)
     entry.coalesce(1).write.mode("append").json(f"{warehouse.rstrip('/')}/table-commits")
     return not replaced or added[0].folder in {f.folder for f in live_folders(spark, warehouse).get(added[0].name, [])}
 
@@ -92,6 +94,13 @@ def append_table(df: DataFrame, warehouse: str, name: str, fmt: str = "parquet")
     _commit(df.sparkSession, warehouse, [_store(df, warehouse, name, fmt)], [])
 
 
+def append_once(rows: dict[str, DataFrame], warehouse: str, once: str) -> None:
+    """Add rows to several tables in one commit named ``once``; a commit of that name made
+    earlier counts instead.  So a micro-batch that is repeated after a stop adds nothing twice."""
+    stored = [_store(df, warehouse, name, "parquet") for name, df in rows.items()]
+    _commit(next(iter(rows.values())).sparkSession, warehouse, stored, [], once)
+
+
 def overwrite_table(df: DataFrame, warehouse: str, name: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None) -> DataFrame:
     """Replace whatever a table holds with ``df``, and return the written rows.  For rows
