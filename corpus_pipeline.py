@@ -19,30 +19,34 @@ from medaltriage.llm.staging import stage
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects; each row is judged by its own text."""
     return keep_good(docs, learn_quality(docs, table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates, once."""
-    dropped = near_duplicates(docs).filter("NOT kept").select("doc_id").hint("shuffle_hash")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keeps the document with the smallest id of each group of near-duplicates, once.
+
+    Null, empty and blank texts have no duplicates but exact copies under the same id."""
+    dropped = near_duplicates(docs).filter("NOT first").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).hint("shuffle_hash")
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
+    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data in the texts by its kind."""
+    """Replaces personal data in the texts by its kind; null and empty texts stay as they are."""
     return redact(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources reach their target weights."""
+    """Repeats or leaves out documents so that the sources reach their target weights.  Texts
+    without words add nothing and are left out."""
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0").hint("shuffle_hash")
     return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_tokens and the token ids of each text."""
+    """doc_id, n_tokens and the token ids of each text; null and empty texts have no tokens."""
     return encode_documents(docs, vocabulary_path()).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
 
 

@@ -35,22 +35,25 @@ def opened(content: bytes) -> BinaryIO:
 
 
 def arc_records(stream: BinaryIO, name: str) -> Iterator[dict]:
-    """The records of one ARC file, without its description.  Reading stops at a header line
-    that is cut short."""
+    """The records of one ARC file, without its description.  Lines that are no header of this
+    file's version, as behind a damaged one, are passed over up to the next that is."""
     fields: list[str] = []
     number = 0
     while line := stream.readline():
         if not line.strip():
             continue
         values = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
-        if not values[-1].isdigit():
-            return
+        # Counted from the end, because an address may hold spaces.
+        spare = len(values) - len(fields) if fields else 0
+        if not values[-1].isdigit() or fields and (spare < 0 or ":" not in values[0] or not values[spare + fields.index("archive-date")].isdigit()):
+            continue
         body = stream.read(int(values[-1]))
         if values[0].startswith("filedesc:"):
             # The second line of the description names this version's header fields.
             fields = body.decode("utf-8", "replace").split("\n")[1].strip().lower().split(" ")
             continue
-        known = dict(zip(fields, values)) if len(fields) == len(values) else {}
+        values = [" ".join(values[: spare + 1]), *values[spare + 1:]]
+        known = dict(zip(fields, values))
         head, gap, payload = body.partition(b"\r\n\r\n") if body.startswith(b"HTTP/") else (b"", b"", body)
         number += 1
         stamp = known.get("archive-date", values[2] if len(values) > 2 else "").ljust(14, "0")

@@ -47,8 +47,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most
                 preference: str | None = None, seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
 
-    Reads doc_id, text, source and, if named, a positive ``preference`` column that multiplies
-    inclusion odds within a source.  Returns doc_id, size (words), source, source_size, target
+    Reads doc_id, text, source and, if named, a positive ``preference`` column.  A document's
+    inclusion odds grow with its size, as in sampling proportional to size, and with its preference.  Returns doc_id, size (words), source, source_size, target
     (see :func:`source_targets`), copies (at most ``most_copies``) and taken (words taken,
     copies counted).  Null and empty texts have size 0 and no copies.  Rows repeating both id
     and size are taken alike.  Reruns give the same mix.
@@ -62,14 +62,17 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most
                   .groupBy("doc_id", "source", "size", "liked").agg(F.count(F.lit(1)).alias("rows"))
                   .withColumn("words", F.col("size") * F.col("rows")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
+    texts = sized.filter("size > 0").groupBy(F.col("source").alias("_source")).agg(F.sum("rows").alias("texts"))
+    targets = targets.join(texts, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     share = F.col("target") / F.col("source_size")
     targets = stage(targets.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(share + 1e-12)).otherwise(0))
                     .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))), "targets")
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    relative = F.greatest(F.lit(1e-3), F.col("size") * F.coalesce("texts", F.lit(1)) / F.greatest("source_size", F.lit(1)))
     ranked = stage(sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
                    .withColumn("part", F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), F.col("rest") / F.greatest("source_size", F.lit(1)))))
-                   .withColumn("odds", chance / (1 - chance) / (F.col("part") / (1 - F.col("part")) * F.col("liked")))
-                   .withColumn("place", F.col("odds") / (1 + F.col("odds"))).drop("liked", "part", "odds"), "ranking")
+                   .withColumn("odds", chance / (1 - chance) / (F.col("part") / (1 - F.col("part")) * F.col("liked") * relative))
+                   .withColumn("place", F.col("odds") / (1 + F.col("odds"))).drop("liked", "part", "odds", "texts"), "ranking")
     chosen, missing = take_fitting(ranked, targets.select("source", F.col("rest").alias("missing")))
     settled = exchange_last(stage(chosen.withColumnRenamed("fits", "extra"), "mix"), missing)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra").cast("long")).otherwise(0).cast("long")

@@ -22,7 +22,7 @@ from medaltriage.llm.vectors import usable, with_vector_identity
 
 #: Vectors that the centroids are fitted on; every vector is indexed.
 SAMPLE_ROWS = 20_000
-CENTROIDS = 64
+CENTROIDS = 64  # the cells of one row fit the bits of a long
 #: Share of the index that a query reranks.  Vectors without clusters need this much for a
 #: recall above 0.9; clustered ones need far less.
 VISITED_SHARE = 0.5
@@ -46,22 +46,24 @@ def nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argmax(points @ centroids.T - (centroids ** 2).sum(axis=1) / 2, axis=1)
 
 
-def visited_bound(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> float:
-    """Summed distance at which the cells nearest first hold ``wanted`` entries.
+def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> np.ndarray:
+    """The cells taken nearest first until they hold ``wanted`` entries: for each centroid of the
+    first half, one bit per centroid of the second.
 
     A heap holds, for each row of the distance-sorted grid of centroid pairs, the next cell
     not yet taken, and a row enters once the one before it was taken from."""
     rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
     near, far, held = first[rows].tolist(), second[columns].tolist(), sizes[np.ix_(rows, columns)].tolist()
-    heap, found, bound = [(near[0] + far[0], 0, 0)], 0, -np.inf
+    heap, found, taken = [(near[0] + far[0], 0, 0)], 0, [0] * len(near)
     while heap and found < wanted:
-        bound, i, j = heapq.heappop(heap)
+        _, i, j = heapq.heappop(heap)
         found += held[i][j]
+        taken[rows[i]] |= 1 << int(columns[j])
         if j == 0 and i + 1 < len(near):
             heapq.heappush(heap, (near[i + 1] + far[0], i + 1, 0))
         if j + 1 < len(far):
             heapq.heappush(heap, (near[i] + far[j + 1], i, j + 1))
-    return bound
+    return np.array(taken, dtype=np.uint64).view(np.int64)
 
 
 def search(queries: DataFrame, entries: DataFrame, k: int = 20, visited_share: float = VISITED_SHARE) -> DataFrame:
@@ -108,12 +110,10 @@ def search(queries: DataFrame, entries: DataFrame, k: int = 20, visited_share: f
             if batch.num_rows:
                 points = np.stack(batch.column("embedding").to_numpy(zero_copy_only=False))
                 first, second = -points[:, :cut] @ left.T, -points[:, cut:] @ right.T
-                bounds = np.array([visited_bound(a, b, sizes, wanted) for a, b in zip(first, second)])
-                rest = bounds[:, None] - first
-                lists = [np.flatnonzero(r >= s.min()).astype(np.int32) for r, s in zip(rest, second)]
+                taken = [visited_cells(a, b, sizes, wanted).tolist() for a, b in zip(first, second)]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array([[{"cell": int(c), "rest": float(r[c])} for c in own] for own, r in zip(lists, rest)],
-                                              pa.list_(pa.struct([("cell", pa.int32()), ("rest", pa.float64())])))],
+                    [*batch.columns, pa.array([[{"cell": i, "columns": bits} for i, bits in enumerate(own) if bits] for own in taken],
+                                              pa.list_(pa.struct([("cell", pa.int32()), ("columns", pa.int64())])))],
                     [*clean, "lists"])
 
     def rerank(probes: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
@@ -121,7 +121,7 @@ def search(queries: DataFrame, entries: DataFrame, k: int = 20, visited_share: f
         if len(probes) and len(found):
             points, own = np.stack(found["embedding"]), found["vec_id"].to_numpy()
             asked = np.stack(probes["embedding"])
-            open_cells = (-asked[:, cut:] @ right.T)[:, found["column"]] <= probes["rest"].to_numpy()[:, None]
+            open_cells = (probes["columns"].to_numpy()[:, None] >> found["column"].to_numpy().astype(np.int64)) & 1 == 1
             scores = np.where(open_cells & (probes["vec_id"].to_numpy()[:, None] != own), asked @ points.T, -np.inf)
             for query, vector, row in zip(probes["vec_id"], asked, scores):
                 least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
@@ -132,7 +132,9 @@ def search(queries: DataFrame, entries: DataFrame, k: int = 20, visited_share: f
                 rows.extend(zip([query] * len(best), own[near][best], exact[best]))
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
-    walked = stage(queries.mapInArrow(walk, "vec_id long, embedding array<double>, lists array<struct<cell:int,rest:double>>"), "walks")
+    # Dealt out first, since a small table would be walked through by a single task.
+    spread = queries.repartition(spark.sparkContext.defaultParallelism, "vec_id")
+    walked = stage(spread.mapInArrow(walk, "vec_id long, embedding array<double>, lists array<struct<cell:int,columns:long>>"), "walks")
     probes = walked.select(*clean, F.inline("lists"))
     found = cogroup_blocks(probes, cells, "vec_id", "vec_id", rerank, result, partition="cell")
     ranked = top_k_per(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k)

@@ -52,8 +52,13 @@ def estimated_jaccard(equal_share: np.ndarray, size: np.ndarray, sizes: np.ndarr
     return (equal_share - chance) / (1 - chance)
 
 
+def keyed(documents: DataFrame) -> DataFrame:
+    """doc_id, text_id (a hash of the text) and text: ids may repeat with other texts."""
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
+
+
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """Per document: set size, a 128-bit identity of the shingle set, and the registers."""
+    """Per document: a hash of its text, set size, a 128-bit identity of the shingle set, and the registers."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, one, two, packed = [], [], [], []
@@ -64,12 +69,11 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
                 two.append(int(found.sum(dtype=np.uint64) >> np.uint64(1)))
                 packed.append(registers(found).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()),
+                [batch.column("doc_id"), batch.column("text_id"), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()),
                  pa.array(two, pa.int64()), pa.array(packed, pa.binary())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "registers"])
+                ["doc_id", "text_id", "n_shingles", "set_a", "set_b", "registers"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_a long, set_b long, registers binary")
+    return keyed(documents).mapInArrow(sign, "doc_id long, text_id long, n_shingles long, set_a long, set_b long, registers binary")
 
 
 def band_keys(signed: DataFrame) -> DataFrame:
@@ -85,8 +89,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Reads ``doc_id`` and ``text``.  Documents are linked where 100 * |intersection| >=
     percent * |union| of their sets of ``width``-word shingles.  Returns per row: doc_id,
-    n_shingles, component_id (smallest doc_id reachable by links) and kept (whether that is
-    the document itself).  Texts that are null, empty or blank have no shingles and link
+    n_shingles, component_id (smallest doc_id reachable by links), kept (whether that is
+    the document itself), text_id (a hash of the text) and first (whether this id and text
+    stand for the whole group).  Texts that are null, empty or blank have no shingles and link
     with nothing.  Rows without an id stay alone and are kept; rows repeating an id are each
     judged by their own text.
 
@@ -95,16 +100,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """
     signed = stage(signatures(documents, width), "signatures")
     usable = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
-    firsts = stage(usable.join(classes, ["set_a", "set_b"]).filter("doc_id = class_id")
-                   .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "registers"), "classes")
-    likely = connected_components(likely_links(firsts, percent))
-    groups = connected_components(confirmed_links(documents, likely, width, percent))
-    joined = (signed.join(classes, ["set_a", "set_b"], "left")
-              .join(groups.withColumnRenamed("id", "class_id"), "class_id", "left"))
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class_id")).otherwise(F.col("doc_id"))
-    return (joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    # Of equal sets the row with the smallest id stands for all; the class gets a number of its own.
+    classes = stage(usable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_id")).alias("head"), F.min_by(
+        F.struct("n_shingles", "registers"), F.struct("doc_id", "text_id")).alias("row")).withColumn("class", F.monotonically_increasing_id()), "classes")
+    firsts = classes.select(F.col("class").alias("doc_id"), "row.n_shingles", "row.registers")
+    likely = connected_components(likely_links(firsts, percent)).withColumnRenamed("id", "class")
+    members = likely.join(classes.select("class", "head.doc_id", "head.text_id"), "class")
+    groups = connected_components(confirmed_links(documents, members, width, percent)).withColumnRenamed("id", "class")
+    heads = groups.join(classes.select("class", "head"), "class").groupBy("component").agg(F.min("head").alias("lowest"))
+    named = (classes.join(groups, "class", "left").join(heads, "component", "left")
+             .select("set_a", "set_b", F.coalesce("lowest", "head").alias("head")))
+    joined = signed.join(named, ["set_a", "set_b"], "left").withColumn(
+        "head", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("head")).otherwise(F.struct("doc_id", "text_id")))
+    return joined.select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("head.doc_id")).alias("kept"),
+                         "text_id", F.struct("doc_id", "text_id").eqNullSafe(F.col("head")).alias("first"))
 
 
 def likely_links(signed: DataFrame, percent: int) -> DataFrame:
@@ -128,8 +137,8 @@ def likely_links(signed: DataFrame, percent: int) -> DataFrame:
 
 
 def confirmed_links(documents: DataFrame, likely: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect exactly what links on full shingle sets connect, within
-    each group of likely links."""
+    """Edges (a, b) between classes that connect exactly what links on full shingle sets connect,
+    within each group of likely links (class, component, and the doc_id and text_id that have it)."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [shingle_set(text.as_py(), width).tobytes() for text in batch.column("text")]
@@ -161,8 +170,7 @@ def confirmed_links(documents: DataFrame, likely: DataFrame, width: int, percent
         return ids[members], ids[roots]
 
     # Hashing the ids spares a sort of the texts, and keeps one plan at every size.
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(
-        likely.withColumnRenamed("id", "doc_id").hint("shuffle_hash"), "doc_id")
+    texts = (keyed(documents).join(likely.hint("shuffle_hash"), ["doc_id", "text_id"]).select(F.col("class").alias("doc_id"), "text", "component"))
     held = stage(texts.mapInArrow(sets, "doc_id long, component long, shingles binary"), "shingles")
     met = meet_in_blocks(held, ["component"], "doc_id", F.octet_length("shingles"), SET_BYTES)
     return map_runs(met.select("run", "doc_id", "shingles"), link, "a long, b long", "doc_id").distinct()

@@ -31,7 +31,9 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TOKEN = re.compile(r"\w+|[^\w\s]")
+#: A word, a bracketed at or dot, or a single sign.
+TOKEN = re.compile(r"[\[(](?:at|AT|dot|DOT)[\])]|\w+|[^\w\s]")
+WORD_REST = re.compile(r"\w*")
 SIGNS = re.compile(r"[0-9@]|(?:[\[(]| )(?:dot|DOT)(?:[\])]| )")
 CUES = {"token": "secret", "key": "secret", "secret": "secret", "password": "secret", "passwd": "secret", "pwd": "secret",
         "phone": "phone", "tel": "phone", "call": "phone", "fax": "phone", "mobile": "phone",
@@ -70,8 +72,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 FEATURES = ["constant", "tokens", "words", "digits 1-3", "digits 4-8", "digits 9-11", "digits 12-19",
             "at", "dots", "address form", "octets", "luhn", "groups of digits", "phone groups", "plus", "brackets",
             "long mixed", "hexadecimal", "starts with sign", "ends with sign", "glued before", "glued after",
-            *(f"after {kind} word" for kind in KINDS), "date form", "all letters"]
-AT, DOT = {"@", "at", "AT"}, {".", "dot", "DOT"}
+            *(f"after {kind} word" for kind in KINDS), "date form", "all letters", "kinds of signs in turns"]
+AT, DOT = ({sign, *(a + word + b for a in ("", "[", "(") for word in (name, name.upper()) for b in ("", "]", ")"))} for sign, name in (("@", "at"), (".", "dot")))
 
 
 def span_features(tokens: list[str], glued: list[bool], start: int, end: int) -> np.ndarray:
@@ -87,6 +89,7 @@ def span_features(tokens: list[str], glued: list[bool], start: int, end: int) ->
     groups = [len(t) for t in numbers]
     all_digits = len(numbers) == len(words) > 0 and set(own) - set(numbers) <= set("+-().")
     cues = {CUES.get(t.lower()) for t in tokens[max(0, start - 4): start]}
+    kinds = ["0" <= c <= "9" or 2 * c.isupper() for c in text] if len(own) == 1 and len(text) >= 16 else []
     date = all_digits and len(groups) == 3 and sorted(groups)[-1] in (2, 4) and sorted(groups)[1] <= 2
     return np.array([
         1, (end - start) / SPAN_TOKENS, len(words) / SPAN_TOKENS, 1 <= n <= 3, 4 <= n <= 8, 9 <= n <= 11, 12 <= n <= 19,
@@ -96,8 +99,8 @@ def span_features(tokens: list[str], glued: list[bool], start: int, end: int) ->
         all_digits and len(groups) >= 3 and groups[-1] == 4 and groups[-2] == 3 and 2 <= groups[-3] <= 3, own[:1] == ["+"], "(" in own and ")" in own,
         len(own) == 1 and len(text) >= 16 and 0 < n < len(text), len(own) == 1 and len(text) >= 16 and not set(text.lower()) - set("0123456789abcdef"),
         not (own and (own[0][0].isalnum() or own[0] in "+(")), not (own and own[-1][-1].isalnum()),
-        start > 0 and glued[start] and tokens[start - 1] in "._%+-@/", end < len(tokens) and glued[end] and tokens[end] in "@/-_",
-        *(kind in cues for kind in KINDS), date, n == 0 and not ats], dtype=np.float64)
+        start > 0 and (glued[start] and tokens[start - 1] in "._%+-@/" or tokens[start - 1][1:] != "" and tokens[start - 1][0] in "[("), end < len(tokens) and glued[end] and tokens[end] in "@/-_",
+        *(kind in cues for kind in KINDS), date, n == 0 and not ats, sum(a != b for a, b in zip(kinds, kinds[1:])) > 6], dtype=np.float64)
 
 
 class SpanField:
@@ -189,8 +192,15 @@ def made_up_examples(count: int, seed: int = 3) -> list[tuple[list[str], list[bo
         full = next(body + str(d) for d in range(10) if luhn(body + str(d)))
         return r.choice(["", " ", "-"]).join(full[i: i + 4] for i in range(0, len(full), 4))
 
+    def secret() -> str:
+        body = [r.choice(r.choice(["0123456789abcdef", "abcdefghijkmnpqrstuvwxyzABCDEFG23456789"])) for _ in range(r.randint(20, 44))]
+        if r.random() < 0.3:  # keys with hardly a digit, some of them long
+            body = [r.choice("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNP") for _ in range(r.randint(20, 140))]
+            body[r.randrange(len(body))] = r.choice("23456789")
+        return "".join(body)
+
     def masked(at: str, dot: str) -> str:
-        return f"{word()}{r.choice(['', '.' + word(), digits(2)])}{at}{word()}{dot}{r.choice(['com', 'org', 'net', 'de'])}"
+        return f"{word()}{r.choice(['', '.' + word(), digits(2), dot + word()])}{at}{word()}{dot}{r.choice(['com', 'org', 'net', 'de'])}"
 
     makers = {
         "email": lambda: masked(*r.choice([("@", "."), (" at ", " dot "), ("[at]", "[dot]"), (" [at] ", " [dot] "), ("@", " dot ")])),
@@ -198,7 +208,7 @@ def made_up_examples(count: int, seed: int = 3) -> list[tuple[list[str], list[bo
         "card": card,
         "phone": lambda: r.choice(["({a}) {b}-{c}", "{a}-{b}-{c}", "{a}.{b}.{c}", "+1 ({a}) {b}-{c}", "+49 {a} {b} {c}", "{a} {b} {c}"])
         .format(a=digits(3), b=digits(3), c=digits(4)),
-        "secret": lambda: "".join(r.choice(r.choice(["0123456789abcdef", "abcdefghijkmnpqrstuvwxyzABCDEFG23456789"])) for _ in range(r.randint(20, 44)))}
+        "secret": secret}
     harmless = [lambda: str(r.randint(0, 3000)), lambda: digits(r.randint(4, 11)), lambda: f"{r.randint(1900, 2050)}-{r.randint(1, 12):02}-{r.randint(1, 28):02}",
                 lambda: f"{r.randint(1, 28)}.{r.randint(1, 12)}.{r.randint(1900, 2050)}", lambda: f"{r.randint(1, 99)}.{r.randint(0, 99)}",
                 lambda: f"{r.randint(0, 20)}.{r.randint(0, 20)}.{r.randint(0, 20)}", lambda: f"{r.randint(1, 999)},{digits(3)},{digits(3)}",
@@ -245,18 +255,23 @@ def all_spans(text: str, field: SpanField) -> tuple[list[tuple[int, int, str]],
         covered.append((start, end))
     for sign in SIGNS.finditer(text):
         place = sign.start()
+        if windows and place + WINDOW <= windows[-1][1]:
+            continue
         while at < len(covered) and covered[at][1] <= place:
             at += 1
         if at < len(covered) and covered[at][0] <= place:
             continue
+        # A window never ends within a word: a key may be longer than the window is wide.
+        end = WORD_REST.match(text, min(place + WINDOW, len(text))).end()
         if windows and place - WINDOW <= windows[-1][1]:
-            windows[-1][1] = place + WINDOW
+            windows[-1][1] = end
         else:
-            windows.append([max(0, place - WINDOW), place + WINDOW])
+            start, least = max(0, place - WINDOW), windows[-1][1] if windows else 0
+            while start > least and not text[start - 1].isspace():
+                start -= 1
+            windows.append([start, end])
     more = []
     for start, end in windows:
-        while start > 0 and not text[start - 1].isspace() and start % (4 * WINDOW):
-            start -= 1
         tokens, glued, places = tokenize(text[start:end])
         for i, j, kind in field.decode(tokens, glued):
             a, b = start + places[i][0], start + places[j - 1][1]

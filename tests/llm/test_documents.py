@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from medaltriage.llm import backtracking_bpe as bpe
 from medaltriage.llm import personal_data as pd_
@@ -75,6 +76,17 @@ def test_near_duplicates_of_odd_tables(spark):
     assert found == [(0, 0, True), (1, 1, True), (1, 1, True), (2, 1, False)]
 
 
+def test_repeated_ids_are_judged_by_their_texts(spark):
+    base = prose(random.Random(2), 60)
+    near, other = base + " more", prose(random.Random(3), 60)
+    rows = [(0, base), (1, other), (1, near), (5, near + " words"), (7, other), (7, "quite alone here")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.text): r for r in table.join(near_duplicates(table).withColumnRenamed("doc_id", "id"), F.expr(
+        "doc_id = id AND xxhash64(text) = text_id")).collect()}
+    assert [found[row].component_id for row in rows] == [0, 1, 0, 0, 1, 7]
+    assert [found[row].first for row in rows] == [True, True, False, False, False, True]
+
+
 def test_registers_estimate_similarity():
     r = np.random.default_rng(3)
     pool = r.integers(0, 1 << 63, 3_000, dtype=np.uint64)
@@ -113,6 +125,17 @@ def test_targets_stop_at_three_times_a_source(spark):
     assert found == pytest.approx({"a": 800.0, "b": 30.0, "c": 270.0})
 
 
+def test_documents_are_taken_by_their_odds(spark):
+    # A part of the words of "a" is wanted, and its large texts have four times the odds of the small ones.
+    sizes = [(i, 10 if i % 2 else 40, "a") for i in range(8_000)] + [(9_000 + i, 100, "b") for i in range(1)]
+    rows = spark.createDataFrame(sizes, "doc_id long, n int, source string").selectExpr("doc_id", "source", "repeat('a ', n) AS text")
+    mixed = mix_sources(rows.unionByName(rows.filter("source = 'a'").selectExpr("doc_id + 20000 AS doc_id", "'c' AS source", "text")), (1, 1, 3)).collect()
+    own = [x for x in mixed if x.source == "a"]
+    assert abs(sum(x.taken for x in own) - own[0].target) < 10 and own[0].target < own[0].source_size
+    rate = {n: sum(x.copies for x in own if x.size == n) / 4_000 for n in (10, 40)}
+    assert 3 < rate[40] / (1 - rate[40]) / (rate[10] / (1 - rate[10])) < 5
+
+
 def test_preferred_documents_are_taken_more_often(spark):
     rows = [(i, "one two three", "ab"[i % 2], float(1 + 9 * (i % 4 == 0))) for i in range(2_000)]
     taken = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, liked double"), (1, 3), preference="liked").collect()
@@ -163,6 +186,11 @@ def test_field_finds_held_out_examples_and_texts_are_redacted(spark):
     texts = ["write to ann@mail.example.org or 10.0.0.1", None, "", "plain words only"]
     rows = documents(spark, texts).selectExpr("*", "0L AS n_chars")
     assert [x.text for x in pd_.redact(rows).orderBy("doc_id").collect()] == ["write to [email] or [ip]", None, "", "plain words only"]
+    # Made up: a long key with one digit, and an address masked with brackets.
+    key = "k" + "abcdefXYZ" * 13 + "7abc"
+    for text, masked in ((f"the token is {key} ok", "the token is [secret] ok"), (f"{'x' * 90} token {key}", f"{'x' * 90} token [secret]"),
+                         ("mail john [dot] smith [at] example [dot] com today", "mail [email] today")):
+        assert pd_.redact(documents(spark, [text]).selectExpr("*", "0L AS n_chars")).first().text == masked
     first = pd_.personal_data_digests(rows).orderBy("doc_id").first()
     assert (first.n_email, first.n_ip, first.spans) == (1, 1, "email:9:29,ip:33:41")
 

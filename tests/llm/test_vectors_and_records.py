@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import math
 
 import numpy as np
@@ -11,9 +12,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from medaltriage.llm.archives import convert_arc, read_arc, read_warc
+from medaltriage.llm.archives import arc_records, convert_arc, read_arc, read_warc
 from medaltriage.llm.conversations import conversation_digests, escape, fold_messages, format_conversations, parse, render, unescape
-from medaltriage.llm.multi_index import search, visited_bound
+from medaltriage.llm.multi_index import search, visited_cells
 from medaltriage.llm.near_vectors import near_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string"
@@ -65,7 +66,18 @@ def test_search_recall_order_and_ties(spark):
 
 def test_cells_are_visited_by_summed_distance():
     first, second, sizes = np.array([0.0, 5.0]), np.array([1.0, 2.0, 9.0]), np.array([[1, 1, 1], [1, 1, 1]])
-    assert [visited_bound(first, second, sizes, n) for n in (1, 2, 3, 4, 5, 6)] == [1, 2, 6, 7, 9, 14]
+    # Summed distances are 1, 2 and 9 in the first row and 6, 7 and 14 in the second.
+    assert [visited_cells(first, second, sizes, n).tolist() for n in (1, 2, 3, 4, 5, 6, 9)] == [
+        [1, 0], [3, 0], [3, 1], [3, 3], [7, 3], [7, 7], [7, 7]]
+    assert visited_cells(np.zeros(1), np.zeros(64), np.ones((1, 64)), 64).tolist() == [-1]
+
+
+def test_small_tables_give_every_query_all_its_neighbours(spark):
+    for n in (12, 30):
+        rows = [(i, v.astype(np.float32).tolist(), 0, "x") for i, v in enumerate(np.random.default_rng(n).standard_normal((n, 8)))]
+        table = spark.createDataFrame(rows, SCHEMA)
+        counts = {r["count"] for r in search(table, table).groupBy("query_id").count().collect()}
+        assert counts == {min(20, n - 1)}
 
 
 def arc(fields: str, version: int, records: list[tuple[str, bytes]]) -> bytes:
@@ -96,6 +108,13 @@ def test_archives_of_both_versions_become_warc(spark, tmp_path):
     assert bytes(rows["http://d/"].payload) == binary and all(r.intact and r.date == "2001-02-03T04:05:06Z" for r in rows.values())
 
 
+def test_records_behind_a_damaged_header_are_read():
+    body = b"HTTP/1.1 200 OK\r\n\r\n<p>some text 12</p>\nand 3\n"
+    whole = arc("URL IP-address Archive-date Content-type Archive-length", 1, [(f"http://{x}/", body) for x in "abc"])
+    damaged = whole.replace(b"http://b/ 192.0.2.9 20010203040506 text/html ", b"http://b/ 192.0.2.9 20010203040506 text/html x").replace(b"//c/", b"//c/d e")
+    assert [r["uri"] for r in arc_records(io.BytesIO(damaged), "x")] == ["http://a/", "http://c/d e"]
+
+
 TEXT = st.text(st.sampled_from("<|\\im_startend>\nab"), max_size=30)
 
 
