@@ -42,28 +42,32 @@ def _contains(text: Column, keyword: Column) -> Column:
 def keyword_matches(keywords: DataFrame, rows: DataFrame, columns: list[str], ignore_case: bool = False) -> DataFrame:
     """``rows`` with a column ``kw``: one row for each distinct keyword of ``keywords.kw`` that
     any of ``columns`` contains.  In a keyword ``_`` stands for any character and ``%`` for any
-    run.  NULL keywords and NULL texts match nothing."""
+    run.  NULL keywords and NULL texts match nothing.
+
+    Only words and hashes of the texts go through the join with the keywords.  The texts of the
+    hits are fetched afterwards, so what is shuffled grows with the texts, not with their square."""
     def folded(column: str) -> Column:
         return F.lower(F.col(column)) if ignore_case else F.col(column)
 
+    identity = [F.xxhash64(*columns).alias("_one"), F.xxhash64(F.lit(1), *columns).alias("_two")]
     # Every text also holds the empty word, for keywords made of wildcards or signs.
-    texts = rows.withColumn("_words", F.array_distinct(F.concat(
-        F.array(F.lit("")), *[F.coalesce(_words(folded(c)), F.array().cast("array<string>")) for c in columns])))
-    vocabulary = (texts.select(F.explode_outer("_words").alias("word")).distinct()
-                  .withColumn("_start", F.explode(_short_parts(F.col("word")))))
+    words = F.array_distinct(F.concat(F.array(F.lit("")), *[F.coalesce(_words(folded(c)), F.array().cast("array<string>")) for c in columns]))
+    # Repeated texts are taken apart once, by as many tasks as a shuffle has.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = rows.select(*columns, *identity).repartition(parts, "_one", "_two").dropDuplicates(["_one", "_two"])
+    told = texts.select("_one", "_two", words.alias("words")).checkpoint(eager=True).select("_one", "_two", F.explode("words").alias("word"))
+    vocabulary = told.select("word").distinct().withColumn("_start", F.explode(_short_parts(F.col("word"))))
     wanted = (keywords.filter(F.col("kw").isNotNull()).select("kw").distinct()
               .withColumn("longest", _longest_word(folded("kw"))).withColumn("_start", F.substring("longest", 1, 3)))
     # Stored, so that Spark knows the size of this table when it plans the join with all texts.
     folder = run_folder(rows.sparkSession, "keywords")
-    wanted.join(vocabulary, "_start").filter(F.contains("word", "longest")).select("kw", "longest", "word").write.parquet(folder)
-    lookup = rows.sparkSession.read.schema("kw string, longest string, word string").parquet(folder)
-    # A text may hold several words with the keyword in them; the first of them counts.
-    first = F.filter("_words", lambda w: F.contains(w, F.col("longest")))[0]
+    wanted.join(vocabulary, "_start").filter(F.contains("word", "longest")).select("kw", "word").distinct().write.parquet(folder)
+    lookup = rows.sparkSession.read.schema("kw string, word string").parquet(folder)
+    likely = spread_join(told, lookup, "word").select("_one", "_two", "kw").distinct()
     hit = F.lit(False)
     for column in columns:
         hit = hit | _contains(folded(column), folded("kw"))
-    found = spread_join(texts.withColumn("word", F.explode_outer("_words")), lookup, "word")
-    return found.filter((F.col("word") == first) & hit).select("kw", *rows.columns)
+    return rows.select("*", *identity).join(likely, ["_one", "_two"]).filter(hit).select("kw", *rows.columns)
 
 
 def keyword_top_rows(keywords: DataFrame, rows: DataFrame, columns: list[str], order: list[Column], k: int) -> DataFrame:
