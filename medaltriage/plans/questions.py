@@ -158,7 +158,7 @@ def triage(questions: DataFrame, log: DataFrame, index: DataFrame, snapshots: Da
     stop = (F.when((F.col("intent") == "data_quality") & F.col("evidence_text").isNull(),
                    F.lit("No data quality metrics are available yet."))
             .when((F.col("intent") == "common_errors") & F.col("evidence_text").isNull(),
-                  F.lit("No common error patterns found."))
+                  F.lit("The error log holds no errors to rank yet."))
             .when((F.col("intent") == "specific_error") & no_errors & F.lower("question").contains("today"),
                   F.lit("No logged errors match today's question."))
             .when((F.col("intent") == "specific_error") & no_errors & (F.size("keywords") > 0),

@@ -13,17 +13,17 @@ from medaltriage.plans import questions as PQ
 from medaltriage.schemas import CHAT_QUESTIONS, CHUNK_VECTORS, ERROR_LOG, QUALITY_METRICS
 
 CASES = [
-    ("Explain the pipeline architecture", "pipeline_overview", ["explain", "pipeline", "architecture"]),
-    ("What is upstream of gold?", "data_lineage", ["upstream", "gold"]),
-    ("What's my current data quality?", "dlt_expectations", ["current", "data", "quality"]),
-    ("How do I use expect_or_drop?", "dlt_expectations", ["use", "expect_or_drop"]),
-    ("Show the filter rate", "data_quality", ["filter", "rate"]),
-    ("What are the most common errors?", "common_errors", ["most", "common", "errors"]),
-    ("What errors happened today?", "specific_error", ["errors"]),
-    ("Find errors with NULL customer_id", "specific_error", ["find", "errors", "with", "null", "customer_id"]),
-    ("What happened today?", "specific_error", []),
-    ("How do I read the schema?", "documentation", ["read", "schema"]),
-    ("Find documentation about NULL handling", "general", ["find", "documentation", "about", "null", "handling"]),
+    ("Draw me the pipeline layers, please", "pipeline_overview", ["draw", "pipeline", "layers", "please"]),
+    ("Which tables sit upstream of gold_sales?", "data_lineage", ["which", "tables", "sit", "upstream", "gold_sales"]),
+    ("Is data quality getting worse?", "dlt_expectations", ["data", "quality", "getting", "worse"]),
+    ("Rewrite my rule with expect_or_drop", "dlt_expectations", ["rewrite", "rule", "with", "expect_or_drop"]),
+    ("Plot the filter rate per week", "data_quality", ["plot", "filter", "rate", "per", "week"]),
+    ("Rank the frequent errors of May", "common_errors", ["rank", "frequent", "errors", "may"]),
+    ("Which loads were broken this morning?", "specific_error", ["which", "loads", "broken", "morning"]),
+    ("Orders without store_id fail again", "specific_error", ["orders", "without", "store_id", "fail", "again"]),
+    ("What was that today?", "specific_error", []),
+    ("How can one partition the log?", "documentation", ["one", "partition", "log"]),
+    ("Notes on loading parquet", "general", ["notes", "loading", "parquet"]),
     ("failuer yesterday", "specific_error", ["failuer", "yesterday"]),
     (None, "general", []),
     ("   ", "general", []),
@@ -44,11 +44,11 @@ def test_intents_and_keywords(spark):
 
 
 def test_routes(spark):
-    q = questions(spark, ["What errors happened today?", "How do I read the schema?", "Show the filter rate"])
+    q = questions(spark, ["Which loads were broken this morning?", "How can one partition the log?", "Plot the filter rate per week"])
     routes = {r.question_id: (r.doc_query, r.k, r.evidence, r.response_type)
               for r in N.route_questions(q).collect()}
-    assert routes[0] == ("troubleshooting errors", 10, "matched_errors", "error_analysis")
-    assert routes[1] == ("read schema", 10, "none", "general")
+    assert routes[0] == ("troubleshooting which loads broken morning", 10, "matched_errors", "error_analysis")
+    assert routes[1] == ("one partition log", 10, "none", "general")
     assert routes[2] == ("data quality expectation filter rate", 10, "quality_metrics", "quality_analysis")
 
 
@@ -84,8 +84,8 @@ def unit(i, dim=1024):
 
 def test_triage_reaches_prompts_and_no_result_outcomes(spark):
     t = dt.datetime(2026, 1, 1)
-    texts = ["Explain the pipeline architecture", "What are the most common errors?", "Show the filter rate",
-             "Find errors with NULL customer_id", "zzzqqq broken", "How to zzzqqq", "zzzqqq", "   "]
+    texts = ["Draw me the pipeline layers, please", "Rank the frequent errors of May", "Plot the filter rate per week",
+             "Rows lacking a customer_id fail", "zzzqqq broken", "How to zzzqqq", "zzzqqq", "   "]
     q = questions(spark, texts)
     log = spark.createDataFrame([("E1", t, "p", "silver", "EXPECTATION_VIOLATION_valid_customer",
                                   "NULL customer_id", "Drop the row", "open")], ERROR_LOG)
