@@ -7,16 +7,25 @@ size; block (i, j) meets probes of block i and entries of block j in one
 and emits only each probe's top candidates.  Probes are copied once per
 entry block and entries once per probe block, so every group stays bounded however
 large the tables or their partitions (clusters, keys) become.
+
+Where all blocks meet, copying rows would make a shuffle that grows with the product of both
+tables.  :func:`cross_blocks` therefore packs every block into one stored row, and each task
+reads the two rows it pairs.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medaltriage.session import shared_dir
+
 # Default block sizes: probes per block and entries per block.
 PROBE_BLOCK_ROWS = 2_000
 ENTRY_BLOCK_ROWS = 20_000
@@ -24,33 +33,25 @@ ENTRY_BLOCK_ROWS = 20_000
 
 def cogroup_blocks(probes: DataFrame, entries: DataFrame, probe_key: str, entry_key: str,
                    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str,
-                   partition: str | None = None, probe_block_rows: int = PROBE_BLOCK_ROWS,
+                   partition: str, probe_block_rows: int = PROBE_BLOCK_ROWS,
                    entry_block_rows: int = ENTRY_BLOCK_ROWS) -> DataFrame:
-    """Apply ``fn(probe_block, entry_block)`` to every pair of blocks.
+    """Apply ``fn(probe_block, entry_block)`` to every pair of blocks of the same ``partition``
+    (a column on both sides, such as a cluster id).
 
-    With ``partition`` (a column on both sides, such as a cluster id), only blocks of the
-    same partition meet, and each partition is blocked by its own row counts.  The
-    per-partition block counts form one small row per partition, which is broadcast;
-    without a partition they are two scalar subqueries.
+    Each partition is blocked by its own row counts.  The block counts form one small row per
+    partition, which is broadcast.
     """
     def blocks(count: Column, rows: int) -> Column:
         return F.greatest(F.lit(1), F.ceil(count / rows)).cast("int")
 
-    if partition is None:
-        # One partition: the block counts are two scalar subqueries.
-        probe_blocks = blocks(probes.select(F.count(F.lit(1))).scalar(), probe_block_rows)
-        entry_blocks = blocks(entries.select(F.count(F.lit(1))).scalar(), entry_block_rows)
-        left = probes.withColumns({"_part": F.lit(0), "_pb": probe_blocks, "_eb": entry_blocks})
-        right = entries.withColumns({"_part": F.lit(0), "_pb": probe_blocks, "_eb": entry_blocks})
-    else:
-        left = probes.withColumn("_part", F.col(partition))
-        right = entries.withColumn("_part", F.col(partition))
-        sizes = (left.groupBy("_part").agg(F.count(F.lit(1)).alias("_np"))
-                 .join(right.groupBy("_part").agg(F.count(F.lit(1)).alias("_ne")), "_part")
-                 .select("_part", blocks(F.col("_np"), probe_block_rows).alias("_pb"),
-                         blocks(F.col("_ne"), entry_block_rows).alias("_eb")))
-        left = left.join(F.broadcast(sizes), "_part")
-        right = right.join(F.broadcast(sizes), "_part")
+    left = probes.withColumn("_part", F.col(partition))
+    right = entries.withColumn("_part", F.col(partition))
+    sizes = (left.groupBy("_part").agg(F.count(F.lit(1)).alias("_np"))
+             .join(right.groupBy("_part").agg(F.count(F.lit(1)).alias("_ne")), "_part")
+             .select("_part", blocks(F.col("_np"), probe_block_rows).alias("_pb"),
+                     blocks(F.col("_ne"), entry_block_rows).alias("_eb")))
+    left = left.join(F.broadcast(sizes), "_part")
+    right = right.join(F.broadcast(sizes), "_part")
     left = (left.withColumn("_lb", F.pmod(F.xxhash64(F.col(probe_key)), F.col("_pb")).cast("int"))
             .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_eb") - 1)))
             .drop("_pb", "_eb"))
@@ -61,6 +62,47 @@ def cogroup_blocks(probes: DataFrame, entries: DataFrame, probe_key: str, entry_
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
 
 
+Arrays = tuple[np.ndarray, ...]
+
+
+def packed_blocks(rows: DataFrame, key: str, pack: Callable[[pd.DataFrame], Arrays], block_rows: int, name: str) -> DataFrame:
+    """One stored row per block of at most ``block_rows`` rows, with the arrays that ``pack`` makes
+    of them in the binary column ``name``.  Arrays of parts of a block are joined end to end."""
+    def blocks(batches):
+        held, size = [], 0
+        for batch in batches:
+            for start in range(0, len(batch), block_rows):
+                part = batch.iloc[start:start + block_rows]
+                if size + len(part) > block_rows:
+                    yield whole(held)
+                    held, size = [], 0
+                held.append(pack(part))
+                size += len(part)
+        if held:
+            yield whole(held)
+
+    def whole(held: list[Arrays]) -> pd.DataFrame:
+        return pd.DataFrame({name: [pickle.dumps(tuple(map(np.concatenate, zip(*held))), protocol=5)]})
+
+    shared_dir(rows.sparkSession)
+    # A tenth more partitions than full blocks, so that nearly every partition makes one block.
+    parts = max(1, math.ceil(1.1 * rows.count() / block_rows))
+    return rows.repartition(parts, key).mapInPandas(blocks, f"{name} binary").checkpoint(eager=True)
+
+
+def cross_blocks(probes: DataFrame, entries: DataFrame, fn: Callable[[Arrays, Arrays], pd.DataFrame], schema: str) -> DataFrame:
+    """``fn(probe_block, entry_block)`` for every pair of :func:`packed_blocks` (columns ``probes``
+    and ``entries``), stored.
+
+    Tasks read the stored blocks, so no row is shuffled, however many blocks it meets."""
+    def pairs(batches):
+        for batch in batches:
+            for left, right in zip(batch["probes"], batch["entries"]):
+                yield fn(pickle.loads(left), pickle.loads(right))
+
+    return probes.hint("shuffle_replicate_nl").crossJoin(entries).mapInPandas(pairs, schema).checkpoint(eager=True)
+
+
 def top_k_per(df: DataFrame, group: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1.  Spark applies
     the limit partially before the shuffle (window group limit)."""

@@ -21,13 +21,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medaltriage.functions.blocks import cogroup_blocks, top_k_per
+from medaltriage.functions.blocks import Arrays, cogroup_blocks, cross_blocks, packed_blocks, top_k_per
 from medaltriage.functions.text import strip_unicode
 from medaltriage.operators.documents import categorize_chunks, chunk_texts, kept_paragraphs, latest_versions
 
 EMBEDDING_DIM = 1024
-PROBE_BLOCK_ROWS = 1_000
-ENTRY_BLOCK_ROWS = 10_000
+# Rows of a block: 32 MB of vectors.  Blocks of one cell are smaller, since their rows are not packed.
+BLOCK_ROWS = 8_000
+CELL_PROBE_ROWS, CELL_ENTRY_ROWS = 1_000, 10_000
+# Probes scored at once, which bounds the matrix of their scores.
+SCORED_ROWS = 500
 HITS_SCHEMA = "question_id long, id long, score double"
 # k-means rounds for inverted-file cells, and the cost of one training distance relative
 # to one pair scored in a block matrix product (row-at-a-time versus BLAS).
@@ -57,39 +60,53 @@ def _stack(vectors: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float32) for v in vectors])
 
 
-def cosine_top_k(k: int, probe_key: str = "question_id", entry_key: str = "id"):
-    """A block function: each probe's ``k`` best entries of the block by cosine
-    similarity, ties by smaller entry key.  Scores are computed in float64 for the
+def _pack(key: str) -> Callable[[pd.DataFrame], Arrays]:
+    return lambda rows: (rows[key].to_numpy(dtype=np.int64), _stack(rows["vec"]))
+
+
+def cosine_top_k(k: int) -> Callable[[Arrays, Arrays], pd.DataFrame]:
+    """A block function on (ids, vectors): each probe's ``k`` best entries of the block by cosine
+    similarity, ties by smaller entry id.  Scores are computed in float64 for the
     candidates a float32 matrix product selects."""
-    def score_blocks(probes: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        if probes.empty or entries.empty:
-            return pd.DataFrame({"question_id": [], "id": [], "score": []})
-        p32, e32 = _stack(probes["vec"]), _stack(entries["vec"])
+    def score_blocks(probes: Arrays, entries: Arrays) -> pd.DataFrame:
+        (qids, p32), (ids, e32) = probes, entries
         p_norm = np.sqrt(np.einsum("ij,ij->i", p32, p32, dtype=np.float64))
         e_norm = np.sqrt(np.einsum("ij,ij->i", e32, e32, dtype=np.float64))
-        approx = (p32 @ e32.T) / np.outer(p_norm, e_norm).astype(np.float32)
-        ids = entries[entry_key].to_numpy(dtype=np.int64)
-        qids = probes[probe_key].to_numpy(dtype=np.int64)
         kk = min(k, len(ids))
-        kth = np.partition(approx, -kk, axis=1)[:, -kk]
         out_q, out_id, out_s = [], [], []
-        for i in range(len(qids)):
-            cand = np.flatnonzero(approx[i] >= kth[i] - RESCORE_MARGIN)
-            exact = (e32[cand].astype(np.float64) @ p32[i].astype(np.float64)) / (e_norm[cand] * p_norm[i])
-            order = np.lexsort((ids[cand], -exact))[:kk]
-            out_q.append(np.full(len(order), qids[i], dtype=np.int64))
-            out_id.append(ids[cand][order])
-            out_s.append(exact[order])
+        for start in range(0, len(qids), SCORED_ROWS):
+            some = slice(start, start + SCORED_ROWS)
+            approx = (p32[some] @ e32.T) / np.outer(p_norm[some], e_norm).astype(np.float32)
+            kth = np.partition(approx, -kk, axis=1)[:, -kk]
+            for i, row in enumerate(approx, start=start):
+                cand = np.flatnonzero(row >= kth[i - start] - RESCORE_MARGIN)
+                exact = (e32[cand].astype(np.float64) @ p32[i].astype(np.float64)) / (e_norm[cand] * p_norm[i])
+                order = np.lexsort((ids[cand], -exact))[:kk]
+                out_q.append(np.full(len(order), qids[i], dtype=np.int64))
+                out_id.append(ids[cand][order])
+                out_s.append(exact[order])
         return pd.DataFrame({"question_id": np.concatenate(out_q), "id": np.concatenate(out_id),
                              "score": np.concatenate(out_s)})
     return score_blocks
 
 
 def nearest_ids(probes: DataFrame, entries: DataFrame, k: int = 10, partition: str | None = None,
-                probe_block_rows: int = PROBE_BLOCK_ROWS, entry_block_rows: int = ENTRY_BLOCK_ROWS) -> DataFrame:
-    """(question_id, rank, id, score): each probe's ``k`` nearest entries by cosine."""
-    per_block = cogroup_blocks(probes, entries, "question_id", "id", cosine_top_k(k), HITS_SCHEMA,
-                               partition, probe_block_rows, entry_block_rows)
+                probe_block_rows: int | None = None, entry_block_rows: int | None = None) -> DataFrame:
+    """(question_id, rank, id, score): each probe's ``k`` nearest entries by cosine, of all or of
+    those in the same ``partition``."""
+    best, pack_probes, pack_entries = cosine_top_k(k), _pack("question_id"), _pack("id")
+
+    def score_cell(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if some.empty or others.empty:
+            return pd.DataFrame({"question_id": [], "id": [], "score": []})
+        return best(pack_probes(some), pack_entries(others))
+
+    if partition:
+        per_block = cogroup_blocks(probes, entries, "question_id", "id", score_cell, HITS_SCHEMA, partition,
+                                   probe_block_rows or CELL_PROBE_ROWS, entry_block_rows or CELL_ENTRY_ROWS)
+    else:
+        per_block = cross_blocks(packed_blocks(probes, "question_id", pack_probes, probe_block_rows or BLOCK_ROWS, "probes"),
+                                 packed_blocks(entries, "id", pack_entries, entry_block_rows or BLOCK_ROWS, "entries"), best, HITS_SCHEMA)
     ranked = top_k_per(per_block, ["question_id"], [F.col("score").desc(), F.col("id").asc()], k)
     return ranked.select("question_id", F.col("rank").cast("int"), "id", "score")
 

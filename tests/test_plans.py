@@ -43,3 +43,7 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, root):
 def test_searches_use_no_nested_loop_or_cartesian_join(spark, root, job):
     text = plan_text(job(spark, root))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_exact_search_copies_no_vectors_between_tasks(spark, root):
+    assert "CoGroups" not in plan_text(retrieval.similarity_search(spark, root))
