@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medaltriage.operators.causes import trace_root_causes
-from medaltriage.operators.meaning import search_by_meaning
+from medaltriage.operators.meaning import matching_articles, search_by_meaning
 from medaltriage.operators.spelling import correct_searches
 from medaltriage.plans import errors, orders, runs
 from medaltriage.schemas import ERROR_LOG
@@ -178,3 +178,16 @@ def test_a_chain_of_causes_leads_to_its_start(spark):
     targets = spark.createDataFrame(errors_ + errors_[:3], "error_id string, timestamp timestamp_ntz, table_name string")
     found = {r.error_id: (r.root_error_id, r.steps) for r in trace_root_causes(log, targets, edges).collect()}
     assert found == {"e40": ("e0", 40), "far": ("far", 0), "own": ("own", 0)}
+
+
+def test_common_meanings_give_few_rows_and_the_best_articles(spark):
+    held = {a: {m for m in range(12) if (a * 7 + m * m) % 3} for a in range(90)}
+    words = spark.createDataFrame([(a, f"m{m}", 1.0 + m / 8) for a, ms in held.items() for m in ms], "article_id long, meaning string, weight double")
+    meanings = spark.createDataFrame([(f"w{m % 4}", f"m{m}", 0.5) for m in range(12)], "word string, meaning string, strength double")
+    asked = spark.createDataFrame([(i, f"w{i % 4} w{(i + 1) % 4}") for i in range(40)], "asked_id long, asked string")
+    found = collections.defaultdict(list)
+    for r in matching_articles(asked, meanings, words, 5).collect():
+        found[r.asked_id].append((-r.score, r.article_id))
+    for i in range(40):
+        score = {a: sum(0.5 * (1 + m / 8) for m in ms if m % 4 in (i % 4, (i + 1) % 4)) for a, ms in held.items()}
+        assert sorted(found[i]) == sorted((-s, a) for a, s in score.items())[:5]
