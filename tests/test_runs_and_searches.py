@@ -12,7 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from medaltriage.operators.causes import trace_root_causes
+from medaltriage.operators.causes import time_lines, trace_root_causes
 from medaltriage.operators.meaning import matching_articles, search_by_meaning
 from medaltriage.operators.spelling import correct_searches
 from medaltriage.plans import errors, orders, runs
@@ -180,6 +180,18 @@ def test_a_chain_of_causes_leads_to_its_start(spark):
     assert found == {"e40": ("e0", 40), "far": ("far", 0), "own": ("own", 0)}
 
 
+def test_a_busy_table_above_many_is_not_copied_to_each(spark):
+    at = lambda minute: dt.datetime(2026, 3, 28) + dt.timedelta(minutes=minute)
+    errors_ = [(f"h{i}", at(10 * i), "hub") for i in range(60)] + [(f"e{i}", at(5 * i), f"t{i}") for i in range(1, 101)]
+    targets = spark.createDataFrame(errors_, "error_id string, timestamp timestamp_ntz, table_name string")
+    upstream = spark.createDataFrame([("hub", f"t{i}") for i in range(1, 101)], "upstream string, table_name string")
+    assert time_lines(targets, upstream).count() <= 3 * len(errors_)
+    log = spark.createDataFrame([(e, t, "p", "silver", "T", "m", None, "open") for e, t, _ in errors_], ERROR_LOG)
+    found = {r.error_id: (r.root_error_id, r.steps) for r in trace_root_causes(log, targets, upstream.toDF("source", "target")).collect()}
+    # An error of the hub at the very time of another error is not its cause.
+    assert found == {f"h{i}": (f"h{i}", 0) for i in range(60)} | {f"e{i}": (f"h{min(59, (i - 1) // 2)}", 1) for i in range(1, 101)}
+
+
 def test_common_meanings_give_few_rows_and_the_best_articles(spark):
     held = {a: {m for m in range(12) if (a * 7 + m * m) % 3} for a in range(90)}
     words = spark.createDataFrame([(a, f"m{m}", 1.0 + m / 8) for a, ms in held.items() for m in ms], "article_id long, meaning string, weight double")
