@@ -10,7 +10,7 @@ large the tables or their partitions (clusters, keys) become.
 
 Where all blocks meet, copying rows would make a shuffle that grows with the product of both
 tables.  :func:`cross_blocks` therefore packs every block into one stored row, and each task
-reads the two rows it pairs.
+reads the rows it pairs, one pair after the other, and may keep only the best results of them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ from medaltriage.session import shared_dir
 # Default block sizes: probes per block and entries per block.
 PROBE_BLOCK_ROWS = 2_000
 ENTRY_BLOCK_ROWS = 20_000
+# Rows that a block should have before a small table is cut into more of them.
+LEAST_BLOCK_ROWS = 500
+# Tasks per block of probes, or per core if these are more, that share out all entries.
+TASKS_PER_BLOCK = 4
 
 
 def cogroup_blocks(probes: DataFrame, entries: DataFrame, probe_key: str, entry_key: str,
@@ -65,9 +70,11 @@ def cogroup_blocks(probes: DataFrame, entries: DataFrame, probe_key: str, entry_
 Arrays = tuple[np.ndarray, ...]
 
 
-def packed_blocks(rows: DataFrame, key: str, pack: Callable[[pd.DataFrame], Arrays], block_rows: int, name: str) -> DataFrame:
+def packed_blocks(rows: DataFrame, key: str, pack: Callable[[pd.DataFrame], Arrays], block_rows: int, name: str,
+                  least_blocks: int = 1) -> DataFrame:
     """One stored row per block of at most ``block_rows`` rows, with the arrays that ``pack`` makes
-    of them in the binary column ``name``.  Arrays of parts of a block are joined end to end."""
+    of them in the binary column ``name``.  Arrays of parts of a block are joined end to end.
+    A small table is cut into about ``least_blocks`` blocks, so that all cores get some."""
     def blocks(batches):
         held, size = [], 0
         for batch in batches:
@@ -86,21 +93,37 @@ def packed_blocks(rows: DataFrame, key: str, pack: Callable[[pd.DataFrame], Arra
 
     shared_dir(rows.sparkSession)
     # A tenth more partitions than full blocks, so that nearly every partition makes one block.
-    parts = max(1, math.ceil(1.1 * rows.count() / block_rows))
+    count = rows.count()
+    parts = max(1, math.ceil(1.1 * count / block_rows), min(least_blocks, count // LEAST_BLOCK_ROWS))
     return rows.repartition(parts, key).mapInPandas(blocks, f"{name} binary").checkpoint(eager=True)
 
 
-def cross_blocks(probes: DataFrame, entries: DataFrame, fn: Callable[[Arrays, Arrays], pd.DataFrame], schema: str) -> DataFrame:
+def cross_blocks(probes: DataFrame, entries: DataFrame, fn: Callable[[Arrays, Arrays], pd.DataFrame], schema: str,
+                 best: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """``fn(probe_block, entry_block)`` for every pair of :func:`packed_blocks` (columns ``probes``
     and ``entries``), stored.
 
-    Tasks read the stored blocks, so no row is shuffled, however many blocks it meets."""
+    Tasks read the stored blocks, so no row is shuffled, however many blocks it meets.  With
+    ``best``, which picks the rows worth keeping from those of several pairs, a task pairs a block
+    of probes with many blocks of entries and stores only the best rows of all.  What is stored
+    then grows with the probes, not with the pairs of blocks."""
     def pairs(batches):
+        kept = None
         for batch in batches:
             for left, right in zip(batch["probes"], batch["entries"]):
-                yield fn(pickle.loads(left), pickle.loads(right))
-
-    return probes.hint("shuffle_replicate_nl").crossJoin(entries).mapInPandas(pairs, schema).checkpoint(eager=True)
+                found = fn(pickle.loads(left.as_buffer()), pickle.loads(right.as_buffer()))
+                if best:
+                    kept = best(found if kept is None else pd.concat([kept, found]))
+                else:
+                    yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+        if kept is not None:
+            yield pa.RecordBatch.from_pandas(kept, preserve_index=False)
+
+    crossed = probes.hint("shuffle_replicate_nl").crossJoin(entries)
+    if best:
+        cores = probes.sparkSession.sparkContext.defaultParallelism
+        crossed = crossed.coalesce(TASKS_PER_BLOCK * max(probes.rdd.getNumPartitions(), cores))
+    return crossed.mapInArrow(pairs, schema).checkpoint(eager=True)
 
 
 def top_k_per(df: DataFrame, group: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:

@@ -26,7 +26,7 @@ from medaltriage.functions.text import strip_unicode
 from medaltriage.operators.documents import categorize_chunks, chunk_texts, kept_paragraphs, latest_versions
 
 EMBEDDING_DIM = 1024
-# Rows of a block: 32 MB of vectors.  Blocks of one cell are smaller, since their rows are not packed.
+# Rows of a block: 32 MB of vectors.  Each core holds a few blocks at a time.  Blocks of one cell are smaller, since their rows are not packed.
 BLOCK_ROWS = 8_000
 CELL_PROBE_ROWS, CELL_ENTRY_ROWS = 1_000, 10_000
 # Probes scored at once, which bounds the matrix of their scores.
@@ -90,6 +90,11 @@ def cosine_top_k(k: int) -> Callable[[Arrays, Arrays], pd.DataFrame]:
     return score_blocks
 
 
+def _nearest_hits(hits: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each probe's ``k`` best rows, ties by smaller entry id."""
+    return hits.sort_values(["score", "id"], ascending=[False, True]).groupby("question_id").head(k)
+
+
 def nearest_ids(probes: DataFrame, entries: DataFrame, k: int = 10, partition: str | None = None,
                 probe_block_rows: int | None = None, entry_block_rows: int | None = None) -> DataFrame:
     """(question_id, rank, id, score): each probe's ``k`` nearest entries by cosine, of all or of
@@ -105,8 +110,10 @@ def nearest_ids(probes: DataFrame, entries: DataFrame, k: int = 10, partition: s
         per_block = cogroup_blocks(probes, entries, "question_id", "id", score_cell, HITS_SCHEMA, partition,
                                    probe_block_rows or CELL_PROBE_ROWS, entry_block_rows or CELL_ENTRY_ROWS)
     else:
+        cores = probes.sparkSession.sparkContext.defaultParallelism
         per_block = cross_blocks(packed_blocks(probes, "question_id", pack_probes, probe_block_rows or BLOCK_ROWS, "probes"),
-                                 packed_blocks(entries, "id", pack_entries, entry_block_rows or BLOCK_ROWS, "entries"), best, HITS_SCHEMA)
+                                 packed_blocks(entries, "id", pack_entries, entry_block_rows or BLOCK_ROWS, "entries", cores),
+                                 best, HITS_SCHEMA, lambda hits: _nearest_hits(hits, k))
     ranked = top_k_per(per_block, ["question_id"], [F.col("score").desc(), F.col("id").asc()], k)
     return ranked.select("question_id", F.col("rank").cast("int"), "id", "score")
 

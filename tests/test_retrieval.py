@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from medaltriage.functions.blocks import TASKS_PER_BLOCK, cross_blocks
 from medaltriage.operators import lineage as L
 from medaltriage.operators import retrieval as R
 from medaltriage.plans import retrieval as PR
@@ -50,6 +51,23 @@ def test_exact_search_equals_brute_force_with_small_blocks(spark):
     assert got == expected
 
 
+def test_hits_stored_by_exact_search_grow_with_the_probes_only(spark, monkeypatch):
+    index, questions, entries, probes = vectors(spark, n_entries=1000)
+    stored = []
+    def watched(*args):
+        stored.append(cross_blocks(*args))
+        return stored[-1]
+    monkeypatch.setattr(R, "cross_blocks", watched)
+    hits = R.nearest_ids(R.question_probes(questions), R.index_entries(index), 10, entry_block_rows=10).collect()
+    got = {}
+    for r in sorted(hits, key=lambda r: (r.question_id, r.rank)):
+        got.setdefault(r.question_id, []).append(r.id)
+    assert got == brute_force(entries, probes, 10)[0]
+    # 40 probes meet 110 blocks of entries; each task keeps ten hits for a probe.
+    tasks = TASKS_PER_BLOCK * spark.sparkContext.defaultParallelism
+    assert stored[0].count() <= 40 * 10 * tasks < 40 * len(entries)
+
+
 def test_approximate_search_recall_and_exact_scores(spark):
     index, questions, entries, probes = vectors(spark)
     expected, scores = brute_force(entries, probes, 10)
