@@ -26,8 +26,8 @@ from medaltriage.functions.text import strip_unicode
 from medaltriage.operators.documents import categorize_chunks, chunk_texts, kept_paragraphs, latest_versions
 
 EMBEDDING_DIM = 1024
-# Rows of a block: 32 MB of vectors.  Each core holds a few blocks at a time.  Blocks of one cell are smaller, since their rows are not packed.
-BLOCK_ROWS = 8_000
+# Rows of a block: 16 MB of vectors.  Each core holds a few blocks at a time.  Blocks of one cell are smaller, since their rows are not packed.
+BLOCK_ROWS = 4_000
 CELL_PROBE_ROWS, CELL_ENTRY_ROWS = 1_000, 10_000
 # Probes scored at once, which bounds the matrix of their scores.
 SCORED_ROWS = 500
