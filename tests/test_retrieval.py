@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import pickle
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from medaltriage.functions.blocks import TASKS_PER_BLOCK, cross_blocks
+from medaltriage.functions.blocks import TASKS_PER_BLOCK, cross_blocks, packed_blocks
 from medaltriage.operators import lineage as L
 from medaltriage.operators import retrieval as R
 from medaltriage.plans import retrieval as PR
@@ -68,6 +69,14 @@ def test_hits_stored_by_exact_search_grow_with_the_probes_only(spark, monkeypatc
     assert stored[0].count() <= 40 * 10 * tasks < 40 * len(entries)
 
 
+def test_packed_blocks_hold_every_row_and_no_more_than_asked(spark):
+    rows = spark.range(1000).repartition(3)
+    stored = packed_blocks(rows, "id", lambda some: (some["id"].to_numpy(),), 50, "entries").collect()
+    blocks = [pickle.loads(r.entries)[0].tolist() for r in stored]
+    assert max(map(len, blocks)) <= 50
+    assert sorted(i for block in blocks for i in block) == list(range(1000))
+
+
 def test_approximate_search_recall_and_exact_scores(spark):
     index, questions, entries, probes = vectors(spark)
     expected, scores = brute_force(entries, probes, 10)
