lineage_impact: long paths no longer shuffle all pairs every round

Symptom: lineage_impact wrote 107 MB of shuffle for 59,209 result rows, with tables of 0.01 GB.
Evidence: Every round of the search compared its new pairs with all pairs found before, and paths here take 58 rounds; most of the shuffle was that table, sent again each time.
Fix: A round compares new pairs with those of the latest rounds only. Older pairs are looked up every eight rounds and at the end. Edges to NULL are added after the search, so their rows stay as they were.
Effect: at 1 GB of input CPU 793 -> 443 s, shuffle 1.10 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1519 -> 923 s, shuffle 8.25 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 788 -> 511 s, shuffle 1.10 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -28,29 +28,44 @@ def reachable(edges: DataFrame, starts: DataFrame | None = None, compact_every:
     ``source -> target`` edges, with the fewest hops.  ``starts`` (column source) limits where
     paths begin.
 
-    Semi-naive breadth-first search: each round joins only the newly reached pairs with
-    the edges and keeps the pairs not reached before.  Each round's new pairs are
-    checkpointed in the shared checkpoint folder, and the set reached so far (a union of
-    those checkpoints) is itself checkpointed every ``compact_every`` rounds, so the plan
-    stays small however long the paths; the loop ends when a round reaches nothing new.
+    Semi-naive breadth-first search: each round joins only the newly reached pairs with the
+    edges and keeps the pairs that no recent round reached.  Older pairs are looked up every
+    ``compact_every`` rounds and at the end, so that long paths don't shuffle all of them once
+    per round; a pair that was reached again in between has more hops than before, and goes.
+    Each round's new pairs are checkpointed in the shared checkpoint folder, and so are the
+    older ones, so the plan stays small however long the paths; the loop ends when nothing new
+    is left.
     """
+    pair = ["table_name", "related"]
     step = edges.select("source", "target").distinct().checkpoint(eager=True)
     first = step if starts is None else step.join(starts, "source", "left_semi")
-    frontier = first.select(F.col("source").alias("table_name"), F.col("target").alias("related"),
-                           F.lit(1).alias("hops")).checkpoint(eager=True)
-    reached = frontier
+    first = first.select(F.col("source").alias("table_name"), F.col("target").alias("related"),
+                         F.lit(1).alias("hops")).checkpoint(eager=True)
+    onward, ends = step.filter("target IS NOT NULL"), step.filter("target IS NULL")
+    frontier = recent = first.filter("related IS NOT NULL")
+    older = recent.limit(0)
     for round_no in count(1):
-        extended = (frontier.join(step, frontier["related"] == step["source"])
-                    .select("table_name", F.col("target").alias("related"), (F.col("hops") + 1).alias("hops"))
-                    .dropDuplicates(["table_name", "related"]))
-        new = extended.join(reached, ["table_name", "related"], "left_anti").checkpoint(eager=True)
-        if new.isEmpty():
-            break
-        reached = reached.unionByName(new)
-        if round_no % compact_every == 0:
-            reached = reached.checkpoint(eager=True)
-        frontier = new
-    return reached
+        extended = _one_step_on(frontier, onward).dropDuplicates(pair)
+        frontier = extended.join(recent, pair, "left_anti").checkpoint(eager=True)
+        recent = recent.unionByName(frontier)
+        ended = frontier.isEmpty()
+        if ended or round_no % compact_every == 0:
+            if round_no > compact_every:
+                # Stored first, as one table: a union would be joined part by part, each with all older pairs.
+                recent = recent.checkpoint(eager=True).join(older, pair, "left_anti").checkpoint(eager=True)
+            older = older.unionByName(recent.filter(F.col("hops") <= round_no)).checkpoint(eager=True)
+            frontier = recent = recent.filter(F.col("hops") > round_no)
+            if ended or frontier.isEmpty():
+                break
+    if ends.isEmpty():
+        return older
+    # An edge to NULL leads nowhere, and each distance at which one is met is a row.
+    return older.unionByName(first.filter("related IS NULL")).unionByName(_one_step_on(older, ends).distinct())
+
+
+def _one_step_on(reached: DataFrame, step: DataFrame) -> DataFrame:
+    return (reached.join(step, reached["related"] == step["source"])
+            .select("table_name", F.col("target").alias("related"), (F.col("hops") + 1).alias("hops")))
 
 
 def lineage_closure(edges: DataFrame) -> DataFrame:

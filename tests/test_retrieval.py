@@ -166,3 +166,27 @@ def test_half_a_text_finds_the_whole(spark, tables_dir):
     hits = R.search_texts(halves, index, 10).join(index.select("id", "text"), "id").select("query", "text")
     assert halves.join(hits, ["query", "text"], "left_semi").count() >= 0.9 * halves.count() > 0
     assert R.search_texts(spark.createDataFrame([("",), (None,), (" ",)], "query string"), index).isEmpty()
+
+
+def test_long_paths_are_not_compared_with_all_pairs_in_every_round(spark, monkeypatch):
+    edges = spark.createDataFrame([(f"t{i}", f"t{i + 1}") for i in range(30)], "source string, target string")
+    join, compared = type(edges).join, []
+
+    def counted(self, other, on=None, how=None):
+        if how == "left_anti":
+            compared.append(other.count())
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(edges), "join", counted)
+    found = L.reachable(edges, spark.createDataFrame([("t0",)], "source string")).collect()
+    assert sorted(r.hops for r in found) == list(range(1, 31))
+    # Comparing every round with all pairs before it takes 1 + 2 + ... + 30 = 465.
+    assert sum(compared) < 250
+
+
+def test_pairs_reached_again_keep_their_fewest_hops(spark):
+    ring = [(f"t{i}", f"t{(i + 1) % 7}") for i in range(7)]
+    edges = spark.createDataFrame([*ring, *ring, ("t0", "t3"), ("t5", "t5"), ("t2", None), ("t4", None)], "source string, target string")
+    found = L.reachable(edges, spark.createDataFrame([("t0",), ("t0",), ("t9",), (None,)], "source string"), compact_every=2).collect()
+    hops = {"t1": [1], "t2": [2], "t3": [1], "t4": [2], "t5": [3], "t6": [4], "t0": [5], None: [3]}
+    assert sorted(map(tuple, found), key=repr) == sorted([("t0", t, h) for t, hs in hops.items() for h in hs], key=repr)
