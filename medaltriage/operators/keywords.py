match_errors: keyword hits are shuffled once, and repeated texts send few rows

Symptom: match_errors wrote 8 MB of shuffle for 6,513 result rows on the small tables.
Evidence: The keyword search shuffled its hits twice, once to drop repeats and once to join them with the log, and sent every log row to that join, though only the newest few per keyword are kept.
Fix: Hits are shuffled once by text and sorted, which serves both steps. Of log rows with equal texts only the first k are joined, so one very common message no longer fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 465 -> 372 s, shuffle 0.73 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 696 -> 440 MB; at 6 GB of input CPU 1288 -> 947 s, shuffle 5.44 -> 2.58 GB, spill 2.08 -> 0.26 GB, read 1.21 -> 1.21 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1426 -> 1124 MB; with hot keys, at 1 GB of input CPU 415 -> 365 s, shuffle 0.64 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 596 -> 373 MB.

@@ -39,10 +39,12 @@ def _contains(text: Column, keyword: Column) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-def keyword_matches(keywords: DataFrame, rows: DataFrame, columns: list[str], ignore_case: bool = False) -> DataFrame:
+def keyword_matches(keywords: DataFrame, rows: DataFrame, columns: list[str], ignore_case: bool = False,
+                    order: list[Column] | None = None, k: int | None = None) -> DataFrame:
     """``rows`` with a column ``kw``: one row for each distinct keyword of ``keywords.kw`` that
     any of ``columns`` contains.  In a keyword ``_`` stands for any character and ``%`` for any
-    run.  NULL keywords and NULL texts match nothing.
+    run.  NULL keywords and NULL texts match nothing.  With ``order``, only the first ``k`` of
+    the rows with equal texts are searched: the others can't be among a keyword's first ``k``.
 
     Only words and hashes of the texts go through the join with the keywords.  The texts of the
     hits are fetched afterwards, so what is shuffled grows with the texts, not with their square."""
@@ -63,15 +65,21 @@ def keyword_matches(keywords: DataFrame, rows: DataFrame, columns: list[str], ig
     folder = run_folder(rows.sparkSession, "keywords")
     wanted.join(vocabulary, "_start").filter(F.contains("word", "longest")).select("kw", "word").distinct().write.parquet(folder)
     lookup = rows.sparkSession.read.schema("kw string, word string").parquet(folder)
-    likely = spread_join(told, lookup, "word").select("_one", "_two", "kw").distinct()
+    # Shuffled and sorted once, by text: that serves both the removal of repeats and the join with
+    # the rows, and needs no hash table of all hits beside the join.
+    hits = spread_join(told, lookup, "word").select("_one", "_two", "kw").repartition("_one", "_two")
+    likely = top_k_per(hits, ["_one", "_two", "kw"], [F.col("kw")], 1, "_copy").drop("_copy")
+    searched = rows.select("*", *identity)
+    if order is not None:
+        searched = top_k_per(searched, ["_one", "_two"], order, k, "_place").drop("_place")
     hit = F.lit(False)
     for column in columns:
         hit = hit | _contains(folded(column), folded("kw"))
-    return rows.select("*", *identity).join(likely, ["_one", "_two"]).filter(hit).select("kw", *rows.columns)
+    return searched.join(likely, ["_one", "_two"]).filter(hit).select("kw", *rows.columns)
 
 
 def keyword_top_rows(keywords: DataFrame, rows: DataFrame, columns: list[str], order: list[Column], k: int) -> DataFrame:
     """(kw, columns of ``rows``): the first ``k`` rows by ``order`` for each distinct keyword that
     :func:`keyword_matches` finds, and for a NULL keyword the first ``k`` rows of all."""
-    best = top_k_per(keyword_matches(keywords, rows, columns), ["kw"], order, k, "_place").drop("_place")
+    best = top_k_per(keyword_matches(keywords, rows, columns, order=order, k=k), ["kw"], order, k, "_place").drop("_place")
     return best.unionByName(rows.orderBy(*order).limit(k).withColumn("kw", F.lit(None).cast("string")))

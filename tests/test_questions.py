@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from medaltriage.operators import questions as N
-from medaltriage.operators.keywords import keyword_matches
+from medaltriage.operators.keywords import keyword_matches, keyword_top_rows
 from medaltriage.plans import questions as PQ
 from medaltriage.schemas import CHAT_QUESTIONS, CHUNK_VECTORS, ERROR_LOG, QUALITY_METRICS
 
@@ -124,3 +124,25 @@ def test_answers_reach_everyone_who_asked_the_same(spark):
     asked = PQ.distinct_questions(q)
     answers = asked.withColumn("answer", F.length("question"))
     assert sorted((r.question_id, r.answer) for r in PQ.to_all_questions(q, answers.drop("keywords")).collect()) == [(0, 16), (1, 0), (2, 16), (3, 0)]
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hits_of_keywords_are_shuffled_once(spark):
+    keywords = spark.createDataFrame([("null",), ("late",)], "kw string")
+    rows = spark.createDataFrame([(i, f"null and late {i % 5}") for i in range(20)], "id int, text string")
+    plan = physical_plan(keyword_matches(keywords, rows, ["text"]))
+    # One shuffle of the rows and one of the hits.
+    assert len(re.findall(r"Exchange hashpartitioning\(_one#", plan)) == 2, plan
+
+
+def test_first_rows_of_keywords_with_repeated_and_missing_texts(spark):
+    # One text holds most rows; some rows come twice, and some have one text or none.
+    rows = [(i, "null id", "TypeA") for i in range(20, 60)] + [(7, "null id", None), (7, "null id", None), (3, None, "null id"), (5, None, None), (9, "late", "null")]
+    log = spark.createDataFrame(rows, "id int, text string, kind string")
+    keywords = spark.createDataFrame([("null",), ("null",), ("late",), ("TypeA",), ("none",), (None,)], "kw string")
+    found = keyword_top_rows(keywords, log, ["text", "kind"], [F.col("id").asc()], 3).select("kw", "id").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [("null", 3), ("null", 7), ("null", 7), ("late", 9), ("TypeA", 20), ("TypeA", 21), ("TypeA", 22), (None, 3), (None, 5), (None, 7)], key=repr)
