question_coverage: few keywords no longer shuffle the whole vocabulary

Symptom: question_coverage wrote 9 MB of shuffle for 134 result rows on the small tables.
Evidence: Keywords are looked up in all short parts of all words of the texts. Spark did not know how few keywords there are, so it could shuffle all those parts for the join.
Fix: The distinct keywords are stored before the lookup, so Spark plans the join by their real size. A large table of keywords is still joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 398 s, shuffle 0.98 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 1137 -> 913 s, shuffle 6.65 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 302 -> 420 MB; with hot keys, at 1 GB of input CPU 431 -> 388 s, shuffle 0.84 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 139 MB.

@@ -39,6 +39,13 @@ def _contains(text: Column, keyword: Column) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written and read again, so that Spark knows their size when it plans a join."""
+    folder = run_folder(rows.sparkSession, "keywords")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def keyword_matches(keywords: DataFrame, rows: DataFrame, columns: list[str], ignore_case: bool = False,
                     order: list[Column] | None = None, k: int | None = None) -> DataFrame:
     """``rows`` with a column ``kw``: one row for each distinct keyword of ``keywords.kw`` that
@@ -59,12 +66,9 @@ def keyword_matches(keywords: DataFrame, rows: DataFrame, columns: list[str], ig
     texts = rows.select(*columns, *identity).repartition(parts, "_one", "_two").dropDuplicates(["_one", "_two"])
     told = texts.select("_one", "_two", words.alias("words")).checkpoint(eager=True).select("_one", "_two", F.explode("words").alias("word"))
     vocabulary = told.select("word").distinct().withColumn("_start", F.explode(_short_parts(F.col("word"))))
-    wanted = (keywords.filter(F.col("kw").isNotNull()).select("kw").distinct()
-              .withColumn("longest", _longest_word(folded("kw"))).withColumn("_start", F.substring("longest", 1, 3)))
-    # Stored, so that Spark knows the size of this table when it plans the join with all texts.
-    folder = run_folder(rows.sparkSession, "keywords")
-    wanted.join(vocabulary, "_start").filter(F.contains("word", "longest")).select("kw", "word").distinct().write.parquet(folder)
-    lookup = rows.sparkSession.read.schema("kw string, word string").parquet(folder)
+    wanted = _stored(keywords.filter(F.col("kw").isNotNull()).select("kw").distinct()
+                     .withColumn("longest", _longest_word(folded("kw"))).withColumn("_start", F.substring("longest", 1, 3)))
+    lookup = _stored(wanted.join(vocabulary, "_start").filter(F.contains("word", "longest")).select("kw", "word").distinct())
     # Shuffled and sorted once, by text: that serves both the removal of repeats and the join with
     # the rows, and needs no hash table of all hits beside the join.
     hits = spread_join(told, lookup, "word").select("_one", "_two", "kw").repartition("_one", "_two")

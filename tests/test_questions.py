@@ -146,3 +146,19 @@ def test_first_rows_of_keywords_with_repeated_and_missing_texts(spark):
     found = keyword_top_rows(keywords, log, ["text", "kind"], [F.col("id").asc()], 3).select("kw", "id").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(
         [("null", 3), ("null", 7), ("null", 7), ("late", 9), ("TypeA", 20), ("TypeA", 21), ("TypeA", 22), (None, 3), (None, 5), (None, 7)], key=repr)
+
+
+def test_few_keywords_are_looked_up_without_a_shuffle_of_the_vocabulary(spark, monkeypatch):
+    keywords = spark.createDataFrame([("null",), ("late",)], "kw string")
+    rows = spark.createDataFrame([(i, f"null and late {i % 5}") for i in range(20)], "id int, text string")
+    join, plans = type(rows).join, []
+
+    def seen(self, other, on=None, how=None):
+        joined = join(self, other, on, how)
+        if isinstance(on, str) and on == "_start":
+            plans.append(physical_plan(joined))
+        return joined
+
+    monkeypatch.setattr(type(rows), "join", seen)
+    keyword_matches(keywords, rows, ["text"])
+    assert len(plans) == 1 and "Exchange hashpartitioning(_start" not in plans[0]
